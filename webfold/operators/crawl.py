@@ -66,25 +66,47 @@ def frontier_union(sources: list[DataFrame]) -> DataFrame:
                     .alias("platform"), (F.col("b") == 1).alias("bypass_seen"), "depth")
 
 
-def discovered_sources(raw: DataFrame, seeds: DataFrame) -> list[DataFrame]:
-    """Every request the captured pages lead to, by kind."""
+def page_requests(raw: DataFrame) -> DataFrame:
+    """Requests found in captured pages, from one scan of ``raw``.
+
+    Each successful capture contributes by kind: home pages their board
+    links; board and thread pages every page of their pager; topic lists
+    their thread links; listing pages every listing page and, when complete,
+    each item and its feedback page.  Rows of each kind only evaluate their
+    own branch.
+    """
     from webfold.operators import forum, market
-    msgs = forum.thread_messages_full(raw)
-    fp = forum.forum_pagination(raw)
-    kinds = raw.select("capture_seq", "page_kind")
-    fp = fp.join(kinds, "capture_seq")
-    listing = market.market_listing_rows(raw)
-    return [
-        requests(seeds, "seed"),
-        requests(forum.board_directory(raw).select(F.col("board_url").alias("url")), "board"),
-        fp.select("url", F.when(F.col("page_kind") == "thread", F.lit("thread")).otherwise(F.lit("topic_list"))
-                  .alias("kind"), "bypass_seen"),
-        market.market_pagination(raw).select("url", F.lit("market_list").alias("kind"), "bypass_seen"),
-        requests(forum.topic_list_rows(raw), "thread"),
-        requests(forum.user_links(msgs).select(F.col("profile_url").alias("url")), "profile"),
-        requests(listing.select(F.col("goods_url").alias("url")), "goods"),
-        requests(listing.select(F.concat("goods_url", F.lit("/feedback")).alias("url")), "feedback"),
-    ]
+    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    kind, html, url = F.col("page_kind"), F.col("html"), F.col("url")
+
+    def req(u, k, b):
+        return F.named_struct(F.lit("url"), u, F.lit("kind"), F.lit(k) if isinstance(k, str) else k,
+                              F.lit("bypass_seen"), F.lit(b) if isinstance(b, bool) else b)
+
+    complete = F.rtrim(html).endswith("</html>")
+    items = F.when(complete, F.flatten(F.transform(market.listing_goods_urls(html), lambda g: F.array(
+        req(g, "goods", False), req(F.concat(g, F.lit("/feedback")), "feedback", False))))) \
+        .otherwise(F.array().cast("array<struct<url:string,kind:string,bypass_seen:boolean>>"))
+    reqs = (F.when(kind == "home", F.transform(forum.board_links(html), lambda b: req(b["board_url"], "board", False)))
+            .when(kind.isin("board", "thread"), F.transform(
+                forum.pager_pages(url, kind, html),
+                lambda p: req(p["url"], F.when(kind == "thread", F.lit("thread")).otherwise(F.lit("topic_list")),
+                              p["bypass_seen"])))
+            .when(kind == "topic_list", F.transform(forum.topic_urls(html), lambda u: req(u, "thread", False)))
+            .when(kind == "market_list", F.concat(
+                F.transform(market.market_pages(url, html), lambda p: req(p["url"], "market_list", p["bypass_seen"])),
+                items)))
+    pages = raw.where(ok & kind.isin("home", "board", "thread", "topic_list", "market_list")) \
+        .select("url", "page_kind", "html")
+    return pages.select(F.explode(reqs).alias("r")).select("r.url", "r.kind", "r.bypass_seen")
+
+
+def discovered_sources(raw: DataFrame, seeds: DataFrame) -> list[DataFrame]:
+    """Every request source: seeds, links found in pages (one scan) and member
+    profile links (the latest link per member)."""
+    from webfold.operators import forum
+    profiles = forum.user_links(forum.thread_messages_full(raw)).select(F.col("profile_url").alias("url"))
+    return [requests(seeds, "seed"), page_requests(raw), requests(profiles, "profile")]
 
 
 def seen_fingerprints(seen: DataFrame) -> DataFrame:
@@ -101,9 +123,13 @@ def seen_minus_failed(seen: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def unseen_requests(frontier: DataFrame, seen_fps: DataFrame) -> DataFrame:
-    """Frontier rows not yet fetched (exact anti join), plus every bypass row."""
-    fresh = frontier.where(~F.col("bypass_seen")).join(seen_fps, "fingerprint", "left_anti")
-    return fresh.unionByName(frontier.where("bypass_seen"))
+    """Frontier rows not yet fetched, plus every bypass row.
+
+    One exact left join against the distinct seen fingerprints (no false
+    positives or negatives); the frontier is read once."""
+    seen = seen_fps.select("fingerprint").distinct().withColumn("_seen", F.lit(True))
+    marked = frontier.join(seen, "fingerprint", "left")
+    return marked.where(F.col("bypass_seen") | F.col("_seen").isNull()).drop("_seen")
 
 
 def run_mode_plan(frontier: DataFrame, seen: DataFrame, raw: DataFrame, full_refresh: bool) -> DataFrame:
@@ -263,5 +289,5 @@ def bloom_unseen(frontier: DataFrame, seen_fps: DataFrame, bits: int | None = No
     hit = probe.join(words, "word", "left").select(
         "fingerprint", F.coalesce(F.expr("shiftright(mask, b) & 1"), F.lit(0)).alias("set"))
     maybe_seen = hit.groupBy("fingerprint").agg(F.min("set").alias("all_set")).where(F.col("all_set") == 1)
-    fresh = frontier.where(~F.col("bypass_seen")).join(maybe_seen.select("fingerprint"), "fingerprint", "left_anti")
-    return fresh.unionByName(frontier.where("bypass_seen"))
+    marked = frontier.join(maybe_seen.select("fingerprint", F.lit(True).alias("_seen")), "fingerprint", "left")
+    return marked.where(F.col("bypass_seen") | F.col("_seen").isNull()).drop("_seen")

@@ -55,30 +55,50 @@ def _author(fragment) -> tuple[F.Column, F.Column, F.Column]:
 
 # -- boards and pagers -------------------------------------------------------
 
+def board_links(html_col, site: Site = FORUM) -> F.Column:
+    """Board links of a home page as array<struct<pos, board_name, board_url>>,
+    in page order (every h3.node-title link inside a block--category block)."""
+    cats = H.blocks(html_col, r'<div class="block block--category')
+    links = F.flatten(F.transform(cats, lambda b: H.find_all(
+        b, r'(?s)<h3 class="node-title">\s*<a href="([^"]*)"[^>]*>(.*?)</a>', 0)))
+    return F.transform(links, lambda a, i: F.named_struct(
+        F.lit("pos"), i,
+        F.lit("board_name"), F.regexp_extract(a, r"(?s)<a [^>]*>(.*?)</a>", 1),
+        F.lit("board_url"), urls.absolute(F.regexp_extract(a, r'href="([^"]*)"', 1), site.host)))
+
+
 def board_directory(raw: DataFrame, exclude=("Trash",), site: Site = FORUM) -> DataFrame:
     """Board links (h3.node-title a inside block--category blocks) of home pages.
 
-    One row per (capture, board url); excluded names (exact match) are dropped.
+    One row per (capture, board url), the first link of a repeated url kept;
+    excluded names (exact match) are dropped.  Row-local, no shuffle.
     """
     pages = ok_captures(raw, "home").select("capture_seq", "html")
-    cats = H.blocks("html", r'<div class="block block--category')
-    links = F.flatten(F.transform(cats, lambda b: H.find_all(
-        b, r'(?s)<h3 class="node-title">\s*<a href="([^"]*)"[^>]*>(.*?)</a>', 0)))
-    rows = pages.select("capture_seq", F.posexplode(links).alias("pos", "a"))
-    rows = rows.select(
-        "capture_seq", "pos",
-        F.regexp_extract("a", r'href="([^"]*)"', 1).alias("href"),
-        F.regexp_extract("a", r"(?s)<a [^>]*>(.*?)</a>", 1).alias("board_name"))
-    rows = rows.where(~F.col("board_name").isin(list(exclude)))
-    rows = rows.withColumn("board_url", urls.absolute("href", site.host))
-    first = rows.groupBy("capture_seq", "board_url").agg(F.min_by("board_name", "pos").alias("board_name"))
-    return first.select("capture_seq", "board_name", "board_url")
+    kept = F.filter(board_links("html", site), lambda x: ~x["board_name"].isin(list(exclude))) if exclude \
+        else board_links("html", site)
+    rows = pages.select("capture_seq", F.explode(H.first_wins(kept, "board_url", "pos")).alias("b"))
+    return rows.select("capture_seq", "b.board_name", "b.board_url")
 
 
 def _strip_page_suffix(url_col) -> F.Column:
     return F.regexp_replace(url_col, r"page-[0-9]+$", "")
 
 
+def pager_pages(url_col, kind_col, html_col) -> F.Column:
+    """Requests for every page of a board or thread capture, as
+    array<struct<page_no, url, bypass_seen, order_no>> from page n down to 1."""
+    nav = H.element_inner(html_col, "ul", "pageNav-main")
+    nums = F.transform(H.find_all(nav, r'(?s)<li class="pageNav-page[^"]*"[^>]*>(.*?)</li>', 1),
+                       lambda x: F.trim(text.strip_tags(x)).try_cast("int"))
+    n = F.greatest(F.coalesce(F.array_max(nums), F.lit(1)), F.lit(1))
+    base = _strip_page_suffix(url_col)
+    return F.transform(F.sequence(n, F.lit(1), F.lit(-1)), lambda i: F.named_struct(
+        F.lit("page_no"), i.cast("int"),
+        F.lit("url"), F.when(i == 1, base).otherwise(F.concat(base, F.lit("page-"), i.cast("string"))),
+        F.lit("bypass_seen"), (kind_col == "thread") | (i == 1),
+        F.lit("order_no"), (n - i + 1).cast("int")))
+
+
 def forum_pagination(raw: DataFrame) -> DataFrame:
     """Requests for every page of each board or thread capture, oldest page first.
 
@@ -87,20 +107,15 @@ def forum_pagination(raw: DataFrame) -> DataFrame:
     thread page bypass the seen-request check.
     """
     pages = ok_captures(raw, ["board", "thread"]).select("capture_seq", "url", "page_kind", "html")
-    nav = H.element_inner("html", "ul", "pageNav-main")
-    nums = F.transform(H.find_all(nav, r'(?s)<li class="pageNav-page[^"]*"[^>]*>(.*?)</li>', 1),
-                       lambda x: F.trim(text.strip_tags(x)).try_cast("int"))
-    n = F.coalesce(F.array_max(nums), F.lit(1))
-    base = _strip_page_suffix(F.col("url"))
-    df = pages.select("capture_seq", "page_kind", base.alias("base"),
-                      F.explode(F.sequence(F.greatest(n, F.lit(1)), F.lit(1), F.lit(-1))).alias("page_no"),
-                      F.greatest(n, F.lit(1)).alias("n"))
-    return df.select(
-        "capture_seq", F.col("page_no").cast("int").alias("page_no"),
-        F.when(F.col("page_no") == 1, F.col("base"))
-         .otherwise(F.concat(F.col("base"), F.lit("page-"), F.col("page_no").cast("string"))).alias("url"),
-        ((F.col("page_kind") == "thread") | (F.col("page_no") == 1)).alias("bypass_seen"),
-        (F.col("n") - F.col("page_no") + 1).cast("int").alias("order_no"))
+    df = pages.select("capture_seq", F.explode(pager_pages(F.col("url"), F.col("page_kind"), F.col("html"))).alias("p"))
+    return df.select("capture_seq", "p.page_no", "p.url", "p.bypass_seen", "p.order_no")
+
+
+def topic_urls(html_col, site: Site = FORUM) -> F.Column:
+    """Thread urls (host || title href) of a topic-list page, in page order."""
+    return F.transform(H.blocks(html_col, _STRUCT_ITEM), lambda b: F.concat(
+        F.lit(site.host), H.attr(H.find(H.find(b, r'(?s)<div class="structItem-title">(.*?)</div>'),
+                                        r"(<a [^>]*>)"), "href")))
 
 
 # -- topic lists -------------------------------------------------------------

@@ -40,26 +40,41 @@ def site_goods_total(raw: DataFrame) -> DataFrame:
                         F.transform(cats, lambda c: c["label"]).alias("goods_label"))
 
 
-def market_pagination(raw: DataFrame) -> DataFrame:
-    """Requests for every listing page: n is the second-last page-link's number."""
-    pages = ok_captures(raw, "market_list").select("capture_seq", "url", "html")
-    links = H.find_all("html", r'(?s)<a class="page-link"[^>]*>(.*?)</a>', 1)
+def market_pages(url_col, html_col) -> F.Column:
+    """Requests for every listing page as array<struct<page_no, url, bypass_seen>>:
+    n is the second-last page-link's number (1 when missing)."""
+    links = H.find_all(html_col, r'(?s)<a class="page-link"[^>]*>(.*?)</a>', 1)
     second_last = F.when(F.size(links) >= 2, F.trim(text.strip_tags(F.get(links, F.size(links) - 2))))
     n = F.coalesce(second_last.try_cast("int"), F.lit(1))
     n = F.when(n < 1, F.lit(1)).otherwise(n)
-    base = F.regexp_replace("url", r"\?.*$", "")
-    df = pages.select("capture_seq", base.alias("base"), F.explode(F.sequence(n, F.lit(1), F.lit(-1))).alias("i"))
-    return df.select("capture_seq", F.col("i").cast("int").alias("page_no"),
-                     F.concat("base", F.lit("?page="), F.col("i").cast("string")).alias("url"),
-                     (F.col("i") == 1).alias("bypass_seen"))
+    base = F.regexp_replace(url_col, r"\?.*$", "")
+    return F.transform(F.sequence(n, F.lit(1), F.lit(-1)), lambda i: F.named_struct(
+        F.lit("page_no"), i.cast("int"), F.lit("url"), F.concat(base, F.lit("?page="), i.cast("string")),
+        F.lit("bypass_seen"), i == 1))
+
+
+def market_pagination(raw: DataFrame) -> DataFrame:
+    """Requests for every listing page: n is the second-last page-link's number."""
+    pages = ok_captures(raw, "market_list").select("capture_seq", "url", "html")
+    df = pages.select("capture_seq", F.explode(market_pages(F.col("url"), F.col("html"))).alias("p"))
+    return df.select("capture_seq", "p.page_no", "p.url", "p.bypass_seen")
+
+
+def _listing_rows(html_col) -> F.Column:
+    tbody2 = F.get(F.split(html_col, r"<tbody\b[^>]*>"), 2)
+    body = H.before(F.coalesce(tbody2, F.lit("")), "</tbody>")
+    return H.find_all(body, r"(?s)<tr\b[^>]*>(.*?)</tr>", 1)
+
+
+def listing_goods_urls(html_col, site: Site = MARKET) -> F.Column:
+    """Item urls (host || first-cell link href) of a complete listing page."""
+    return F.transform(_listing_rows(html_col), lambda tr: F.concat(F.lit(site.host), H.attr(
+        H.find(F.get(H.find_all(tr, r"(?s)<td\b[^>]*>(.*?)</td>", 1), 0), r"(<a\b[^>]*>)"), "href")))
 
 
 def _listing_cells(raw: DataFrame) -> DataFrame:
     pages = ok_captures(raw, "market_list", complete=True).select("capture_seq", "html")
-    tbody2 = F.get(F.split("html", r"<tbody\b[^>]*>"), 2)
-    body = H.before(F.coalesce(tbody2, F.lit("")), "</tbody>")
-    rows = H.find_all(body, r"(?s)<tr\b[^>]*>(.*?)</tr>", 1)
-    df = pages.select("capture_seq", F.posexplode(rows).alias("p", "tr"))
+    df = pages.select("capture_seq", F.posexplode(_listing_rows(F.col("html"))).alias("p", "tr"))
     cells = H.find_all("tr", r"(?s)<td\b[^>]*>(.*?)</td>", 1)
     return df.select("capture_seq", (F.col("p") + 1).cast("int").alias("position"),
                      *[F.get(cells, i).alias(f"c{i + 1}") for i in range(5)])

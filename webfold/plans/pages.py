@@ -14,11 +14,12 @@ from webfold.sources import tables as S
 
 def raw_page_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Read capture files with the declared schema, write accepted captures
-    partitioned by platform, write rejects with their reason and a count of
+    partitioned by platform (and page kind, so every extraction job over the
+    accepted table reads only its own kind's files), write rejects with their reason and a count of
     rejects per reason; returns the accepted captures."""
     accepted, rejected = P.split_ingest(S.raw_pages(spark, base))
     out = scratch_path(spark, "ingest")
-    acc = TB.write_table(accepted, f"{out}/accepted", partition_by=["platform"])
+    acc = TB.write_table(accepted, f"{out}/accepted", partition_by=["platform", "page_kind"])
     rej = TB.write_table(rejected, f"{out}/rejected")
     TB.write_table(rej.groupBy("reason").count(), f"{out}/reject_counts")
     return acc.select("capture_seq", "platform", "url", "page_kind", "crawl_time", "html")
