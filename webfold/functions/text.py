@@ -68,6 +68,16 @@ def inner_text(col) -> Column:
     return decode_entities(strip_tags(col), full=True)
 
 
+# White space removed by ``strip_ws``: the characters Python's str.strip() removes.
+WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
+
+def strip_ws(col) -> Column:
+    """Remove leading and trailing white space (tabs, newlines, no-break spaces
+    and the other Unicode spaces as well as plain spaces)."""
+    return F.regexp_replace(_c(col), "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+
+
 def squash_spaces(col) -> Column:
     """Remove every space (U+0020) and newline (U+000A); tabs and other white space stay."""
     return F.translate(_c(col), " \n", "")
@@ -79,7 +89,7 @@ def remove_all_whitespace(col) -> Column:
 
 def comma_int(col) -> Column:
     """'1,234' -> 1234; NULL when the rest is not an integer."""
-    return F.replace(F.trim(_c(col)), F.lit(","), F.lit("")).try_cast("bigint")
+    return F.replace(strip_ws(_c(col)), F.lit(","), F.lit("")).try_cast("bigint")
 
 
 def count_text(col) -> Column:
@@ -89,7 +99,7 @@ def count_text(col) -> Column:
     M by 1,000,000 (decimals allowed with a suffix); a plain integer passes
     through; anything else is NULL.
     """
-    s = F.replace(F.trim(_c(col)), F.lit(","), F.lit(""))
+    s = F.replace(strip_ws(_c(col)), F.lit(","), F.lit(""))
     m = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 1)
     unit = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 2)
     mult = F.when(unit == "K", F.lit(1000)).when(unit == "M", F.lit(1000000))
@@ -108,7 +118,7 @@ def first_integer(col) -> Column:
 def stock_quantity(col) -> Column:
     """'Unlimited' anywhere in the text -> -1, else the trimmed text as an integer (NULL if not one)."""
     c = _c(col)
-    return F.when(c.contains("Unlimited"), F.lit(-1).cast("bigint")).otherwise(F.trim(c).try_cast("bigint"))
+    return F.when(c.contains("Unlimited"), F.lit(-1).cast("bigint")).otherwise(strip_ws(c).try_cast("bigint"))
 
 
 def paren_count(col) -> Column:

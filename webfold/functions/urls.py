@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from webfold.functions.text import strip_ws
+
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -50,7 +52,7 @@ def canonical(url) -> Column:
     strings), blank values kept, then re-joined with '&'.  Path case is kept.
     Percent-encoding is left as it is.
     """
-    s = F.trim(_c(url))
+    s = strip_ws(_c(url))
     scheme = F.lower(F.regexp_extract(s, _URL, 1))
     netloc = F.lower(F.regexp_extract(s, _URL, 2))
     path = F.regexp_extract(s, _URL, 3)

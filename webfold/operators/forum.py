@@ -89,7 +89,7 @@ def pager_pages(url_col, kind_col, html_col) -> F.Column:
     array<struct<page_no, url, bypass_seen, order_no>> from page n down to 1."""
     nav = H.element_inner(html_col, "ul", "pageNav-main")
     nums = F.transform(H.find_all(nav, r'(?s)<li class="pageNav-page[^"]*"[^>]*>(.*?)</li>', 1),
-                       lambda x: F.trim(text.strip_tags(x)).try_cast("int"))
+                       lambda x: text.strip_ws(text.strip_tags(x)).try_cast("int"))
     n = F.greatest(F.coalesce(F.array_max(nums), F.lit(1)), F.lit(1))
     base = _strip_page_suffix(url_col)
     return F.transform(F.sequence(n, F.lit(1), F.lit(-1)), lambda i: F.named_struct(
@@ -362,7 +362,7 @@ def user_profiles(raw: DataFrame, site: Site = FORUM) -> DataFrame:
         user_id.alias("user_id"),
         unless_restricted(text.inner_text(name)).alias("user_name"),
         F.when(restricted, text.visible_text(block_msg, full_entities=True))
-         .otherwise(F.trim(text.visible_text(blurb, full_entities=True))).alias("user_description"),
+         .otherwise(text.strip_ws(text.visible_text(blurb, full_entities=True))).alias("user_description"),
         unless_restricted(text.iso_wallclock(joined)).alias("register_time"),
         unless_restricted(text.iso_wallclock(seen)).alias("last_active_time"),
         unless_restricted(text.comma_int(text.strip_tags(messages))).alias("post_counts"),

@@ -27,7 +27,7 @@ def _category_items(html_col) -> F.Column:
     sidebar = H.find(html_col, r'(?s)<ul class="sidebar[^"]*"[^>]*>(.*?)</ul>')
     lis = H.find_all(F.coalesce(sidebar, F.lit("")), r"(?s)<li\b[^>]*>(.*?)</li>", 1)
     return F.transform(lis, lambda li: F.struct(
-        F.trim(text.inner_text(H.find(li, r"(?s)<a\b[^>]*>(.*?)</a>"))).alias("label"),
+        text.strip_ws(text.inner_text(H.find(li, r"(?s)<a\b[^>]*>(.*?)</a>"))).alias("label"),
         text.paren_count(H.find(li, r"(?s)(?:</a>)?[^(]*\(([^)]*)\)")).alias("goods_count")))
 
 
@@ -44,7 +44,7 @@ def market_pages(url_col, html_col) -> F.Column:
     """Requests for every listing page as array<struct<page_no, url, bypass_seen>>:
     n is the second-last page-link's number (1 when missing)."""
     links = H.find_all(html_col, r'(?s)<a class="page-link"[^>]*>(.*?)</a>', 1)
-    second_last = F.when(F.size(links) >= 2, F.trim(text.strip_tags(F.get(links, F.size(links) - 2))))
+    second_last = F.when(F.size(links) >= 2, text.strip_ws(text.strip_tags(F.get(links, F.size(links) - 2))))
     n = F.coalesce(second_last.try_cast("int"), F.lit(1))
     n = F.when(n < 1, F.lit(1)).otherwise(n)
     base = F.regexp_replace(url_col, r"\?.*$", "")
@@ -87,7 +87,7 @@ def market_listing_rows(raw: DataFrame, site: Site = MARKET) -> DataFrame:
     href = H.attr(H.find(link, r"^(<a\b[^>]*>)"), "href")
     img = H.attr(H.find("c1", r"(<img\b[^>]*>)"), "src")
     goods_url = F.concat(F.lit(site.host), href)
-    cat_parts = F.transform(F.split(text.inner_text("c2"), ">>"), lambda p: F.trim(p))
+    cat_parts = F.transform(F.split(text.inner_text("c2"), ">>"), lambda p: text.strip_ws(p))
     ship = text.inner_text("c3")
     vendor_link = H.find("c5", r'(?s)(<a\b[^>]*>.*?</a>)')
     vendor_rest = F.regexp_replace("c5", r'(?s)<a\b[^>]*>.*?</a>', "")
@@ -97,13 +97,13 @@ def market_listing_rows(raw: DataFrame, site: Site = MARKET) -> DataFrame:
         ids.entity_uuid(F.lit(site.platform), gid).alias("uuid"), gid.alias("goods_id"),
         goods_url.alias("goods_url"),
         F.when(img.isNotNull(), F.concat(F.lit(site.host), img)).alias("image_url"),
-        F.trim(text.inner_text(H.find(link, r"(?s)^<a\b[^>]*>(.*)</a>$"))).alias("goods_name"),
+        text.strip_ws(text.inner_text(H.find(link, r"(?s)^<a\b[^>]*>(.*)</a>$"))).alias("goods_name"),
         F.when(F.col("c2").isNotNull(), F.array_join(cat_parts, " >> ")).alias("crawl_category"),
-        F.trim(F.substring_index(ship, " / ", 1)).alias("ship_from"),
-        F.when(ship.contains(" / "), F.trim(H.after(ship, " / "))).alias("ship_to"),
+        text.strip_ws(F.substring_index(ship, " / ", 1)).alias("ship_from"),
+        F.when(ship.contains(" / "), text.strip_ws(H.after(ship, " / "))).alias("ship_to"),
         text.squash_spaces(text.inner_text("c4")).alias("price"),
         text.inner_text(H.find(vendor_link, r"(?s)^<a\b[^>]*>(.*)</a>$")).alias("user_name"),
-        F.trim(text.inner_text(vendor_rest)).alias("vendor_rank"))
+        text.strip_ws(text.inner_text(vendor_rest)).alias("vendor_rank"))
 
 
 def listing_price_texts(raw: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ def _detail_rows(html_col) -> F.Column:
     table = H.find(html_col, r'(?s)<div class="[^"]*\bsingleItemDetails\b[^"]*"[^>]*>(.*?)</table>')
     trs = H.find_all(F.coalesce(table, F.lit("")), r"(?s)<tr\b[^>]*>(.*?)</tr>", 1)
     return F.transform(trs, lambda tr: F.struct(
-        F.trim(text.inner_text(F.get(H.find_all(tr, r"(?s)<t[hd]\b[^>]*>(.*?)</t[hd]>", 1), 0))).alias("label"),
-        F.trim(text.inner_text(F.get(H.find_all(tr, r"(?s)<t[hd]\b[^>]*>(.*?)</t[hd]>", 1), 1))).alias("value")))
+        text.strip_ws(text.inner_text(F.get(H.find_all(tr, r"(?s)<t[hd]\b[^>]*>(.*?)</t[hd]>", 1), 0))).alias("label"),
+        text.strip_ws(text.inner_text(F.get(H.find_all(tr, r"(?s)<t[hd]\b[^>]*>(.*?)</t[hd]>", 1), 1))).alias("value")))
 
 
 def _detail_value(rows: F.Column, label: str) -> F.Column:
@@ -127,18 +127,19 @@ def goods_detail(raw: DataFrame, site: Site = MARKET) -> DataFrame:
     """Item attributes, title, description and refund policy from item pages."""
     pages = ok_captures(raw, "goods").select("capture_seq", "url", "html")
     rows = _detail_rows("html")
-    panes = H.find_all("html", r'(?s)<div class="tab-pane[^"]*"[^>]*>(.*?)</div>', 1)
+    # a capture cut off inside a pane still yields the pane's text up to the cut
+    panes = H.find_all("html", r'(?s)<div class="tab-pane[^"]*"[^>]*>(.*?)(?:</div>|$)', 1)
     gid = ids.url_md5("url")
     views = _detail_value(rows, "Item views")
     return pages.select(
         "capture_seq", ids.entity_uuid(F.lit(site.platform), gid).alias("uuid"), gid.alias("goods_id"),
-        F.trim(text.inner_text(H.find("html", r'(?s)<div class="titleHeader">\s*<h3\b[^>]*>(.*?)</h3>'))).alias("goods_name"),
-        F.trim(text.visible_text(F.get(panes, 0), full_entities=True)).alias("goods_info"),
+        text.strip_ws(text.inner_text(H.find("html", r'(?s)<div class="titleHeader">\s*<h3\b[^>]*>(.*?)</h3>'))).alias("goods_name"),
+        text.strip_ws(text.visible_text(F.get(panes, 0), full_entities=True)).alias("goods_info"),
         _detail_value(rows, "Sold by").alias("user_name"),
         text.stock_quantity(_detail_value(rows, "Items Available")).alias("sku_quantify"),
         text.comma_int(views).alias("goods_browse_count"),
         _detail_value(rows, "Product Type").alias("product_type"),
-        F.trim(text.visible_text(F.get(panes, 1), full_entities=True)).alias("policy"))
+        text.strip_ws(text.visible_text(F.get(panes, 1), full_entities=True)).alias("policy"))
 
 
 def stock_texts(raw: DataFrame) -> DataFrame:
@@ -154,10 +155,10 @@ def _reviews(html_col) -> F.Column:
     def review(b, i):
         smalls = H.find_all(b, r"(?s)<small\b[^>]*>(.*?)</small>", 1)
         return F.struct((i + 1).cast("int").alias("pos"),
-                        F.trim(text.inner_text(H.find(b, r"(?s)<strong\b[^>]*>(.*?)</strong>"))).alias("name"),
-                        F.trim(text.inner_text(F.get(smalls, 0))).alias("manner"),
-                        F.trim(text.inner_text(F.get(smalls, 1))).alias("consumption"),
-                        F.trim(text.inner_text(H.find(b, r"(?s)<p\b[^>]*>(.*?)</p>"))).alias("comment"))
+                        text.strip_ws(text.inner_text(H.find(b, r"(?s)<strong\b[^>]*>(.*?)</strong>"))).alias("name"),
+                        text.strip_ws(text.inner_text(F.get(smalls, 0))).alias("manner"),
+                        text.strip_ws(text.inner_text(F.get(smalls, 1))).alias("consumption"),
+                        text.strip_ws(text.inner_text(H.find(b, r"(?s)<p\b[^>]*>(.*?)</p>"))).alias("comment"))
 
     return F.when(F.col("html").contains(_NO_FEEDBACK), F.array().cast(
         "array<struct<pos:int,name:string,manner:string,consumption:string,comment:string>>")) \

@@ -83,7 +83,7 @@ def provenance_defaults(raw: DataFrame, sites: dict[str, Site] | None = None) ->
 
 def page_title(html_col) -> F.Column:
     """Raw text of the first <title> element, trimmed; NULL without one."""
-    return F.trim(H.element_inner(html_col, "title"))
+    return text.strip_ws(H.element_inner(html_col, "title"))
 
 
 def page_archive(raw: DataFrame) -> DataFrame:
