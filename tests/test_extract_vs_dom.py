@@ -183,3 +183,94 @@ def test_page_archive(raw, captures):
     got = {x.capture_seq: (x.title, x.text) for x in pages.page_archive(raw).collect()}
     diffs = [k for k in want if got.get(k) != want[k]]
     assert not diffs, [(want[k], got.get(k)) for k in diffs[:1]]
+
+
+def _messages(captures):
+    for r in captures:
+        if r.page_kind == "thread" and ok(r, complete=True):
+            for a in (n for n in parse(r.html).find_all("article") if "message--post" in n.classes):
+                lis = [c for c in a.find("ul", "message-attribution-opposite").children if not isinstance(c, str)]
+                yield r, a, re.sub(r"\s+", "", lis[2].text())
+
+
+def test_quotes_reactions_images(raw, captures):
+    quotes, reacts, imgs = {}, {}, {}
+    for r, a, no in _messages(captures):
+        pid = a.attrs["data-content"]
+        body = a.find("article", "message-body")
+        if no != "#1" and body is not None:
+            bq = next((n for n in body.find_all("blockquote") if "bbCodeBlock" in n.classes), None)
+            title = bq.find("div", "bbCodeBlock-title") if bq is not None else None
+            if title is not None:
+                link = title.find("a")
+                sel = link.attrs.get("data-content-selector") if link is not None else None
+                quotes[(r.capture_seq, pid)] = (sel.split("#")[-1] if sel is not None else None,
+                                                title.text().replace(" said:", ""))
+        bar = a.find("a", "reactionsBar-link")
+        if bar is None:
+            reacts[(r.capture_seq, pid)] = None
+        else:
+            t, b = bar.text(), len(bar.find_all("bdi"))
+            reacts[(r.capture_seq, pid)] = int(t.split(" ")[-2]) + b if "others" in t else (b or 1)
+        if body is not None:
+            seen = {}
+            for im in body.find_all("img"):
+                alt, src = im.attrs.get("alt"), im.attrs.get("src")
+                if not alt or src is None or src.startswith("data:image/gif"):
+                    continue
+                seen[alt] = src if src.startswith("http") else F_HOST + src
+            for alt, src in seen.items():
+                imgs[(r.capture_seq, pid, alt)] = src
+    msgs = forum.thread_messages_full(raw)
+    assert {(x.capture_seq, x.post_id): (x.quoted_post_id, x.quoted_user_name)
+            for x in forum.quote_edges(msgs).collect()} == quotes
+    assert {(x.capture_seq, x.post_id): x.thumbs_up for x in forum.reaction_counts(msgs).collect()} == reacts
+    assert {(x.capture_seq, x.post_id, x.image_name): x.image_url
+            for x in forum.image_entries(msgs).collect()} == imgs
+    assert len(quotes) > 100 and len(imgs) > 100
+
+
+def test_meta_categories_boards_counters(raw, captures):
+    metas, cats, boards, counters = {}, {}, set(), {}
+    for r in captures:
+        if r.html is None:
+            continue
+        d = parse(r.html)
+        m = {}
+        for t in d.find_all("meta"):
+            if r.platform == "talkhub" and "charset" in t.attrs:
+                m["charset"] = t.attrs["charset"]
+                continue
+            k = t.attrs.get("name", t.attrs.get("property", t.attrs.get("http-equiv")))
+            if k is not None and "content" in t.attrs:
+                m[k] = t.attrs["content"]
+        if d.find("meta") is not None:
+            metas[r.capture_seq] = m
+        if not ok(r):
+            continue
+        if r.page_kind == "market_home":
+            ul = next(n for n in d.find_all("ul") if "sidebar" in n.classes)
+            for pos, li in enumerate(li for li in ul.children if not isinstance(li, str)):
+                rest = "".join(c for c in li.children if isinstance(c, str))
+                num = re.search(r"\(([^)]*)\)", rest)
+                val = re.sub(r"[()\s]", "", num.group(1)) if num else ""
+                cats[(r.capture_seq, pos + 1)] = (li.find("a").text().strip(), int(val) if val.isdigit() else None)
+        if r.page_kind == "home":
+            for blk in (n for n in d.find_all("div") if "block--category" in n.classes):
+                for h3 in blk.find_all("h3", "node-title"):
+                    a = h3.find("a")
+                    if a.text() != "Trash":
+                        href = a.attrs["href"]
+                        boards.add((r.capture_seq, a.text(), href if href.startswith("http") else F_HOST + href))
+            side = d.find("div", "p-body-sidebar")
+            vals = [dd.text() for dd in side.find_all("dd")][:10]
+            counters[r.capture_seq] = [int(v.replace(",", "")) if v.replace(",", "").isdigit() else None for v in vals]
+    # meta values are kept exactly as written; the parser decodes entities, so decode ours to compare
+    import html as _html
+    assert {x.capture_seq: {k: _html.unescape(v) for k, v in x.meta.items()}
+            for x in pages.page_meta_map(raw).collect()} == metas
+    assert {(x.capture_seq, x.position): (x.label, x.goods_count)
+            for x in market.market_categories(raw).collect()} == cats and cats
+    assert {(x.capture_seq, x.board_name, x.board_url) for x in forum.board_directory(raw).collect()} == boards
+    got = {x.capture_seq: [x.scale[k] for k in forum.SITE_COUNTERS] for x in forum.forum_site_stats(raw).collect()}
+    assert got == counters and counters
