@@ -1,0 +1,45 @@
+"""Base-plus-deltas tables: any batch order, replays and compaction points give the one-shot fold."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from webfold.operators import fold as FO
+from webfold.sources import tables as S
+from webfold.streaming import upsert as U
+
+
+def _same(a, b, cols):
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+
+
+@pytest.mark.parametrize("compact_every,broadcast_rows", [(3, 1_000_000), (100, 1_000_000), (2, 0)])
+def test_batches_in_any_order_with_replay(spark, sf001, compact_every, broadcast_rows):
+    obs = S.post_obs(spark, sf001)
+    ids = sorted(r[0] for r in obs.select("ingest_batch").distinct().collect())[:12]
+    sub = obs.where(F.col("ingest_batch").isin(ids))
+    order = ids[::-1] + ids[:2]               # newest batch first, then two batches again
+    t = U.state_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), FO.POST, compact_every=compact_every,
+                      broadcast_rows=broadcast_rows)
+    for n, b in enumerate(order, start=1):
+        U.upsert_batch(t, sub.where(F.col("ingest_batch") == b), n, FO.POST)
+    got = FO.state_to_current(t.read(), FO.POST)
+    _same(got, FO.fold(sub, FO.POST), FO.POST.columns)
+    assert got.groupBy(*FO.POST.key).count().where("count > 1").count() == 0
+
+
+def test_reapplied_number_is_skipped_and_old_versions_stay_readable(spark, sf001):
+    obs = S.user_obs(spark, sf001)
+    ids = sorted(r[0] for r in obs.select("ingest_batch").distinct().collect())[:6]
+    t = U.state_table(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), FO.USER, compact_every=2)
+    for n, b in enumerate(ids, start=1):
+        U.upsert_batch(t, obs.where(F.col("ingest_batch") == b), n, FO.USER)
+    # a re-run of batch 3 with other rows must not change the committed version 3
+    U.upsert_batch(t, obs.where(F.col("ingest_batch") == ids[-1]), 3, FO.USER)
+    v3 = FO.state_to_current(t.read(3), FO.USER)
+    _same(v3, FO.fold(obs.where(F.col("ingest_batch").isin(ids[:3])), FO.USER), FO.USER.columns)
+    assert t.latest() == len(ids)

@@ -8,6 +8,8 @@ the same name from confusing a non-greedy match.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +21,15 @@ def _c(x) -> Column:
 
 
 def find(col, pattern: str, group: int = 1) -> Column:
-    """Group ``group`` of the first match of ``pattern``; NULL when there is no match."""
-    c = _c(col)
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
+    """Group ``group`` of the first match of ``pattern``; NULL when there is no match.
+
+    The input is referenced once.  A ``when(rlike, regexp_extract)`` form
+    would copy the input expression into both branches, and helpers nest
+    (a field inside a block inside a fragment), so the copies would grow
+    exponentially with the nesting depth; conditional branches are also not
+    shared by common-subexpression elimination.
+    """
+    return F.get(F.regexp_extract_all(_c(col), F.lit(pattern), group), 0)
 
 
 def find_all(col, pattern: str, group: int = 1) -> Column:
@@ -50,8 +58,7 @@ def element_inner(col, tag: str, class_token: str | None = None, greedy: bool =
 
 def after(col, marker: str) -> Column:
     """Text after the first occurrence of ``marker``; NULL when the marker is absent."""
-    c = _c(col)
-    return F.when(F.instr(c, marker) > 0, F.substring(c, F.instr(c, marker) + len(marker), _BIG))
+    return find(col, r"(?s)" + re.escape(marker) + r"(.*)")
 
 
 def before(col, marker: str) -> Column:

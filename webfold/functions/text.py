@@ -10,6 +10,14 @@ def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once per row
+    however often ``body`` refers to it (Catalyst does not share work between
+    the branches of a conditional, so a regex result used in several branches
+    would otherwise be recomputed for each)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 # Named character references decoded by ``decode_entities`` (apart from &amp;,
 # which is always decoded last so that '&amp;lt;' gives '&lt;').
 BASIC_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " ")]
@@ -39,9 +47,11 @@ def decode_entities(col, full: bool = True) -> Column:
     for ent, ch in BASIC_ENTITIES + (EXTRA_ENTITIES if full else []):
         out = F.replace(out, F.lit(ent), F.lit(ch))
     if full:
-        refs = F.array_distinct(F.regexp_extract_all(out, F.lit(_NUMERIC_REF), 0))
-        decoded = F.aggregate(refs, out, lambda acc, r: F.replace(acc, r, _code_point_char(r)))
-        out = F.when(out.contains("&#"), decoded).otherwise(out)
+        def numeric(s):
+            refs = F.array_distinct(F.regexp_extract_all(s, F.lit(_NUMERIC_REF), 0))
+            decoded = F.aggregate(refs, s, lambda acc, r: F.replace(acc, r, _code_point_char(r)))
+            return F.when(s.contains("&#"), decoded).otherwise(s)
+        out = let(out, numeric)
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
@@ -68,14 +78,20 @@ def inner_text(col) -> Column:
     return decode_entities(strip_tags(col), full=True)
 
 
-# White space removed by ``strip_ws``: the characters Python's str.strip() removes.
-WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# White space removed by ``strip_ws``: the characters Python's str.strip() removes
+# (tab, line feed, vertical tab, form feed, carriage return, the four separator
+# controls U+001C-U+001F, space, U+0085, no-break space, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000).
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_ws(col) -> Column:
     """Remove leading and trailing white space (tabs, newlines, no-break spaces
-    and the other Unicode spaces as well as plain spaces)."""
-    return F.regexp_replace(_c(col), "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+    and the other Unicode spaces as well as plain spaces).  Built-in ``trim``
+    with an explicit character set: no regular expression per row."""
+    return F.trim(_c(col), F.lit(WHITESPACE_CHARS))
 
 
 def squash_spaces(col) -> Column:
@@ -99,13 +115,14 @@ def count_text(col) -> Column:
     M by 1,000,000 (decimals allowed with a suffix); a plain integer passes
     through; anything else is NULL.
     """
-    s = F.replace(strip_ws(_c(col)), F.lit(","), F.lit(""))
-    m = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 1)
-    unit = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 2)
-    mult = F.when(unit == "K", F.lit(1000)).when(unit == "M", F.lit(1000000))
-    scaled = F.floor(m.try_cast("decimal(38,6)") * mult).try_cast("bigint")
-    plain = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
-    return F.when(unit != "", scaled).otherwise(plain)
+    def parse(s):
+        m = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 1)
+        unit = F.regexp_extract(s, r"^([0-9]+(?:\.[0-9]+)?)([KM])$", 2)
+        mult = F.when(unit == "K", F.lit(1000)).when(unit == "M", F.lit(1000000))
+        scaled = F.floor(m.try_cast("decimal(38,6)") * mult).try_cast("bigint")
+        plain = F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
+        return F.when(unit != "", scaled).otherwise(plain)
+    return let(F.replace(strip_ws(_c(col)), F.lit(","), F.lit("")), parse)
 
 
 def first_integer(col) -> Column:
@@ -130,11 +147,11 @@ def iso_wallclock(col) -> Column:
     """ISO datetime with a 5-character offset ('2026-03-01T10:00:00+0800') to a
     zone-less timestamp holding the wall clock (10:00); the offset is not applied.
     Values that do not match give NULL."""
-    s = _c(col)
-    body = F.substring(s, F.lit(1), F.length(s) - 5)
-    ok = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    ts = F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    return F.when(ok, ts).cast("timestamp_ntz")
+    def parse(s):
+        body = F.substring(s, F.lit(1), F.length(s) - 5)
+        ok = body.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        return F.when(ok, F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
+    return let(_c(col), parse).cast("timestamp_ntz")
 
 
 def price_parts(col) -> tuple[Column, Column]:

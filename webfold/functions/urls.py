@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from webfold.functions.text import strip_ws
+from webfold.functions.text import let, strip_ws
 
 
 def _c(x) -> Column:
@@ -50,22 +50,29 @@ def canonical(url) -> Column:
     fragment is dropped, an empty path becomes '/', and the query is split on
     '&' into key=value pairs sorted by key and then value (as separate
     strings), blank values kept, then re-joined with '&'.  Path case is kept.
-    Percent-encoding is left as it is.
+    Percent-encoding is left as it is.  The url is parsed once: one
+    ``regexp_replace`` lays out the four parts, and the parts are bound to a
+    lambda variable instead of being re-extracted for every use.
     """
-    s = strip_ws(_c(url))
-    scheme = F.lower(F.regexp_extract(s, _URL, 1))
-    netloc = F.lower(F.regexp_extract(s, _URL, 2))
-    path = F.regexp_extract(s, _URL, 3)
-    query = F.substring(F.regexp_extract(s, _URL, 4), 2, 1 << 30)
-    pieces = F.filter(F.split(query, "&"), lambda p: p != "")
-    pairs = F.transform(pieces, lambda p: F.named_struct(
-        F.lit("k"), F.substring_index(p, "=", 1),
-        F.lit("v"), F.when(p.contains("="), F.substring(p, F.instr(p, "=") + 1, 1 << 30)).otherwise(F.lit(""))))
-    joined = F.array_join(F.transform(F.array_sort(pairs), lambda kv: F.concat(kv["k"], F.lit("="), kv["v"])), "&")
-    rebuilt = F.concat(scheme, F.lit("://"), netloc,
-                       F.when(path == "", F.lit("/")).otherwise(path),
-                       F.when(F.size(pieces) > 0, F.concat(F.lit("?"), joined)).otherwise(F.lit("")))
-    return F.when(s.rlike(_URL), rebuilt).otherwise(without_fragment(s))
+    def parsed(g):
+        query = F.substring(g[3], 2, 1 << 30)
+        pieces = F.filter(F.split(query, "&"), lambda p: p != "")
+        pairs = F.transform(pieces, lambda p: F.named_struct(
+            F.lit("k"), F.substring_index(p, "=", 1),
+            F.lit("v"), F.when(p.contains("="), F.substring(p, F.instr(p, "=") + 1, 1 << 30))
+            .otherwise(F.lit(""))))
+        joined = F.array_join(F.transform(F.array_sort(pairs), lambda kv: F.concat(kv["k"], F.lit("="), kv["v"])),
+                              "&")
+        return F.concat(F.lower(g[0]), F.lit("://"), F.lower(g[1]),
+                        F.when(g[2] == "", F.lit("/")).otherwise(g[2]),
+                        F.when(F.size(pieces) > 0, F.concat(F.lit("?"), joined)).otherwise(F.lit("")))
+
+    def stripped(s):
+        # No part of the match can hold '#', so it separates the four parts safely.
+        parts = F.split(F.regexp_replace(s, _URL, "$1#$2#$3#$4"), "#")
+        return F.when(s.rlike(_URL), let(parts, parsed)).otherwise(without_fragment(s))
+
+    return let(strip_ws(_c(url)), stripped)
 
 
 def request_fingerprint(method, url) -> Column:

@@ -42,15 +42,21 @@ def _author(fragment) -> tuple[F.Column, F.Column, F.Column]:
 
     A member link gives the second-last '/' segment of its href and the link
     text; a guest (``span.username``) gives 'None:' || name and the name.
+    The fragment is searched once; the three fields are read from that result.
     """
-    link = H.find(fragment, r'(<a [^>]*class="username"[^>]*>.*?</a>)')
-    href = H.attr(H.find(link, r"^(<a [^>]*>)"), "href")
-    member_name = H.find(link, r"^<a [^>]*>(.*?)</a>$")
-    guest_name = H.find(fragment, r'<span class="username">(.*?)</span>')
-    user_id = F.when(link.isNotNull(), urls.path_segment(href, -2)) \
-        .otherwise(F.concat(F.lit("None:"), guest_name))
-    user_name = F.when(link.isNotNull(), member_name).otherwise(guest_name)
-    return user_id, user_name, F.when(link.isNotNull(), href)
+    def read(frag):
+        link = H.find(frag, r'(<a [^>]*class="username"[^>]*>.*?</a>)')
+        href = H.attr(H.find(link, r"^(<a [^>]*>)"), "href")
+        guest_name = H.find(frag, r'<span class="username">(.*?)</span>')
+        return F.when(link.isNotNull(), F.struct(
+            urls.path_segment(href, -2).alias("user_id"),
+            H.find(link, r"^<a [^>]*>(.*?)</a>$").alias("user_name"),
+            href.alias("href"))).otherwise(F.struct(
+                F.concat(F.lit("None:"), guest_name).alias("user_id"),
+                guest_name.alias("user_name"),
+                F.lit(None).cast("string").alias("href")))
+    a = text.let(fragment, read)
+    return a["user_id"], a["user_name"], a["href"]
 
 
 # -- boards and pagers -------------------------------------------------------

@@ -126,18 +126,23 @@ def _detail_value(rows: F.Column, label: str) -> F.Column:
 def goods_detail(raw: DataFrame, site: Site = MARKET) -> DataFrame:
     """Item attributes, title, description and refund policy from item pages."""
     pages = ok_captures(raw, "goods").select("capture_seq", "url", "html")
-    rows = _detail_rows("html")
-    # a capture cut off inside a pane still yields the pane's text up to the cut
-    panes = H.find_all("html", r'(?s)<div class="tab-pane[^"]*"[^>]*>(.*?)(?:</div>|$)', 1)
+    # The attribute rows and panes are built once per page in their own
+    # projection (Catalyst keeps a projection whose expensive column is used
+    # several times instead of inlining it into each use).
     gid = ids.url_md5("url")
-    views = _detail_value(rows, "Item views")
-    return pages.select(
-        "capture_seq", ids.entity_uuid(F.lit(site.platform), gid).alias("uuid"), gid.alias("goods_id"),
-        text.strip_ws(text.inner_text(H.find("html", r'(?s)<div class="titleHeader">\s*<h3\b[^>]*>(.*?)</h3>'))).alias("goods_name"),
+    staged = pages.select(
+        "capture_seq", gid.alias("goods_id"), _detail_rows("html").alias("_rows"),
+        # a capture cut off inside a pane still yields the pane's text up to the cut
+        H.find_all("html", r'(?s)<div class="tab-pane[^"]*"[^>]*>(.*?)(?:</div>|$)', 1).alias("_panes"),
+        H.find("html", r'(?s)<div class="titleHeader">\s*<h3\b[^>]*>(.*?)</h3>').alias("_title"))
+    rows, panes = F.col("_rows"), F.col("_panes")
+    return staged.select(
+        "capture_seq", ids.entity_uuid(F.lit(site.platform), F.col("goods_id")).alias("uuid"), "goods_id",
+        text.strip_ws(text.inner_text("_title")).alias("goods_name"),
         text.strip_ws(text.visible_text(F.get(panes, 0), full_entities=True)).alias("goods_info"),
         _detail_value(rows, "Sold by").alias("user_name"),
         text.stock_quantity(_detail_value(rows, "Items Available")).alias("sku_quantify"),
-        text.comma_int(views).alias("goods_browse_count"),
+        text.comma_int(_detail_value(rows, "Item views")).alias("goods_browse_count"),
         _detail_value(rows, "Product Type").alias("product_type"),
         text.strip_ws(text.visible_text(F.get(panes, 1), full_entities=True)).alias("policy"))
 

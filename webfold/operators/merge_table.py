@@ -1,0 +1,119 @@
+"""A stored table that grows by one small delta per batch.
+
+Entity state (see :mod:`webfold.operators.fold`) merges associatively,
+commutatively and idempotently, so a batch never has to rewrite the stored
+table: it writes only its own folded rows as a *delta*, and every few deltas
+a *compaction* folds them into a new *base*.  Layout under ``root``::
+
+    delta/n=<k>/   rows of batch k as they arrived (several per key allowed)
+    base/n=<k>/    merged state of every delta numbered <= k (one row per key)
+
+Version k of the table is the newest committed base numbered <= k plus the
+committed deltas numbered above it and <= k.  A folder counts once its
+``_SUCCESS`` marker exists, and committed folders are never written again:
+a batch or a compaction that is re-run after a crash finds its folder
+committed and skips it, or rewrites the uncommitted folder that nobody
+reads.  Readers of version k therefore always see complete files.
+
+Cost per batch is O(batch), and writing a delta is a map-only job (no
+shuffle); merging happens when a version is read or compacted, where
+partial aggregation reduces a hot key in every task first.  Reading a version scans the base once without
+shuffling it: base rows whose key no delta touches pass through as they are
+(anti join against the deltas' key set), and only the touched keys are merged
+with the delta rows.  The key set is broadcast only when the deltas hold at
+most ``broadcast_rows`` rows (counted from Parquet metadata); beyond that the
+joins are planned as shuffle joins.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from webfold.operators import tables as TB
+
+
+class MergeTable:
+    """A base-plus-deltas table of mergeable state rows.
+
+    ``key`` names the columns that identify a row; ``merge`` folds any number
+    of state rows per key into one (it must be associative, commutative and
+    idempotent, and return one row per key with the same columns).
+    ``prepare``, when given, turns stored delta rows into state rows as they
+    are read, so deltas can hold plain input rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str],
+                 merge: Callable[[DataFrame], DataFrame], compact_every: int = 32,
+                 broadcast_rows: int = 1_000_000, prepare: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark, self.root, self.key, self.merge = spark, root.rstrip("/"), list(key), merge
+        self.compact_every, self.broadcast_rows = compact_every, broadcast_rows
+        self.prepare = prepare or (lambda df: df)
+
+    # -- layout ---------------------------------------------------------------
+
+    def _dir(self, kind: str) -> str:
+        return f"{self.root}/{kind}"
+
+    def _path(self, kind: str, n: int) -> str:
+        return f"{self.root}/{kind}/n={n}"
+
+    def _committed(self, kind: str) -> list[int]:
+        return TB.committed_numbers(self.spark, self._dir(kind), "n")
+
+    def latest(self) -> int | None:
+        """Number of the newest version (largest committed delta or base)."""
+        ns = self._committed("delta") + self._committed("base")
+        return max(ns) if ns else None
+
+    def _parts(self, upto: int | None) -> tuple[int | None, list[int]]:
+        if upto is None:
+            upto = self.latest()
+        if upto is None:
+            return None, []
+        bases = [b for b in self._committed("base") if b <= upto]
+        base = bases[-1] if bases else None
+        lo = -1 if base is None else base
+        return base, [d for d in self._committed("delta") if lo < d <= upto]
+
+    # -- writes ---------------------------------------------------------------
+
+    def apply(self, rows: DataFrame, n: int) -> None:
+        """Write batch ``n`` (any number of rows per key) as a delta, then
+        compact when enough deltas have gathered above the base."""
+        if n not in self._committed("delta"):
+            rows.write.mode("overwrite").parquet(self._path("delta", n))
+        base, deltas = self._parts(n)
+        if len(deltas) >= self.compact_every:
+            self.compact(n)
+
+    def compact(self, n: int) -> None:
+        """Write base ``n`` = the merged state of version ``n`` (skipped when committed)."""
+        if n in self._committed("base"):
+            return
+        state = self.read(n)
+        if state is not None:
+            state.write.mode("overwrite").parquet(self._path("base", n))
+
+    # -- reads ----------------------------------------------------------------
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """Merged state rows (one per key) of version ``upto`` (default: newest)."""
+        base, deltas = self._parts(upto)
+        if base is None and not deltas:
+            return None
+        read = self.spark.read.parquet
+        if not deltas:
+            return read(self._path("base", base))
+        d = self.prepare(read(*[self._path("delta", k) for k in deltas]))
+        if base is None:
+            return self.merge(d)
+        b = read(self._path("base", base))
+        keys = d.select(*self.key).distinct()
+        if d.count() <= self.broadcast_rows:
+            keys = F.broadcast(keys)
+        untouched = b.join(keys, self.key, "left_anti")
+        touched = b.join(keys, self.key, "left_semi")
+        return untouched.unionByName(self.merge(touched.unionByName(d)))

@@ -32,6 +32,21 @@ def _known_pairs(sites: dict[str, Site]) -> F.Column:
     return cond
 
 
+def _acceptance(sites: dict[str, Site] | None = None) -> tuple[F.Column, F.Column, F.Column]:
+    sites = sites or DEFAULT_SITES
+    kinds = sorted({k for s in sites.values() for k in s.page_kinds})
+    platforms = sorted(sites)
+    html_ok = F.col("html").isNotNull() & (F.length("html") > 0)
+    status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    kind_ok = F.coalesce(F.col("platform").isin(platforms) & F.col("page_kind").isin(kinds), F.lit(False))
+    return status_ok & html_ok & F.col("error_class").isNull() & kind_ok, status_ok, html_ok
+
+
+def accepted_captures(raw: DataFrame, sites: dict[str, Site] | None = None) -> DataFrame:
+    """The captures ``split_ingest`` accepts, with all their columns (a filter, no shuffle)."""
+    return raw.where(_acceptance(sites)[0])
+
+
 def split_ingest(raw: DataFrame, sites: dict[str, Site] | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted captures and rejected ones with a reason.
 
@@ -40,13 +55,7 @@ def split_ingest(raw: DataFrame, sites: dict[str, Site] | None = None) -> tuple[
     error class, else 'status', else 'empty', else 'kind'.  Every capture lands
     on exactly one side.
     """
-    sites = sites or DEFAULT_SITES
-    kinds = sorted({k for s in sites.values() for k in s.page_kinds})
-    platforms = sorted(sites)
-    html_ok = F.col("html").isNotNull() & (F.length("html") > 0)
-    status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    kind_ok = F.coalesce(F.col("platform").isin(platforms) & F.col("page_kind").isin(kinds), F.lit(False))
-    ok = status_ok & html_ok & F.col("error_class").isNull() & kind_ok
+    ok, status_ok, html_ok = _acceptance(sites)
     reason = (F.when(F.col("error_class").isNotNull(), F.col("error_class"))
               .when(~status_ok, F.lit("status"))
               .when(~html_ok, F.lit("empty"))

@@ -51,6 +51,35 @@ def vendor_keys(goods: DataFrame) -> DataFrame:
                     "goods_count")
 
 
+def vendor_profiles(goods: DataFrame) -> DataFrame:
+    """Per vendor (platform, user_name) over current items: hashed vendor key,
+    item count, summed feedback and view counts, the sorted distinct ship-to
+    places, and per price currency the item count and lowest and highest
+    amount (items whose price does not parse count under a NULL currency).
+
+    Two aggregations: per (vendor, currency), then per vendor over those few
+    rows.  Both aggregate partially before the shuffle, so a vendor holding a
+    large share of all items is reduced in every task; every list is bounded
+    by the number of currencies or ship-to places, not by the items.
+    """
+    amount, currency = text.price_parts(F.col("price"))
+    g = goods.where(F.col("user_name").isNotNull()).select(
+        "platform", "user_name", "goods_id", "goods_ship_to", "goods_feedback_count", "goods_browse_count",
+        amount.alias("amount"), currency.alias("currency"))
+    per_cur = g.groupBy("platform", "user_name", "currency").agg(
+        F.count(F.lit(1)).alias("items"), F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
+        F.sum("goods_feedback_count").alias("feedback"), F.sum("goods_browse_count").alias("views"),
+        F.collect_set("goods_ship_to").alias("ship"))
+    v = per_cur.groupBy("platform", "user_name").agg(
+        F.sum("items").alias("items"), F.sum("feedback").alias("feedback_count"),
+        F.sum("views").alias("browse_count"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ship"))))
+        .alias("ship_to"),
+        F.array_sort(F.collect_list(F.struct("currency", "items", "min_amount", "max_amount"))).alias("prices"))
+    return v.select("platform", "user_name",
+                    ids.entity_uuid(F.col("platform"), F.col("user_name")).alias("vendor_uuid"),
+                    "items", "feedback_count", "browse_count", "ship_to", "prices")
+
+
 def post_user_key(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Each current post with its author's hashed member key and current user row."""
     p = posts.select("platform", "post_id", ids.entity_uuid(F.col("platform"), F.col("user_id")).alias("user_uuid"))

@@ -18,19 +18,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
-        return []
+def committed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Sorted numbers k of the committed ``<name>=<k>`` sub-folders of ``folder``
+    (one glob for all ``_SUCCESS`` markers, however many folders there are)."""
+    fs, root, jvm = _fs(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, name + "=*/_SUCCESS"))
+    prefix = name + "="
     out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+    for st in found or []:
+        sub = st.getPath().getParent().getName()
+        if sub.startswith(prefix) and sub[len(prefix):].isdigit():
+            out.append(int(sub[len(prefix):]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    return committed_numbers(spark, table, "v")
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     v = committed_versions(spark, table)
     return v[-1] if v else None

@@ -62,6 +62,10 @@ def vendor_keys(spark: SparkSession, base: str) -> DataFrame:
     return R.vendor_keys(current_goods(spark, base))
 
 
+def vendor_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return R.vendor_profiles(current_goods(spark, base))
+
+
 def indicator_extraction(spark: SparkSession, base: str) -> DataFrame:
     return R.indicators(current_posts(spark, base), "content")
 

@@ -4,8 +4,10 @@ the plan of the next crawl.
 A run turns extracted rows into *observations* (one per extracted record,
 ordered by ``obs_seq`` = capture_seq * 1,000,000 + position on the page) and
 folds them with the same mergeable state as the observation-log jobs.  With
-``state_dir`` set, the run is incremental: it merges into the newest stored
-state version and writes the next one; without it, the run is a full batch.
+``state_dir`` set, the run is incremental: it stores its observations as the
+next delta of a base-plus-deltas state table (see
+:mod:`webfold.operators.merge_table`) and reads the merged result; without
+it, the run is a full batch.
 """
 
 from __future__ import annotations
@@ -23,12 +25,18 @@ from webfold.operators import tables as TB
 from webfold.session import scratch_path
 from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
+from webfold.streaming import upsert as U
 
-SITE = FO.EntitySpec("site", ("platform", "domain"), ("service_type",),
-                     ("image_hash", "snapshot_name", "last_status", "scale", "goods_count", "goods_label",
-                      "crawl_time"), "domain")
-PAGE = FO.EntitySpec("original_page", ("platform", "url"), ("url_hash", "content_encode", "object_path"),
-                     ("title", "crawl_time"), "url")
+# Site records: key (platform, domain).  First-write: service type, the label
+# list and snapshot name of the first capture; update list: image hash, status,
+# the sidebar counters (forum) or category total (market), and crawl time.
+SITE = FO.EntitySpec("site", ("platform", "domain"), ("service_type", "goods_label", "snapshot_name"),
+                     ("image_hash", "last_status", "scale", "goods_count", "crawl_time"), "domain")
+# Page records: key (platform, url).  First-write: url hash, encoding, meta map
+# and title; update list: the snapshot name and path, the stored-text path
+# (``content``) and crawl time.
+PAGE = FO.EntitySpec("original_page", ("platform", "url"), ("url_hash", "content_encode", "meta", "title"),
+                     ("snapshot_name", "snapshot_oss_path", "content", "crawl_time"), "url")
 
 
 def _seq(position_col="position") -> F.Column:
@@ -41,19 +49,64 @@ def _apply(spark: SparkSession, obs: DataFrame, spec: FO.EntitySpec, state_dir:
         state = FO.merge_states(FO.observations_as_state(obs, spec), spec)
         state = TB.write_table(state, f"{out}/{spec.name}_state")
     else:
-        table = f"{state_dir}/{spec.name}"
-        prev = TB.latest_version(spark, table)
-        base = None if prev is None else spark.read.parquet(f"{table}/v={prev}")
-        path = TB.write_version(FO.upsert(base, obs, spec), table, (prev or 0) + 1)
-        state = spark.read.parquet(path)
+        table = U.state_table(spark, f"{state_dir}/{spec.name}", spec)
+        n = (table.latest() or 0) + 1
+        U.upsert_batch(table, obs, n, spec)
+        state = table.read(n)
     return TB.write_table(FO.state_to_current(state, spec), f"{out}/{spec.name}")
 
 
+def page_observations(raw: DataFrame) -> DataFrame:
+    """One page-record observation per successful capture (ordered by capture_seq)."""
+    arch = P.page_archive(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
+    meta = P.page_meta_map(raw).select("capture_seq", "meta")
+    return arch.join(meta, "capture_seq", "left").select(
+        F.col("capture_seq").alias("obs_seq"), "platform", "url", "url_hash", "content_encode", "meta", "title",
+        F.concat(F.col("url_hash"), F.lit(".jpg")).alias("snapshot_name"),
+        F.concat(F.col("platform"), F.lit("/original_image/"), F.col("url_hash"), F.lit(".jpg"))
+        .alias("snapshot_oss_path"),
+        F.col("object_path").alias("content"), "crawl_time")
+
+
 def _page_obs(raw: DataFrame, platform: str) -> DataFrame:
-    arch = P.page_archive(raw.where(F.col("platform") == platform)).join(
-        raw.select("capture_seq", "crawl_time"), "capture_seq")
-    return arch.select(F.col("capture_seq").alias("obs_seq"), "platform", "url", "url_hash", "content_encode",
-                       "object_path", "title", "crawl_time")
+    return page_observations(raw.where(F.col("platform") == platform))
+
+
+def forum_site_observations(raw: DataFrame) -> DataFrame:
+    """Site observations of forum home captures (sidebar counters in ``scale``)."""
+    site = FR.forum_site_stats(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
+    return site.select(F.col("capture_seq").alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "domain",
+                       "service_type", F.lit(None).cast("array<string>").alias("goods_label"), "snapshot_name",
+                       "image_hash", "last_status", "scale", F.lit(None).cast("bigint").alias("goods_count"),
+                       "crawl_time")
+
+
+def market_site_observations(raw: DataFrame) -> DataFrame:
+    """Site observations of market home captures (category total and label list)."""
+    site = M.site_goods_total(raw).join(raw.select("capture_seq", "url", "crawl_time"), "capture_seq")
+    h = ids.url_md5(urls.origin("url"))
+    return site.select(F.col("capture_seq").alias("obs_seq"), F.lit(MARKET.platform).alias("platform"), "domain",
+                       F.lit("market").alias("service_type"), "goods_label",
+                       F.concat(h, F.lit(".jpg")).alias("snapshot_name"), h.alias("image_hash"),
+                       F.lit("online").alias("last_status"), F.lit(None).cast("map<string,bigint>").alias("scale"),
+                       "goods_count", "crawl_time")
+
+
+def site_state_fold(spark: SparkSession, base: str) -> DataFrame:
+    """Current site table: forum and market site observations of accepted
+    captures folded per (platform, domain) with the site update list, written
+    under the shared folder.  One shuffle on the key."""
+    raw = P.accepted_captures(S.raw_pages(spark, base))
+    obs = forum_site_observations(raw).unionByName(market_site_observations(raw))
+    return TB.write_table(FO.fold(obs, SITE), scratch_path(spark, "cur_site"))
+
+
+def page_state_fold(spark: SparkSession, base: str) -> DataFrame:
+    """Current page table: one row per (platform, url) of accepted captures; the
+    first capture fixes hash, encoding, meta map and title, later captures
+    update the snapshot and text paths and the crawl time."""
+    raw = P.accepted_captures(S.raw_pages(spark, base))
+    return TB.write_table(FO.fold(page_observations(raw), PAGE), scratch_path(spark, "cur_page"))
 
 
 def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
@@ -88,12 +141,7 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
                            "post_counts", F.col("avatar_name").alias("user_img"), "crawl_time")
     _apply(spark, user_obs, FO.USER, state_dir, out)
 
-    site = FR.forum_site_stats(raw).join(times, "capture_seq")
-    site_obs = site.select(F.col("capture_seq").alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "domain",
-                           "service_type", "image_hash", "snapshot_name", "last_status", "scale",
-                           F.lit(None).cast("bigint").alias("goods_count"),
-                           F.lit(None).cast("array<string>").alias("goods_label"), "crawl_time")
-    _apply(spark, site_obs, SITE, state_dir, out)
+    _apply(spark, forum_site_observations(raw), SITE, state_dir, out)
     _apply(spark, _page_obs(raw, FORUM.platform), PAGE, state_dir, out)
     return current_posts
 
@@ -115,14 +163,7 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None)
                          "price", "sku_quantify", "goods_browse_count", "goods_feedback_count", "goods_buyer",
                          "crawl_time")
     current = _apply(spark, goods_obs, FO.GOODS, state_dir, out)
-    site = M.site_goods_total(raw).join(raw.select("capture_seq", "url", "crawl_time"), "capture_seq")
-    h = ids.url_md5(urls.origin("url"))
-    site_obs = site.select(F.col("capture_seq").alias("obs_seq"), F.lit(MARKET.platform).alias("platform"), "domain",
-                           F.lit("market").alias("service_type"), h.alias("image_hash"),
-                           F.concat(h, F.lit(".jpg")).alias("snapshot_name"), F.lit("online").alias("last_status"),
-                           F.lit(None).cast("map<string,bigint>").alias("scale"), "goods_count", "goods_label",
-                           "crawl_time")
-    _apply(spark, site_obs, SITE, state_dir, out)
+    _apply(spark, market_site_observations(raw), SITE, state_dir, out)
     _apply(spark, _page_obs(raw, MARKET.platform), PAGE, state_dir, out)
     return current
 

@@ -3,8 +3,10 @@
 Observations arrive as files; the job keeps, per (platform, id, UTC day), the
 smallest sequence number.  A watermark ten days behind the newest crawl time
 lets Spark drop the state of closed days.  Each micro-batch's updated groups
-are merged (min per key, idempotent) into a versioned result table, so a
-restart or a re-delivered file leaves the same rows.
+are stored as one delta of a base-plus-deltas result table (see
+:mod:`webfold.operators.merge_table`), merged by the smallest sequence per
+key, which is idempotent, so a restart or a re-delivered file leaves the same
+rows and a micro-batch writes only its own groups.
 """
 
 from __future__ import annotations
@@ -13,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webfold.operators import tables as TB
-from webfold.streaming.upsert import _base_version
+from webfold.operators.merge_table import MergeTable
+
+
+def _result_table(spark: SparkSession, table: str, id_col: str, seq: str) -> MergeTable:
+    key = ["platform", id_col, "day"]
+    return MergeTable(spark, table, key, lambda df: df.groupBy(*key).agg(F.min(seq).alias(seq)))
 
 
 def start_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType, id_col: str,
@@ -28,11 +34,7 @@ def start_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.Str
     out = g.select("platform", id_col, F.to_date(F.col("w.start")).alias("day"), seq)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        version = epoch + 1
-        base = _base_version(batch.sparkSession, table, version)
-        merged = batch if base is None else base.unionByName(batch)
-        merged = merged.groupBy("platform", id_col, "day").agg(F.min(seq).alias(seq))
-        TB.write_version(merged, table, version)
+        _result_table(batch.sparkSession, table, id_col, seq).apply(batch, epoch + 1)
 
     return (out.writeStream.outputMode("update").foreachBatch(apply)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -44,7 +46,7 @@ def run_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.Struc
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    cur = TB.read_latest(spark, table)
+    cur = _result_table(spark, table, id_col, kw.get("seq", "obs_seq")).read()
     if cur is None:
         return spark.createDataFrame([], T.StructType([
             T.StructField("platform", T.StringType()), T.StructField(id_col, T.StringType()),
