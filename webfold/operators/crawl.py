@@ -276,13 +276,23 @@ def bloom_size(n_keys: int, bits_per_key: int = 16) -> int:
     return max(1024, 1 << math.ceil(math.log2(max(1, n_keys) * bits_per_key)))
 
 
-def bloom_unseen(frontier: DataFrame, seen_fps: DataFrame, bits: int | None = None, hashes: int = 6) -> DataFrame:
+def bloom_unseen(frontier: DataFrame, seen_fps: DataFrame, bits: int | None = None, hashes: int = 6,
+                 broadcast_words: int = 1 << 21) -> DataFrame:
     """Frontier rows that the Bloom filter of the seen set does not contain,
     plus every bypass row.  A seen fingerprint never passes; an unseen one is
-    dropped only on a false positive."""
+    dropped only on a false positive.
+
+    The filter has ``bits`` / 64 words whatever the number of keys.  When that
+    is at most ``broadcast_words`` (2^21 words = 16 MB of masks), the filter is
+    written once to the shared folder and each frontier row probes it with one
+    broadcast join per hash function: the frontier is neither exploded nor
+    shuffled.  Larger filters are probed with a shuffle join on the word.
+    """
     if bits is None:
         bits = bloom_size(seen_fps.count())
     words = bloom_bits(seen_fps, bits, hashes)
+    if bits // 64 <= broadcast_words:
+        return _bloom_probe_broadcast(frontier, words, bits, hashes)
     probe = frontier.select("fingerprint", F.posexplode(_bloom_positions(F.col("fingerprint"), bits, hashes))
                             .alias("i", "p"))
     probe = probe.select("fingerprint", F.floor(F.col("p") / 64).alias("word"), (F.col("p") % 64).cast("int").alias("b"))
@@ -291,3 +301,19 @@ def bloom_unseen(frontier: DataFrame, seen_fps: DataFrame, bits: int | None = No
     maybe_seen = hit.groupBy("fingerprint").agg(F.min("set").alias("all_set")).where(F.col("all_set") == 1)
     marked = frontier.join(maybe_seen.select("fingerprint", F.lit(True).alias("_seen")), "fingerprint", "left")
     return marked.where(F.col("bypass_seen") | F.col("_seen").isNull()).drop("_seen")
+
+
+def _bloom_probe_broadcast(frontier: DataFrame, words: DataFrame, bits: int, hashes: int) -> DataFrame:
+    from webfold.operators.tables import write_table
+    from webfold.session import scratch_path
+    stored = write_table(words, scratch_path(frontier.sparkSession, "bloom_words"))
+    cols = frontier.columns
+    positions = _bloom_positions(F.col("fingerprint"), bits, hashes)
+    df = frontier.select(*cols, *[positions[i].alias(f"_p{i}") for i in range(hashes)])
+    all_set = F.lit(True)
+    for i in range(hashes):
+        w = F.broadcast(stored.select(F.col("word").alias(f"_w{i}"), F.col("mask").alias(f"_m{i}")))
+        df = df.join(w, F.floor(F.col(f"_p{i}") / 64) == F.col(f"_w{i}"), "left")
+        bit = F.expr(f"shiftright(_m{i}, cast(_p{i} % 64 as int)) & 1")
+        all_set = all_set & F.coalesce(bit == 1, F.lit(False))
+    return df.where(F.col("bypass_seen") | ~all_set).select(*cols)

@@ -16,13 +16,15 @@ committed and skips it, or rewrites the uncommitted folder that nobody
 reads.  Readers of version k therefore always see complete files.
 
 Cost per batch is O(batch), and writing a delta is a map-only job (no
-shuffle); merging happens when a version is read or compacted, where
-partial aggregation reduces a hot key in every task first.  Reading a version scans the base once without
-shuffling it: base rows whose key no delta touches pass through as they are
-(anti join against the deltas' key set), and only the touched keys are merged
-with the delta rows.  The key set is broadcast only when the deltas hold at
-most ``broadcast_rows`` rows (counted from Parquet metadata); beyond that the
-joins are planned as shuffle joins.
+shuffle); merging happens when a version is read or compacted, where partial
+aggregation reduces a hot key in every task first. Reading a version scans the
+base once without shuffling it: base rows whose key no delta touches pass
+through as they are (anti join against the deltas' key set), and only the
+touched keys are merged with the delta rows. The key set is broadcast only
+when the deltas hold at most ``broadcast_rows`` rows (counted from Parquet
+metadata); beyond that the base and the deltas are merged in one aggregation,
+which shuffles the base once (after partial aggregation) instead of joining it
+twice.
 """
 
 from __future__ import annotations
@@ -111,9 +113,9 @@ class MergeTable:
         if base is None:
             return self.merge(d)
         b = read(self._path("base", base))
-        keys = d.select(*self.key).distinct()
-        if d.count() <= self.broadcast_rows:
-            keys = F.broadcast(keys)
+        if d.count() > self.broadcast_rows:
+            return self.merge(b.unionByName(d))
+        keys = F.broadcast(d.select(*self.key).distinct())
         untouched = b.join(keys, self.key, "left_anti")
         touched = b.join(keys, self.key, "left_semi")
         return untouched.unionByName(self.merge(touched.unionByName(d)))
