@@ -44,3 +44,37 @@ def test_stream_daily_dedup(spark, sf001):
                                     max_files_per_trigger=40)
     want = D.daily_dedup(obs, "user_id", "user").select("platform", F.col("id").alias("user_id"), "day", "obs_seq")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _comparable(df, cols):
+    """Map columns as JSON of their sorted entries, since set operations reject maps."""
+    kinds = dict(df.dtypes)
+    return df.select(*[F.to_json(F.array_sort(F.map_entries(c))).alias(c) if kinds[c].startswith("map") else c
+                       for c in cols])
+
+
+def _capture_files(raw, days, path):
+    raw.where(F.to_date("crawl_time").isin(days)).withColumn("day", F.to_date("crawl_time")) \
+        .repartition("day").write.mode("append").partitionBy("day").parquet(path)
+
+
+def test_capture_stream_restart_equals_batch(spark, sf001):
+    from webfold.operators import observations as OB
+    from webfold.operators import pages as P
+    from webfold.streaming import captures as SC
+    raw = S.raw_pages(spark, sf001)
+    days = sorted(r[0] for r in raw.select(F.to_date("crawl_time")).distinct().collect())
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, tables, ckpt = f"{run}/files", f"{run}/tables", f"{run}/ckpt"
+    half = len(days) // 2
+    _capture_files(raw, days[:half], src)
+    SC.run_capture_stream(spark, src, tables, ckpt, max_files_per_trigger=3)
+    _capture_files(raw, days[half:], src)
+    _capture_files(raw, days[:2], src)          # two days delivered again as new files
+    got = SC.run_capture_stream(spark, src, tables, ckpt, max_files_per_trigger=3)
+    accepted = P.accepted_captures(raw)
+    for name, spec, build in [("user", FO.USER, OB.member_observations), ("site", FO.SITE, OB.site_observations),
+                              ("original_page", FO.PAGE, OB.page_observations)]:
+        want = _comparable(FO.fold(build(accepted), spec), spec.columns)
+        cur = _comparable(got[name], spec.columns)
+        assert cur.exceptAll(want).count() == 0 and want.exceptAll(cur).count() == 0, name

@@ -56,7 +56,19 @@ GOODS = EntitySpec(
     ("price", "sku_quantify", "goods_browse_count", "goods_feedback_count", "goods_buyer", "crawl_time"),
     "goods_id")
 
-SPECS = {s.name: s for s in (POST, USER, GOODS)}
+# Site records: key (platform, domain).  First-write: service type, the label
+# list and snapshot name of the first capture; update list: image hash, status,
+# the sidebar counters (forum) or category total (market), and crawl time.
+SITE = EntitySpec("site", ("platform", "domain"), ("service_type", "goods_label", "snapshot_name"),
+                     ("image_hash", "last_status", "scale", "goods_count", "crawl_time"), "domain")
+# Page records: key (platform, url).  First-write: url hash, encoding, meta map
+# and title; update list: the snapshot name and path, the stored-text path
+# (``content``) and crawl time.
+PAGE = EntitySpec("original_page", ("platform", "url"), ("url_hash", "content_encode", "meta", "title"),
+                     ("snapshot_name", "snapshot_oss_path", "content", "crawl_time"), "url")
+
+
+SPECS = {s.name: s for s in (POST, USER, GOODS, SITE, PAGE)}
 
 
 def observations_as_state(obs: DataFrame, spec: EntitySpec) -> DataFrame:

@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webfold.functions import ids, text, urls
+from webfold.functions import text, urls
 from webfold.operators import crawl as C
 from webfold.operators import fold as FO
 from webfold.operators import forum as FR
 from webfold.operators import market as M
+from webfold.operators import observations as OB
 from webfold.operators import pages as P
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
@@ -27,18 +28,6 @@ from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
 from webfold.streaming import upsert as U
 
-# Site records: key (platform, domain).  First-write: service type, the label
-# list and snapshot name of the first capture; update list: image hash, status,
-# the sidebar counters (forum) or category total (market), and crawl time.
-SITE = FO.EntitySpec("site", ("platform", "domain"), ("service_type", "goods_label", "snapshot_name"),
-                     ("image_hash", "last_status", "scale", "goods_count", "crawl_time"), "domain")
-# Page records: key (platform, url).  First-write: url hash, encoding, meta map
-# and title; update list: the snapshot name and path, the stored-text path
-# (``content``) and crawl time.
-PAGE = FO.EntitySpec("original_page", ("platform", "url"), ("url_hash", "content_encode", "meta", "title"),
-                     ("snapshot_name", "snapshot_oss_path", "content", "crawl_time"), "url")
-
-
 def _seq(position_col="position") -> F.Column:
     return F.col("capture_seq") * F.lit(1_000_000) + F.col(position_col)
 
@@ -56,40 +45,8 @@ def _apply(spark: SparkSession, obs: DataFrame, spec: FO.EntitySpec, state_dir:
     return TB.write_table(FO.state_to_current(state, spec), f"{out}/{spec.name}")
 
 
-def page_observations(raw: DataFrame) -> DataFrame:
-    """One page-record observation per successful capture (ordered by capture_seq)."""
-    arch = P.page_archive(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
-    meta = P.page_meta_map(raw).select("capture_seq", "meta")
-    return arch.join(meta, "capture_seq", "left").select(
-        F.col("capture_seq").alias("obs_seq"), "platform", "url", "url_hash", "content_encode", "meta", "title",
-        F.concat(F.col("url_hash"), F.lit(".jpg")).alias("snapshot_name"),
-        F.concat(F.col("platform"), F.lit("/original_image/"), F.col("url_hash"), F.lit(".jpg"))
-        .alias("snapshot_oss_path"),
-        F.col("object_path").alias("content"), "crawl_time")
-
-
 def _page_obs(raw: DataFrame, platform: str) -> DataFrame:
-    return page_observations(raw.where(F.col("platform") == platform))
-
-
-def forum_site_observations(raw: DataFrame) -> DataFrame:
-    """Site observations of forum home captures (sidebar counters in ``scale``)."""
-    site = FR.forum_site_stats(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
-    return site.select(F.col("capture_seq").alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "domain",
-                       "service_type", F.lit(None).cast("array<string>").alias("goods_label"), "snapshot_name",
-                       "image_hash", "last_status", "scale", F.lit(None).cast("bigint").alias("goods_count"),
-                       "crawl_time")
-
-
-def market_site_observations(raw: DataFrame) -> DataFrame:
-    """Site observations of market home captures (category total and label list)."""
-    site = M.site_goods_total(raw).join(raw.select("capture_seq", "url", "crawl_time"), "capture_seq")
-    h = ids.url_md5(urls.origin("url"))
-    return site.select(F.col("capture_seq").alias("obs_seq"), F.lit(MARKET.platform).alias("platform"), "domain",
-                       F.lit("market").alias("service_type"), "goods_label",
-                       F.concat(h, F.lit(".jpg")).alias("snapshot_name"), h.alias("image_hash"),
-                       F.lit("online").alias("last_status"), F.lit(None).cast("map<string,bigint>").alias("scale"),
-                       "goods_count", "crawl_time")
+    return OB.page_observations(raw.where(F.col("platform") == platform))
 
 
 def site_state_fold(spark: SparkSession, base: str) -> DataFrame:
@@ -97,8 +54,7 @@ def site_state_fold(spark: SparkSession, base: str) -> DataFrame:
     captures folded per (platform, domain) with the site update list, written
     under the shared folder.  One shuffle on the key."""
     raw = P.accepted_captures(S.raw_pages(spark, base))
-    obs = forum_site_observations(raw).unionByName(market_site_observations(raw))
-    return TB.write_table(FO.fold(obs, SITE), scratch_path(spark, "cur_site"))
+    return TB.write_table(FO.fold(OB.site_observations(raw), FO.SITE), scratch_path(spark, "cur_site"))
 
 
 def page_state_fold(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +62,7 @@ def page_state_fold(spark: SparkSession, base: str) -> DataFrame:
     first capture fixes hash, encoding, meta map and title, later captures
     update the snapshot and text paths and the crawl time."""
     raw = P.accepted_captures(S.raw_pages(spark, base))
-    return TB.write_table(FO.fold(page_observations(raw), PAGE), scratch_path(spark, "cur_page"))
+    return TB.write_table(FO.fold(OB.page_observations(raw), FO.PAGE), scratch_path(spark, "cur_page"))
 
 
 def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
@@ -135,14 +91,10 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
         "publish_time", "update_time", "crawl_time")
     current_posts = _apply(spark, post_obs, FO.POST, state_dir, out)
 
-    prof = FR.user_profiles(raw).join(raw.select("capture_seq", "url", "crawl_time"), "capture_seq")
-    user_obs = prof.select(F.col("capture_seq").alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "user_id",
-                           "user_name", "user_description", "url", "register_time", "last_active_time",
-                           "post_counts", F.col("avatar_name").alias("user_img"), "crawl_time")
-    _apply(spark, user_obs, FO.USER, state_dir, out)
+    _apply(spark, OB.member_observations(raw), FO.USER, state_dir, out)
 
-    _apply(spark, forum_site_observations(raw), SITE, state_dir, out)
-    _apply(spark, _page_obs(raw, FORUM.platform), PAGE, state_dir, out)
+    _apply(spark, OB.forum_site_observations(raw), FO.SITE, state_dir, out)
+    _apply(spark, _page_obs(raw, FORUM.platform), FO.PAGE, state_dir, out)
     return current_posts
 
 
@@ -163,8 +115,8 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None)
                          "price", "sku_quantify", "goods_browse_count", "goods_feedback_count", "goods_buyer",
                          "crawl_time")
     current = _apply(spark, goods_obs, FO.GOODS, state_dir, out)
-    _apply(spark, market_site_observations(raw), SITE, state_dir, out)
-    _apply(spark, _page_obs(raw, MARKET.platform), PAGE, state_dir, out)
+    _apply(spark, OB.market_site_observations(raw), FO.SITE, state_dir, out)
+    _apply(spark, _page_obs(raw, MARKET.platform), FO.PAGE, state_dir, out)
     return current
 
 
