@@ -21,6 +21,7 @@ from webfold.operators import fold as FO
 from webfold.operators import forum as FR
 from webfold.operators import market as M
 from webfold.operators import observations as OB
+from webfold.operators.merge_table import MergeTable
 from webfold.operators import pages as P
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
@@ -65,10 +66,31 @@ def page_state_fold(spark: SparkSession, base: str) -> DataFrame:
     return TB.write_table(FO.fold(OB.page_observations(raw), FO.PAGE), scratch_path(spark, "cur_page"))
 
 
+def _stored_rows(spark: SparkSession, root: str, rows: DataFrame, key) -> DataFrame:
+    """All extracted rows stored under ``root`` so far plus ``rows``, one per ``key``.
+
+    The rows of each run are added as a delta (a re-run adds nothing new), so
+    captures are parsed once, in the run that brought them."""
+    key = list(key)
+    table = MergeTable(spark, root, key, lambda df: df.dropDuplicates(key))
+    n = (table.latest() or 0) + 1
+    table.apply(rows, n)
+    return table.read(n)
+
+
 def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Forum run: posts (topic-list facts joined to thread messages, with
     reactions), members (profiles), the site record and page records, each
-    folded into its current table.  Returns the current post table."""
+    folded into its current table.  Returns the current post table.
+
+    Incremental runs (``state_dir``) parse only their own captures.  Members,
+    sites and pages are stored as deltas of their folds.  A post joins its
+    thread's latest list facts, which a later run may bring (a list page
+    captured again, or after its thread pages), so the extracted topic rows
+    and messages (no markup) are stored and the posts are joined and folded
+    from all of them: after any sequence of runs the post table equals one
+    batch run over the same captures.
+    """
     accepted, _ = P.split_ingest(S.raw_pages(spark, base))
     raw = accepted.where(F.col("platform") == FORUM.platform).withColumn("http_status", F.lit(200)) \
         .withColumn("encoding", F.lit(None).cast("string")).withColumn("error_class", F.lit(None).cast("string"))
@@ -80,19 +102,23 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
     msgs = full.select("capture_seq", "position", "thread_key", "message_no", "topic_type", "post_id", "user_id",
                        F.col("user_name").alias("author_name"), "publish_time",
                        F.coalesce(text.inner_text("body"), F.lit("")).alias("content"), "url")
-    msgs = msgs.join(FR.reaction_counts(full), ["capture_seq", "post_id"], "left")
-    msgs = TB.write_table(msgs, f"{out}/messages")
-    posts = FR.topic_thread_join(FR.topic_list_rows(raw), msgs, carry=("position", "author_name", "thumbs_up"))
-    post_obs = posts.join(times, "capture_seq").select(
+    msgs = msgs.join(FR.reaction_counts(full), ["capture_seq", "post_id"], "left").join(times, "capture_seq")
+    topics = FR.topic_list_rows(raw)
+    if state_dir is None:
+        msgs = TB.write_table(msgs, f"{out}/messages")
+    else:
+        msgs = _stored_rows(spark, f"{state_dir}/messages", msgs, ("capture_seq", "position"))
+        topics = _stored_rows(spark, f"{state_dir}/topic_rows", topics, ("capture_seq", "position"))
+    posts = FR.topic_thread_join(topics, msgs, carry=("position", "author_name", "thumbs_up", "crawl_time"))
+    post_obs = posts.select(
         _seq().alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "post_id", "topic_type",
         "topic_id", "user_id", F.col("author_name").alias("user_name"), F.lit(None).cast("string").alias("url"),
         "title", "content", F.lit(None).cast("string").alias("label"), "commented_count", "clicks_times",
         "thumbs_up", F.lit(None).cast("bigint").alias("thumbs_down"),
         "publish_time", "update_time", "crawl_time")
-    current_posts = _apply(spark, post_obs, FO.POST, state_dir, out)
+    current_posts = _apply(spark, post_obs, FO.POST, None, out)
 
     _apply(spark, OB.member_observations(raw), FO.USER, state_dir, out)
-
     _apply(spark, OB.forum_site_observations(raw), FO.SITE, state_dir, out)
     _apply(spark, _page_obs(raw, FORUM.platform), FO.PAGE, state_dir, out)
     return current_posts
@@ -100,21 +126,31 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
 
 def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Market run: goods (listing + detail + feedback), the site record with its
-    category totals, and page records.  Returns the current goods table."""
+    category totals, and page records.  Returns the current goods table.
+
+    Incremental runs (``state_dir``) parse only their own captures; an item's
+    listing, detail and feedback pages may arrive in different runs, so the
+    extracted rows of the three kinds are stored and the goods are assembled
+    and folded from all of them, which equals one batch run."""
     accepted, _ = P.split_ingest(S.raw_pages(spark, base))
     raw = accepted.where(F.col("platform") == MARKET.platform).withColumn("http_status", F.lit(200)) \
         .withColumn("encoding", F.lit(None).cast("string")).withColumn("error_class", F.lit(None).cast("string"))
     raw = TB.write_table(raw, scratch_path(spark, "market_accepted"))
     out = scratch_path(spark, "market_run")
-    fb = M.feedback_summary(raw)
-    goods = M.goods_assemble(M.market_listing_rows(raw), M.goods_detail(raw), fb)
-    last_fb = fb.groupBy("goods_id").agg(F.max("capture_seq").alias("capture_seq"))
-    g = goods.join(last_fb, "goods_id").join(raw.select("capture_seq", "crawl_time"), "capture_seq")
+    listing, detail = M.market_listing_rows(raw), M.goods_detail(raw)
+    fb = M.feedback_summary(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
+    if state_dir is not None:
+        listing = _stored_rows(spark, f"{state_dir}/listing_rows", listing, ("capture_seq", "position"))
+        detail = _stored_rows(spark, f"{state_dir}/detail_rows", detail, ("capture_seq",))
+        fb = _stored_rows(spark, f"{state_dir}/feedback_rows", fb, ("capture_seq",))
+    goods = M.goods_assemble(listing, detail, fb)
+    last_fb = fb.groupBy("goods_id").agg(F.max_by(F.struct("capture_seq", "crawl_time"), "capture_seq").alias("c"))
+    g = goods.join(last_fb.select("goods_id", "c.capture_seq", "c.crawl_time"), "goods_id")
     goods_obs = g.select(F.col("capture_seq").alias("obs_seq"), F.lit(MARKET.platform).alias("platform"), "goods_id",
                          "goods_name", "user_name", "crawl_category", F.col("ship_to").alias("goods_ship_to"),
                          "price", "sku_quantify", "goods_browse_count", "goods_feedback_count", "goods_buyer",
                          "crawl_time")
-    current = _apply(spark, goods_obs, FO.GOODS, state_dir, out)
+    current = _apply(spark, goods_obs, FO.GOODS, None, out)
     _apply(spark, OB.market_site_observations(raw), FO.SITE, state_dir, out)
     _apply(spark, _page_obs(raw, MARKET.platform), FO.PAGE, state_dir, out)
     return current
