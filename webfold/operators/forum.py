@@ -176,12 +176,12 @@ def record_quarantine(records: DataFrame, required=REQUIRED_TOPIC_FIELDS) -> Dat
 
 # -- thread pages ------------------------------------------------------------
 
-def _message_fragments(raw: DataFrame) -> DataFrame:
-    pages = ok_captures(raw, "thread", complete=True).select("capture_seq", "url", "html")
-    return pages.select("capture_seq", "url", F.posexplode(H.blocks("html", _ARTICLE)).alias("pos", "m"))
+def _message_fragments(raw: DataFrame, carry=()) -> DataFrame:
+    pages = ok_captures(raw, "thread", complete=True).select("capture_seq", "url", *carry, "html")
+    return pages.select("capture_seq", "url", *carry, F.posexplode(H.blocks("html", _ARTICLE)).alias("pos", "m"))
 
 
-def _message_columns(df: DataFrame) -> DataFrame:
+def _message_columns(df: DataFrame, carry=()) -> DataFrame:
     """Per-message fields shared by the thread jobs (body kept as markup)."""
     m = F.col("m")
     opposite = H.element_inner(m, "ul", "message-attribution-opposite")
@@ -203,12 +203,13 @@ def _message_columns(df: DataFrame) -> DataFrame:
         text.iso_wallclock(H.attr(H.find(m, r"(<time [^>]*>)"), "datetime")).alias("publish_time"),
         body.alias("body"),
         H.find(m, r'(?s)(<a class="reactionsBar-link"[^>]*>.*?</a>)').alias("reactions"),
-        m.alias("m"))
+        m.alias("m"), *carry)
 
 
-def thread_messages_full(raw: DataFrame) -> DataFrame:
-    """Messages with the working columns (body markup, reactions markup, member href)."""
-    return _message_columns(_message_fragments(raw))
+def thread_messages_full(raw: DataFrame, carry=()) -> DataFrame:
+    """Messages with the working columns (body markup, reactions markup, member
+    href), plus the capture columns named in ``carry`` (for example crawl_time)."""
+    return _message_columns(_message_fragments(raw, carry), carry)
 
 
 def thread_messages(raw: DataFrame) -> DataFrame:
@@ -233,18 +234,25 @@ def quote_edges(msgs: DataFrame) -> DataFrame:
                     F.replace(text.inner_text("title"), F.lit(" said:"), F.lit("")).alias("quoted_user_name")))
 
 
+def reaction_count(reactions) -> F.Column:
+    """Reactions shown under a message, from its reactions-bar link markup: NULL
+    without a link; with 'others' in the text, the number before it plus the
+    visible names; else the visible names, at least 1."""
+    r = F.col(reactions) if isinstance(reactions, str) else reactions
+
+    def count(link):
+        t = text.inner_text(link)
+        b = F.size(H.find_all(link, r"(<bdi)", 1))
+        others = F.try_element_at(F.split(t, " "), F.lit(-2)).try_cast("bigint")
+        return (F.when(link.isNull(), F.lit(None).cast("bigint"))
+                .when(t.contains("others"), others + b)
+                .otherwise(F.when(b == 0, F.lit(1)).otherwise(b).cast("bigint")))
+    return text.let(r, count)
+
+
 def reaction_counts(msgs: DataFrame) -> DataFrame:
-    """Reactions shown under each message: NULL without a reactions link; with
-    'others' in the text, the number before it plus the visible names; else the
-    visible names, at least 1."""
-    t = text.inner_text("reactions")
-    b = F.size(H.find_all("reactions", r"(<bdi)", 1))
-    tokens = F.split(t, " ")
-    others = F.try_element_at(tokens, F.lit(-2)).try_cast("bigint")
-    count = (F.when(F.col("reactions").isNull(), F.lit(None).cast("bigint"))
-             .when(t.contains("others"), others + b)
-             .otherwise(F.when(b == 0, F.lit(1)).otherwise(b).cast("bigint")))
-    return msgs.select("capture_seq", "post_id", count.alias("thumbs_up"))
+    """Reactions shown under each message (see :func:`reaction_count`)."""
+    return msgs.select("capture_seq", "post_id", reaction_count("reactions").alias("thumbs_up"))
 
 
 def user_links(msgs: DataFrame, site: Site = FORUM) -> DataFrame:

@@ -34,16 +34,14 @@ def _seq(position_col="position") -> F.Column:
 
 
 def _apply(spark: SparkSession, obs: DataFrame, spec: FO.EntitySpec, state_dir: str | None, out: str) -> DataFrame:
-    """Fold ``obs`` into the stored state (if any), write the state and current tables."""
+    """Fold ``obs`` (batch) or store it as the next delta of the state under
+    ``state_dir`` (incremental), and write the current table."""
     if state_dir is None:
-        state = FO.merge_states(FO.observations_as_state(obs, spec), spec)
-        state = TB.write_table(state, f"{out}/{spec.name}_state")
-    else:
-        table = U.state_table(spark, f"{state_dir}/{spec.name}", spec)
-        n = (table.latest() or 0) + 1
-        U.upsert_batch(table, obs, n, spec)
-        state = table.read(n)
-    return TB.write_table(FO.state_to_current(state, spec), f"{out}/{spec.name}")
+        return TB.write_table(FO.fold(obs, spec), f"{out}/{spec.name}")
+    table = U.state_table(spark, f"{state_dir}/{spec.name}", spec)
+    n = (table.latest() or 0) + 1
+    U.upsert_batch(table, obs, n, spec)
+    return TB.write_table(FO.state_to_current(table.read(n), spec), f"{out}/{spec.name}")
 
 
 def _page_obs(raw: DataFrame, platform: str) -> DataFrame:
@@ -91,22 +89,17 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
     from all of them: after any sequence of runs the post table equals one
     batch run over the same captures.
     """
-    accepted, _ = P.split_ingest(S.raw_pages(spark, base))
-    raw = accepted.where(F.col("platform") == FORUM.platform).withColumn("http_status", F.lit(200)) \
-        .withColumn("encoding", F.lit(None).cast("string")).withColumn("error_class", F.lit(None).cast("string"))
-    raw = TB.write_table(raw, scratch_path(spark, "forum_accepted"))
+    raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == FORUM.platform)
     out = scratch_path(spark, "forum_run")
-    times = raw.select("capture_seq", "crawl_time")
 
-    full = FR.thread_messages_full(raw)
+    # one pass over the thread pages: message fields, reaction count and crawl time together
+    full = FR.thread_messages_full(raw, carry=("crawl_time",))
     msgs = full.select("capture_seq", "position", "thread_key", "message_no", "topic_type", "post_id", "user_id",
                        F.col("user_name").alias("author_name"), "publish_time",
-                       F.coalesce(text.inner_text("body"), F.lit("")).alias("content"), "url")
-    msgs = msgs.join(FR.reaction_counts(full), ["capture_seq", "post_id"], "left").join(times, "capture_seq")
+                       F.coalesce(text.inner_text("body"), F.lit("")).alias("content"), "url",
+                       FR.reaction_count("reactions").alias("thumbs_up"), "crawl_time")
     topics = FR.topic_list_rows(raw)
-    if state_dir is None:
-        msgs = TB.write_table(msgs, f"{out}/messages")
-    else:
+    if state_dir is not None:
         msgs = _stored_rows(spark, f"{state_dir}/messages", msgs, ("capture_seq", "position"))
         topics = _stored_rows(spark, f"{state_dir}/topic_rows", topics, ("capture_seq", "position"))
     posts = FR.topic_thread_join(topics, msgs, carry=("position", "author_name", "thumbs_up", "crawl_time"))
@@ -132,10 +125,7 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None)
     listing, detail and feedback pages may arrive in different runs, so the
     extracted rows of the three kinds are stored and the goods are assembled
     and folded from all of them, which equals one batch run."""
-    accepted, _ = P.split_ingest(S.raw_pages(spark, base))
-    raw = accepted.where(F.col("platform") == MARKET.platform).withColumn("http_status", F.lit(200)) \
-        .withColumn("encoding", F.lit(None).cast("string")).withColumn("error_class", F.lit(None).cast("string"))
-    raw = TB.write_table(raw, scratch_path(spark, "market_accepted"))
+    raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == MARKET.platform)
     out = scratch_path(spark, "market_run")
     listing, detail = M.market_listing_rows(raw), M.goods_detail(raw)
     fb = M.feedback_summary(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
