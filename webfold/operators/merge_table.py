@@ -13,7 +13,8 @@ committed deltas numbered above it and <= k.  A folder counts once its
 ``_SUCCESS`` marker exists, and committed folders are never written again:
 a batch or a compaction that is re-run after a crash finds its folder
 committed and skips it, or rewrites the uncommitted folder that nobody
-reads.  Readers of version k therefore always see complete files.
+reads.  Readers of version k therefore always see complete files.  A table
+has one writer at a time (one stream or one run); readers are unlimited.
 
 Cost per batch is O(batch), and writing a delta is a map-only job (no
 shuffle); merging happens when a version is read or compacted, where partial
