@@ -54,6 +54,7 @@ class MergeTable:
         self.spark, self.root, self.key, self.merge = spark, root.rstrip("/"), list(key), merge
         self.compact_every, self.broadcast_rows = compact_every, broadcast_rows
         self.prepare = prepare or (lambda df: df)
+        self._listed: dict[str, list[int]] = {}
 
     # -- layout ---------------------------------------------------------------
 
@@ -64,7 +65,14 @@ class MergeTable:
         return f"{self.root}/{kind}/n={n}"
 
     def _committed(self, kind: str) -> list[int]:
-        return TB.committed_numbers(self.spark, self._dir(kind), "n")
+        """Committed folder numbers, listed once per instance and then kept up to
+        date by this instance's own writes (a table has a single writer)."""
+        if kind not in self._listed:
+            self._listed[kind] = TB.committed_numbers(self.spark, self._dir(kind), "n")
+        return self._listed[kind]
+
+    def _committed_now(self, kind: str, n: int) -> None:
+        self._listed[kind] = sorted(set(self._committed(kind)) | {n})
 
     def latest(self) -> int | None:
         """Number of the newest version (largest committed delta or base)."""
@@ -88,6 +96,7 @@ class MergeTable:
         compact when enough deltas have gathered above the base."""
         if n not in self._committed("delta"):
             rows.write.mode("overwrite").parquet(self._path("delta", n))
+            self._committed_now("delta", n)
         base, deltas = self._parts(n)
         if len(deltas) >= self.compact_every:
             self.compact(n)
@@ -99,6 +108,7 @@ class MergeTable:
         state = self.read(n)
         if state is not None:
             state.write.mode("overwrite").parquet(self._path("base", n))
+            self._committed_now("base", n)
 
     # -- reads ----------------------------------------------------------------
 
