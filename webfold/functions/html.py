@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from webfold.functions.text import let
+
 _BIG = 1 << 30
 
 
@@ -77,11 +79,18 @@ def last_wins(entries: Column, key: str, order: str) -> Column:
     no shuffle is needed; the result is sorted by key."""
     srt = F.array_sort(entries, lambda a, b: F.when(a[key] < b[key], -1).when(a[key] > b[key], 1)
                        .when(a[order] > b[order], -1).when(a[order] < b[order], 1).otherwise(0))
-    return F.filter(srt, lambda x, i: (i == 0) | (F.get(srt, i - 1)[key] != x[key]))
+    return _first_of_each_key(srt, key)
+
+
+def _first_of_each_key(sorted_entries: Column, key: str) -> Column:
+    """The first entry of every run of equal ``key`` in a key-sorted array.  The
+    sorted array is bound once, so each element looks at its neighbour without
+    sorting again."""
+    return let(sorted_entries, lambda s: F.filter(s, lambda x, i: (i == 0) | (F.get(s, i - 1)[key] != x[key])))
 
 
 def first_wins(entries: Column, key: str, order: str) -> Column:
     """Keep, for every ``key`` value, the entry with the smallest ``order`` (in-row)."""
     srt = F.array_sort(entries, lambda a, b: F.when(a[key] < b[key], -1).when(a[key] > b[key], 1)
                        .when(a[order] < b[order], -1).when(a[order] > b[order], 1).otherwise(0))
-    return F.filter(srt, lambda x, i: (i == 0) | (F.get(srt, i - 1)[key] != x[key]))
+    return _first_of_each_key(srt, key)

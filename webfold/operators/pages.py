@@ -115,18 +115,16 @@ def page_text_store(archive: DataFrame) -> DataFrame:
     return best.select("platform", "url_hash", "t.object_path", "t.text")
 
 
-def page_meta_map(raw: DataFrame, sites: dict[str, Site] | None = None) -> DataFrame:
-    """Meta-tag map per capture.
+def meta_map(html_col, platform_col, sites: dict[str, Site] | None = None) -> F.Column:
+    """Meta-tag map of one capture; NULL when the page has no meta element.
 
     Forum pages map 'charset' to a charset attribute; otherwise the key is the
     name, else property, else http-equiv attribute, and the value the content
     attribute.  Elements without key or content are skipped; a repeated key
-    keeps the later value.  Built inside the row: no shuffle.
+    keeps the later value.  Built inside the row.
     """
     sites = sites or DEFAULT_SITES
-    pages = raw.where(F.col("html").isNotNull()).select("capture_seq", "platform", "html")
-    forum = is_forum(F.col("platform"), sites)
-    tags = H.find_all("html", r"(?is)(<meta\b[^>]*>)", 1)
+    forum = is_forum(platform_col, sites)
 
     def entry(tag, i):
         charset = H.attr(tag, "charset")
@@ -136,11 +134,20 @@ def page_meta_map(raw: DataFrame, sites: dict[str, Site] | None = None) -> DataF
                         F.when(use_charset, charset).otherwise(H.attr(tag, "content")).alias("v"),
                         i.alias("i"))
 
-    entries = F.filter(F.transform(tags, entry), lambda e: e["k"].isNotNull() & e["v"].isNotNull())
-    kept = H.last_wins(entries, "k", "i")
-    return (pages.where(F.size(tags) > 0)
-            .select("capture_seq", F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"])))
-                    .alias("meta")))
+    def build(tags):
+        entries = F.filter(F.transform(tags, entry), lambda e: e["k"].isNotNull() & e["v"].isNotNull())
+        kept = H.last_wins(entries, "k", "i")
+        return F.when(F.size(tags) > 0, F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"]))))
+
+    return text.let(H.find_all(html_col, r"(?is)(<meta\b[^>]*>)", 1), build)
+
+
+def page_meta_map(raw: DataFrame, sites: dict[str, Site] | None = None) -> DataFrame:
+    """Meta-tag map per capture with at least one meta element (see
+    :func:`meta_map`).  Row-local: no shuffle."""
+    pages = raw.where(F.col("html").isNotNull()).select("capture_seq", "platform", "html")
+    return pages.select("capture_seq", meta_map(F.col("html"), F.col("platform"), sites).alias("meta")) \
+        .where(F.col("meta").isNotNull())
 
 
 def link_pairs(raw: DataFrame) -> DataFrame:
