@@ -351,9 +351,11 @@ def topic_thread_join(topics: DataFrame, msgs: DataFrame, platform: str = FORUM.
 
 # -- profiles and the site record -------------------------------------------
 
-def user_profiles(raw: DataFrame, site: Site = FORUM) -> DataFrame:
-    """Member records from profile pages; restricted pages keep only the description."""
-    pages = ok_captures(raw, "profile").select("capture_seq", "url", "html")
+def user_profiles(raw: DataFrame, site: Site = FORUM, carry=()) -> DataFrame:
+    """Member records from profile pages; restricted pages keep only the description.
+    Capture columns named in ``carry`` (for example crawl_time) are passed through."""
+    extra = [c for c in carry if c not in ("capture_seq", "url")]
+    pages = ok_captures(raw, "profile").select("capture_seq", "url", *extra, "html")
     h = F.col("html")
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     user_id = urls.path_segment(path, -2)
@@ -381,7 +383,7 @@ def user_profiles(raw: DataFrame, site: Site = FORUM) -> DataFrame:
         unless_restricted(text.iso_wallclock(seen)).alias("last_active_time"),
         unless_restricted(text.comma_int(text.strip_tags(messages))).alias("post_counts"),
         unless_restricted(urls.absolute(avatar_src, site.host)).alias("avatar_url"),
-        unless_restricted(text.after_last(avatar_src, "?")).alias("avatar_name"))
+        unless_restricted(text.after_last(avatar_src, "?")).alias("avatar_name"), *carry)
 
 
 def profile_join(links: DataFrame, profiles: DataFrame, raw: DataFrame) -> DataFrame:
@@ -400,9 +402,11 @@ def profile_join(links: DataFrame, profiles: DataFrame, raw: DataFrame) -> DataF
                     F.coalesce(F.col("link_user_id") == F.col("user_id"), F.lit(False)).alias("agrees"))
 
 
-def forum_site_stats(raw: DataFrame) -> DataFrame:
-    """The forum site record with its ten sidebar counters, one row per home capture."""
-    pages = ok_captures(raw, "home").select("capture_seq", "url", "html")
+def forum_site_stats(raw: DataFrame, carry=()) -> DataFrame:
+    """The forum site record with its ten sidebar counters, one row per home capture
+    (capture columns named in ``carry`` are passed through)."""
+    extra = [c for c in carry if c not in ("capture_seq", "url")]
+    pages = ok_captures(raw, "home").select("capture_seq", "url", *extra, "html")
     sidebar = F.coalesce(H.after("html", '<div class="p-body-sidebar"'), F.col("html"))
     dds = H.find_all(sidebar, r'(?s)<dl class="pairs[^"]*"[^>]*>.*?<dd>(.*?)</dd>', 1)
     names = F.array(*[F.lit(n) for n in SITE_COUNTERS])
@@ -412,4 +416,4 @@ def forum_site_stats(raw: DataFrame) -> DataFrame:
         "capture_seq", urls.host("url").alias("domain"),
         F.map_from_arrays(names, values).alias("scale"),
         F.lit("online").alias("last_status"), F.lit("forum").alias("service_type"),
-        h.alias("image_hash"), F.concat(h, F.lit(".jpg")).alias("snapshot_name"))
+        h.alias("image_hash"), F.concat(h, F.lit(".jpg")).alias("snapshot_name"), *carry)

@@ -31,13 +31,15 @@ def _category_items(html_col) -> F.Column:
         text.paren_count(H.find(li, r"(?s)(?:</a>)?[^(]*\(([^)]*)\)")).alias("goods_count")))
 
 
-def site_goods_total(raw: DataFrame) -> DataFrame:
-    """Per market home capture: total of the category counts and the labels in page order (in-row)."""
-    pages = ok_captures(raw, "market_home").select("capture_seq", "url", "html")
+def site_goods_total(raw: DataFrame, carry=()) -> DataFrame:
+    """Per market home capture: total of the category counts and the labels in page order (in-row);
+    capture columns named in ``carry`` are passed through."""
+    extra = [c for c in carry if c not in ("capture_seq", "url")]
+    pages = ok_captures(raw, "market_home").select("capture_seq", "url", *extra, "html")
     cats = _category_items("html")
     total = F.aggregate(cats, F.lit(0).cast("bigint"), lambda acc, c: acc + F.coalesce(c["goods_count"], F.lit(0)))
     return pages.select("capture_seq", urls.host("url").alias("domain"), total.alias("goods_count"),
-                        F.transform(cats, lambda c: c["label"]).alias("goods_label"))
+                        F.transform(cats, lambda c: c["label"]).alias("goods_label"), *carry)
 
 
 def market_pages(url_col, html_col) -> F.Column:
