@@ -1,10 +1,9 @@
-"""Versioned table writes under the shared folder.
+"""Table writes and folder listings under the shared folder.
 
-A table is a folder of versions ``v=<n>``; a version counts once its
-``_SUCCESS`` marker exists.  Writers always create a new version and never
-overwrite the one being read, so a reader (or a restarted job) sees either
-the old or the new complete version.  Listing uses Hadoop's FileSystem API,
-which works the same on HDFS, object stores and local disks.
+Tables are written once to fresh paths (``write_table``), and stored tables
+that change (see :mod:`webfold.operators.merge_table`) add numbered folders
+that count once their ``_SUCCESS`` marker exists.  Listing uses Hadoop's
+FileSystem API, which works the same on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
@@ -32,30 +31,6 @@ def committed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(out)
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    return committed_numbers(spark, table, "v")
-
-
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    v = committed_versions(spark, table)
-    return v[-1] if v else None
-
-
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
-    v = latest_version(spark, table)
-    return None if v is None else spark.read.parquet(f"{table}/v={v}")
-
-
-def write_version(df: DataFrame, table: str, version: int, partition_by=None) -> str:
-    """Write ``df`` as version ``version`` of ``table`` and return its path."""
-    path = f"{table}/v={version}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
-
-
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` to a fresh path and return it read back (this also cuts lineage)."""
     w = df.write.mode("errorifexists")
