@@ -16,6 +16,10 @@ BEGIN, INSIDE = 40, 24
 #: Vector size, hidden size, ids in a window, and how many of them repeat the window before.
 SIZE, HIDDEN, WINDOW, OVERLAP = 16, 32, 32, 8
 CLASSES = BEGIN + INSIDE
+#: Largest exponent; keeps sums finite.
+LIMIT = np.float32(60)
+#: Sums over the classes of word beginnings and over all classes.
+SUMS = np.stack([np.arange(CLASSES) < BEGIN, np.ones(CLASSES)], 1).astype(np.float32)
 
 
 def windows(length: int) -> np.ndarray:
@@ -60,30 +64,35 @@ class Attention:
                   "places": make(WINDOW, SIZE), "query": make(SIZE, SIZE), "key": make(SIZE, SIZE),
                   "value": make(SIZE, SIZE), "up": make(2 * SIZE, HIDDEN), "out": make(HIDDEN, CLASSES),
                   "bias": np.zeros(CLASSES, np.float32)}
-        self.hidden = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+        self.seen = np.tri(WINDOW, dtype=np.float32)
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Chances of each class after every id of windows ``ids``; an id sees itself and those before it."""
+    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Weight of each class after every id of windows ``ids``, and the sums of the weights.
+
+        An id sees itself and those before it.  The sums are those over the classes
+        of word beginnings and over all.  Sums run as products with ones, which is much
+        faster than summing short rows.
+        """
         w = self.w
         x = w["ids"][ids] + w["places"][: ids.shape[1]]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v = x @ (w["query"] * np.float32(SIZE ** -0.5)), x @ w["key"], x @ w["value"]
         a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(SIZE ** -0.5)
-        a += self.hidden[: ids.shape[1], : ids.shape[1]]
-        a -= a.max(2, keepdims=True)
+        np.minimum(a, LIMIT, out=a)
         np.exp(a, out=a)
-        a /= a.sum(2, keepdims=True)
-        both = np.concatenate([x, a @ v], 2)
+        a *= self.seen[: ids.shape[1], : ids.shape[1]]
+        seen = a @ np.ones((ids.shape[1], 1), np.float32)
+        both = np.concatenate([x, (a @ v) / seen], 2)
         h = np.maximum(both @ w["up"], 0)
-        p = h @ w["out"] + w["bias"]
-        p -= p.max(2, keepdims=True)
+        p = h @ w["out"]
+        p += w["bias"]
+        np.minimum(p, LIMIT, out=p)
         np.exp(p, out=p)
-        p /= p.sum(2, keepdims=True)
-        return p, (x, q, k, v, a, both, h)
+        return p, p @ SUMS, (x, q, k, v, a, seen, both, h)
 
     def backward(self, ids: np.ndarray, p: np.ndarray, kept: tuple, target: np.ndarray) -> dict:
         """Gradients of the mean log loss of the true classes; overwrites ``p``."""
-        w, (x, q, k, v, a, both, h) = self.w, kept
+        w, (x, q, k, v, a, seen, both, h) = self.w, kept
+        a = a / seen
         n = target.size
         flat = p.reshape(n, -1)
         flat[np.arange(n), target.ravel()] -= 1
@@ -96,7 +105,7 @@ class Attention:
         da = dread @ v.transpose(0, 2, 1)
         dv = a.transpose(0, 2, 1) @ dread
         da = a * (da - (da * a).sum(2, keepdims=True)) * np.float32(SIZE ** -0.5)
-        dq, dk = da @ k, da.transpose(0, 2, 1) @ q
+        dq, dk = da @ k, da.transpose(0, 2, 1) @ q * np.float32(SIZE ** 0.5)
         for name, d in (("query", dq), ("key", dk), ("value", dv)):
             g[name] = x.reshape(n, -1).T @ d.reshape(n, -1)
             dx += d @ w[name].T
@@ -116,7 +125,8 @@ class Attention:
             at = rng.integers(0, max(1, len(stream) - WINDOW), batch)[:, None] + np.arange(WINDOW + 1)
             ids = stream[np.minimum(at, len(stream) - 1)]
             target = classes[ids[:, 1:]]
-            p, kept = self.forward(ids[:, :-1])
+            p, sums, kept = self.forward(ids[:, :-1])
+            p /= sums[..., 1:]
             losses.append(-np.log(np.take_along_axis(p, target[..., None], 2) + 1e-9).mean())
             g = self.backward(ids[:, :-1], p, kept, target)
             rows, now = g.pop("rows"), rate * min(1, 2 * (1 - step / (steps + 1)))
