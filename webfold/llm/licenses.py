@@ -81,7 +81,7 @@ def license_scan(docs: DataFrame, known: DataFrame | None = None, rules: list |
     or hold no notice give no row; of repeated rows each counts as a text of its
     own and their matches add up by id; other columns are ignored.
     """
-    found = license_sentences(docs, known if known is not None else known_sentences(docs.sparkSession))
+    found = license_sentences(docs, known if known is not None else F.broadcast(known_sentences(docs.sparkSession)))
     listed = found.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("at", "sentence_id"))).alias("found"))
     hits = [_matches(name, ids) for name, ids in rules or RULES]
     return listed.select("doc_id", F.explode(F.concat(*hits)).alias("hit")) \
