@@ -22,7 +22,7 @@ WEIGHTS = (5, 2, 1)
 #: A source is repeated at most so often.
 MOST = 3
 #: Words in a block, blocks in an output shard, documents numbered together.
-BLOCK, SHARD, GROUP = 128, 8192, 20_000
+BLOCK, SHARD, GROUP = 128, 8192, 2_000
 #: Rounds of the permutation.
 ROUNDS = 12
 
@@ -110,7 +110,7 @@ def draw_blocks(targets: DataFrame, seed: int = 7) -> DataFrame:
                 F.coalesce("got", F.lit(0)).alias("first"))
     slots = runs.unionByName(lacking).join(wanted, "source_no") \
         .withColumn("last", F.least(F.col("first") + F.col("n"), F.col("quota")) - 1).where("last >= first") \
-        .repartition("shard", "source_no") \
+        .repartition(total // (4 * SHARD) + 1, "shard", "source_no") \
         .select("shard", "source_no", "blocks", F.explode(F.sequence("first", "last")).alias("slot"))
     turn = (F.col("slot") / F.col("blocks")).cast("long")
     return slots.select("shard", "source_no", "slot", permuted(

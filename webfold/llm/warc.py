@@ -28,6 +28,8 @@ from webfold.session import scratch_path
 REVISIT = 1000
 #: Uncompressed bytes in a frame before the next begins, and compressed bytes in a bundle.
 FRAME, BUNDLE = 1 << 20, 1 << 30
+#: Uncompressed bytes read by a task.
+READ = 1 << 26
 #: Numbers that mark the seek table's frame and its end.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -183,7 +185,9 @@ def read_archive(index: DataFrame) -> DataFrame:
                                                "payload"])
             yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.select("bundle", "frame", "start", "length").repartition("bundle", "frame") \
+    # the index is small beside the records, so tasks are dealt by the records' bytes
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ + 1
+    return index.select("bundle", "frame", "start", "length").repartition(tasks, "bundle", "frame") \
         .sortWithinPartitions("bundle", "frame", "start") \
         .mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                            "refers_to long, payload binary")
