@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from webfold.operators import dedup as D
@@ -35,15 +36,26 @@ def test_stream_upsert_restart(spark, sf001):
     assert want.select(*cols).exceptAll(cur.select(*cols)).count() == 0
 
 
-def test_stream_daily_dedup(spark, sf001):
-    obs = S.user_obs(spark, sf001)
-    ids = sorted(r[0] for r in obs.select("ingest_batch").distinct().collect())
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _files(spark, obs, ids, f"{run}/files")
-    got = SD.run_daily_dedup_stream(spark, f"{run}/files", S.USER_OBS, "user_id", f"{run}/t", f"{run}/c",
-                                    max_files_per_trigger=40)
-    want = D.daily_dedup(obs, "user_id", "user").select("platform", F.col("id").alias("user_id"), "day", "obs_seq")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+@pytest.mark.parametrize("zone,coalesce", [("UTC", "false"), ("America/New_York", "true")])
+def test_stream_daily_dedup(spark, zone, coalesce):
+    """Batches delivered in order give the batch result, however many files each delivery has and whatever the clock."""
+    from tests.conftest import data_dir
+    settings = {"spark.sql.session.timeZone": zone, "spark.sql.adaptive.coalescePartitions.enabled": coalesce}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        obs = S.user_obs(spark, f"{data_dir()}/sf0.1")
+        last = obs.agg(F.max("ingest_batch")).first()[0]
+        run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for low in range(0, last + 1, last // 4 + 1):
+            _files(spark, obs, list(range(low, low + last // 4 + 1)), f"{run}/files")
+            got = SD.run_daily_dedup_stream(spark, f"{run}/files", S.USER_OBS, "user_id", f"{run}/t", f"{run}/c")
+        want = D.daily_dedup(obs, "user_id", "user").select("platform", F.col("id").alias("user_id"), "day", "obs_seq")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def _comparable(df, cols):

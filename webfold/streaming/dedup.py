@@ -1,8 +1,10 @@
 """Streaming once-per-day dedup with state bounded by event time.
 
-Observations arrive as files; the job keeps, per (platform, id, UTC day), the
-smallest sequence number.  A watermark ten days behind the newest crawl time
-lets Spark drop the state of closed days.  Each micro-batch's updated groups
+Observations arrive as files; the job keeps, per (platform, id, day), the
+smallest sequence number, the day being the date of the crawl time as the batch job has it.
+A watermark ten days behind the newest crawl time lets Spark drop the state of
+closed days, so files must arrive in delivery order: rows of one micro-batch may stand in any
+order, but a row that comes in a later one may be at most ten days old.  Each micro-batch's updated groups
 are stored as one delta of a base-plus-deltas result table (see
 :mod:`webfold.operators.merge_table`), merged by the smallest sequence per
 key, which is idempotent, so a restart or a re-delivered file leaves the same
@@ -25,13 +27,16 @@ def _result_table(spark: SparkSession, table: str, id_col: str, seq: str) -> Mer
 
 def start_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType, id_col: str,
                              table: str, checkpoint_dir: str, lateness: str = "10 days",
-                             max_files_per_trigger: int = 32, seq: str = "obs_seq"):
-    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(source_dir))
+                             max_files_per_trigger: int | None = None, seq: str = "obs_seq"):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    src = reader.parquet(source_dir)
     ev = src.withColumn("_ts", F.col("crawl_time").cast("timestamp")).withWatermark("_ts", lateness)
-    g = ev.groupBy("platform", F.col(id_col).alias(id_col), F.window("_ts", "1 day").alias("w")) \
-        .agg(F.min(seq).alias(seq))
-    out = g.select("platform", id_col, F.to_date(F.col("w.start")).alias("day"), seq)
+    # the window only bounds the state; a day that spans two windows is merged in the result table
+    g = ev.groupBy("platform", F.col(id_col).alias(id_col), F.to_date("crawl_time").alias("day"),
+                   F.window("_ts", "1 day").alias("w")).agg(F.min(seq).alias(seq))
+    out = g.select("platform", id_col, "day", seq)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         _result_table(batch.sparkSession, table, id_col, seq).apply(batch, epoch + 1)
