@@ -149,3 +149,10 @@ def rows():
 
 def raw_df(spark):
     return spark.createDataFrame(rows(), RAW_PAGES)
+
+
+def raw_pages(spark, pages, day=0):
+    """Successful captures of (page kind, url, html), one a minute, numbered from 0."""
+    found = [(i, "bazaar" if url.startswith(M_HOST) else "talkhub", url, kind, 200, "utf-8", html,
+              T0 + dt.timedelta(days=day, minutes=i), None) for i, (kind, url, html) in enumerate(pages)]
+    return spark.createDataFrame(found, RAW_PAGES)

@@ -66,9 +66,12 @@ def frontier_union(sources: list[DataFrame]) -> DataFrame:
                     .alias("platform"), (F.col("b") == 1).alias("bypass_seen"), "depth")
 
 
-def page_requests(raw: DataFrame) -> DataFrame:
+def page_requests(raw: DataFrame, exclude=("Trash",)) -> DataFrame:
     """Requests found in captured pages, from one scan of ``raw``.
 
+    Boards named in ``exclude`` are left out.  Pagers are first reduced to the largest page
+    number of each list, so a list captured n times still gives each of its pages once.
+
     Each successful capture contributes by kind: home pages their board
     links; board and thread pages every page of their pager; topic lists
     their thread links; listing pages every listing page and, when complete,
@@ -79,26 +82,33 @@ def page_requests(raw: DataFrame) -> DataFrame:
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
     kind, html, url = F.col("page_kind"), F.col("html"), F.col("url")
 
-    def req(u, k, b):
+    def req(u, k, b, last=None):
         return F.named_struct(F.lit("url"), u, F.lit("kind"), F.lit(k) if isinstance(k, str) else k,
-                              F.lit("bypass_seen"), F.lit(b) if isinstance(b, bool) else b)
+                              F.lit("bypass_seen"), F.lit(b), F.lit("last"), F.lit(last).cast("int"))
 
     complete = F.rtrim(html).endswith("</html>")
     items = F.when(complete, F.flatten(F.transform(market.listing_goods_urls(html), lambda g: F.array(
         req(g, "goods", False), req(F.concat(g, F.lit("/feedback")), "feedback", False))))) \
-        .otherwise(F.array().cast("array<struct<url:string,kind:string,bypass_seen:boolean>>"))
-    reqs = (F.when(kind == "home", F.transform(forum.board_links(html), lambda b: req(b["board_url"], "board", False)))
-            .when(kind.isin("board", "thread"), F.transform(
-                forum.pager_pages(url, kind, html),
-                lambda p: req(p["url"], F.when(kind == "thread", F.lit("thread")).otherwise(F.lit("topic_list")),
-                              p["bypass_seen"])))
+        .otherwise(F.array().cast("array<struct<url:string,kind:string,bypass_seen:boolean,last:int>>"))
+    boards = F.filter(forum.board_links(html), lambda b: ~b["board_name"].isin(list(exclude)))
+    reqs = (F.when(kind == "home", F.transform(boards, lambda b: req(b["board_url"], "board", False)))
+            .when(kind.isin("board", "thread"), F.array(
+                req(forum.strip_page_suffix(url), F.when(kind == "thread", F.lit("thread")).otherwise(F.lit("topic_list")),
+                    False, forum.last_page(html))))
             .when(kind == "topic_list", F.transform(forum.topic_urls(html), lambda u: req(u, "thread", False)))
             .when(kind == "market_list", F.concat(
-                F.transform(market.market_pages(url, html), lambda p: req(p["url"], "market_list", p["bypass_seen"])),
+                F.array(req(market.listing_base(url), "market_list", False, market.last_listing_page(html))),
                 items)))
     pages = raw.where(ok & kind.isin("home", "board", "thread", "topic_list", "market_list")) \
         .select("url", "page_kind", "html")
-    return pages.select(F.explode(reqs).alias("r")).select("r.url", "r.kind", "r.bypass_seen")
+    found = pages.select(F.explode(reqs).alias("r")).groupBy("r.url", "r.kind").agg(F.max("r.last").alias("last"))
+    paged = F.col("last").isNotNull()
+    each = found.select("url", "kind", "last", F.explode(F.sequence(F.lit(1), F.coalesce("last", F.lit(1)))).alias("page"))
+    number = F.col("page").cast("string")
+    full = F.when(F.col("kind") == "market_list", F.concat("url", F.lit("?page="), number)) \
+        .when(F.col("page") > 1, F.concat("url", F.lit("page-"), number)).otherwise(F.col("url"))
+    return each.select(full.alias("url"), "kind", (paged & ((F.col("kind") == "thread") | (F.col("page") == 1)))
+                       .alias("bypass_seen"))
 
 
 def discovered_sources(raw: DataFrame, seeds: DataFrame) -> list[DataFrame]:
