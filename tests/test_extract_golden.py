@@ -131,7 +131,7 @@ def test_user_profiles(raw):
 
 def test_profile_join(raw, msgs):
     links = forum.user_links(msgs)
-    rows = forum.profile_join(links, forum.user_profiles(raw), raw).collect()
+    rows = forum.profile_join(links, forum.user_profiles(raw, carry=("url",))).collect()
     assert [(r.capture_seq, r.link_user_id, r.agrees) for r in rows] == [(4, "ann.7", True)]
 
 

@@ -7,7 +7,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from webfold.operators import fold as FO
 from webfold.plans import runs
 from webfold.sources import tables as S
 
@@ -22,9 +21,11 @@ def _split(raw, cond, root):
     return parts
 
 
-def _same(a, b, cols):
-    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
-    assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+def _same(a, b):
+    """Equal rows; as JSON, since set operations reject maps."""
+    assert a.columns == b.columns
+    a, b = (df.select(F.to_json(F.struct("*"))) for df in (a, b))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 SPLITS = {
@@ -46,6 +47,6 @@ def test_incremental_runs_equal_batch(spark, sf001, split):
     for base in parts:
         posts = runs.forum_ingest(spark, base, state_dir=state)
         goods = runs.market_ingest(spark, base, state_dir=state)
-    _same(posts, runs.forum_ingest(spark, sf001), FO.POST.columns)
-    _same(goods, runs.market_ingest(spark, sf001), FO.GOODS.columns)
+    _same(posts, runs.forum_ingest(spark, sf001))
+    _same(goods, runs.market_ingest(spark, sf001))
     assert posts.count() > 0 and goods.count() > 0

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from webfold.functions import html as H
 from webfold.functions import ids, text, urls
+from webfold.operators.tables import write_table
+from webfold.session import scratch_path
 from webfold.sites import FORUM, Site
 
 # Ten sidebar counters of the forum home page, in page order.
@@ -86,18 +88,22 @@ def board_directory(raw: DataFrame, exclude=("Trash",), site: Site = FORUM) -> D
     return rows.select("capture_seq", "b.board_name", "b.board_url")
 
 
-def _strip_page_suffix(url_col) -> F.Column:
+def strip_page_suffix(url_col) -> F.Column:
     return F.regexp_replace(url_col, r"page-[0-9]+$", "")
 
 
-def pager_pages(url_col, kind_col, html_col) -> F.Column:
-    """Requests for every page of a board or thread capture, as
-    array<struct<page_no, url, bypass_seen, order_no>> from page n down to 1."""
+def last_page(html_col) -> F.Column:
+    """Largest page number in the pager of a board or thread capture; 1 without a pager."""
     nav = H.element_inner(html_col, "ul", "pageNav-main")
     nums = F.transform(H.find_all(nav, r'(?s)<li class="pageNav-page[^"]*"[^>]*>(.*?)</li>', 1),
                        lambda x: text.strip_ws(text.strip_tags(x)).try_cast("int"))
-    n = F.greatest(F.coalesce(F.array_max(nums), F.lit(1)), F.lit(1))
-    base = _strip_page_suffix(url_col)
+    return F.greatest(F.coalesce(F.array_max(nums), F.lit(1)), F.lit(1))
+
+
+def pager_pages(url_col, kind_col, html_col) -> F.Column:
+    """Requests for every page of a board or thread capture, as
+    array<struct<page_no, url, bypass_seen, order_no>> from page n down to 1."""
+    n, base = last_page(html_col), strip_page_suffix(url_col)
     return F.transform(F.sequence(n, F.lit(1), F.lit(-1)), lambda i: F.named_struct(
         F.lit("page_no"), i.cast("int"),
         F.lit("url"), F.when(i == 1, base).otherwise(F.concat(base, F.lit("page-"), i.cast("string"))),
@@ -221,17 +227,24 @@ def thread_messages(raw: DataFrame) -> DataFrame:
         F.coalesce(text.inner_text("body"), F.lit("")).alias("content"))
 
 
-def quote_edges(msgs: DataFrame) -> DataFrame:
-    """Quoted message id and quoted user of each comment whose first quote block has a title."""
-    quote = H.find("body", r'(?s)<blockquote class="bbCodeBlock[^"]*"[^>]*>(.*?)</blockquote>')
-    title = H.find(quote, r'(?s)<div class="bbCodeBlock-title">(.*?)</div>')
-    selector = H.attr(H.find(title, r"(<a [^>]*>)"), "data-content-selector")
-    return (msgs.where((F.col("message_no") != "#1") | F.col("message_no").isNull())
-            .select("capture_seq", "post_id", title.alias("title"),
-                    F.when(selector.isNotNull(), F.substring_index(selector, "#", -1)).alias("quoted_post_id"))
-            .where(F.col("title").isNotNull())
-            .select("capture_seq", "post_id", "quoted_post_id",
-                    F.replace(text.inner_text("title"), F.lit(" said:"), F.lit("")).alias("quoted_user_name")))
+def quoted_message(body) -> F.Column:
+    """struct<quoted_post_id, quoted_user_name> of the first quote block of a body; NULL if it has no title."""
+    quote = H.find(body, r'(?s)<blockquote class="bbCodeBlock[^"]*"[^>]*>(.*?)</blockquote>')
+
+    def read(title):
+        selector = H.attr(H.find(title, r"(<a [^>]*>)"), "data-content-selector")
+        return F.when(title.isNotNull(), F.struct(
+            F.when(selector.isNotNull(), F.substring_index(selector, "#", -1)).alias("quoted_post_id"),
+            F.replace(text.inner_text(title), F.lit(" said:"), F.lit("")).alias("quoted_user_name")))
+    return text.let(H.find(quote, r'(?s)<div class="bbCodeBlock-title">(.*?)</div>'), read)
+
+
+def quote_edges(msgs: DataFrame, carry=()) -> DataFrame:
+    """Quoted message id and quoted user of each comment whose first quote block has a title;
+    message columns named in ``carry`` are passed through."""
+    return msgs.where((F.col("message_no") != "#1") | F.col("message_no").isNull()) \
+        .select("capture_seq", "post_id", quoted_message("body").alias("q"), *carry).where(F.col("q").isNotNull()) \
+        .select("capture_seq", "post_id", "q.*", *carry)
 
 
 def reaction_count(reactions) -> F.Column:
@@ -272,37 +285,44 @@ def content_gate_flags(msgs: DataFrame) -> DataFrame:
     """Classify messages that offer a download or hide content until someone replies.
 
     ``is_download``: the text of the message's first ``<b>`` element contains
-    'Download'.  ``needs_reply``: the message holds a hidden block
-    (``bbCodeBlock--hide``) and the first block title or block content
-    mentions 'reply'.  Classification only: nothing is posted.
+    'Download'.  ``needs_reply``: the title or content of a
+    hidden block (``bbCodeBlock--hide``) in the message mentions 'reply'; quotes and other blocks don't count.  Classification only: nothing is posted.
     """
     m = F.coalesce(F.col("m"), F.lit(""))
     bold = text.inner_text(H.find(m, r"(?s)<b(?:\s[^>]*)?>(.*?)</b>"))
     is_download = F.coalesce(bold.contains("Download"), F.lit(False))
-    hidden = m.rlike(r'class="bbCodeBlock bbCodeBlock--hide bbCodeBlock--hidden"')
-    title = text.inner_text(H.find(m, r'(?s)<div class="bbCodeBlock-title">(.*?)</div>'))
-    content = text.inner_text(H.find(m, r'(?s)<div class="bbCodeBlock-content">(.*?)</div>'))
-    mentions = F.coalesce(title.contains("reply"), F.lit(False)) | F.coalesce(content.contains("reply"), F.lit(False))
+
+    def gated(block):
+        parts = [text.inner_text(H.find(block, rf'(?s)<div class="bbCodeBlock-{part}">(.*?)</div>'))
+                 for part in ("title", "content")]
+        return F.contains(F.concat_ws(" ", *parts), F.lit("reply"))
+
+    needs_reply = F.exists(H.blocks(m, r'class="bbCodeBlock bbCodeBlock--hide bbCodeBlock--hidden"'),
+                           lambda b: gated(H.before(b, 'class="bbCodeBlock ')))
     return msgs.select("capture_seq", "position", "post_id", "topic_type",
-                       is_download.alias("is_download"), (hidden & mentions).alias("needs_reply"))
+                       is_download.alias("is_download"), needs_reply.alias("needs_reply"))
 
 
-def image_entries(msgs: DataFrame, site: Site = FORUM) -> DataFrame:
-    """Message body images as (capture_seq, post_id, image_name, image_url).
+def message_images(body, site: Site = FORUM) -> F.Column:
+    """Images of a message body as array<struct<image_name, image_url>>.
 
     Images need a non-empty alt; sources starting with 'data:image/gif' are
     dropped, 'http' sources kept, other sources prefixed with the site host.
     Within a message, a repeated alt keeps the later source (in-row, no shuffle).
     """
-    imgs = F.transform(H.find_all(F.coalesce(F.col("body"), F.lit("")), r"(<img\b[^>]*>)", 1),
+    imgs = F.transform(H.find_all(F.coalesce(F.col(body), F.lit("")), r"(<img\b[^>]*>)", 1),
                        lambda tag, i: F.struct(H.attr(tag, "alt").alias("alt"),
                                                H.attr(tag, "src").alias("src"), i.alias("i")))
     imgs = F.filter(imgs, lambda x: (F.coalesce(x["alt"], F.lit("")) != "") & x["src"].isNotNull()
                     & ~x["src"].startswith("data:image/gif"))
-    kept = H.last_wins(imgs, "alt", "i")
-    rows = msgs.select("capture_seq", "post_id", F.explode(kept).alias("x"))
-    return rows.select("capture_seq", "post_id", F.col("x.alt").alias("image_name"),
-                       urls.absolute(F.col("x.src"), site.host).alias("image_url"))
+    return F.transform(H.last_wins(imgs, "alt", "i"), lambda x: F.struct(
+        x["alt"].alias("image_name"), urls.absolute(x["src"], site.host).alias("image_url")))
+
+
+def image_entries(msgs: DataFrame, site: Site = FORUM) -> DataFrame:
+    """Message body images as (capture_seq, post_id, image_name, image_url)."""
+    return msgs.select("capture_seq", "post_id", F.explode(message_images("body", site)).alias("x")) \
+        .select("capture_seq", "post_id", "x.*")
 
 
 # -- joins of list facts and messages ---------------------------------------
@@ -316,6 +336,11 @@ def latest_topic_facts(topics: DataFrame) -> DataFrame:
     return best.select("thread_key", "t.*")
 
 
+def stored_topic_facts(topics: DataFrame) -> DataFrame:
+    """:func:`latest_topic_facts`, written to the shared folder and read back."""
+    return write_table(latest_topic_facts(topics), scratch_path(topics.sparkSession, "topic_facts"))
+
+
 def topic_thread_join(topics: DataFrame, msgs: DataFrame, platform: str = FORUM.platform,
                       carry=()) -> DataFrame:
     """Post rows: each thread message joined to its topic's latest list facts.
@@ -323,10 +348,11 @@ def topic_thread_join(topics: DataFrame, msgs: DataFrame, platform: str = FORUM.
     The opening message ('#1') takes the list's ids, title, counts and times
     and keeps its own content; comments keep their own id, publish time and
     content and point at the topic's post_id.  Messages without list facts
-    are dropped.  The facts side is one row per thread; a hot thread is
-    handled by AQE's skew-join split of the message side.
+    are dropped.  The facts side, one row per thread, is written first: joined
+    straight from its aggregation it would already be partitioned by thread,
+    and Spark does not split a hot thread of the messages then.
     """
-    facts = latest_topic_facts(topics).select(
+    facts = stored_topic_facts(topics).select(
         "thread_key", F.col("post_id").alias("l_post_id"), F.col("topic_id").alias("l_topic_id"),
         F.col("title").alias("l_title"), F.col("commented_count").alias("l_commented"),
         F.col("clicks_times").alias("l_clicks"), F.col("update_time").alias("l_update"),
@@ -349,6 +375,58 @@ def topic_thread_join(topics: DataFrame, msgs: DataFrame, platform: str = FORUM.
         F.when(is_topic, F.col("l_update")).alias("update_time"), *carry)
 
 
+def run_messages(raw: DataFrame, site: Site = FORUM) -> DataFrame:
+    """What the post table needs of every message, without markup."""
+    full = thread_messages_full(raw, carry=("crawl_time",))
+    comment = F.coalesce(F.col("message_no") != "#1", F.lit(True))
+    quoted = F.when(comment, quoted_message("body"))
+    images = F.map_from_entries(message_images("body", site))
+    return full.select(
+        "capture_seq", "position", "thread_key", "message_no", "topic_type", "post_id", "user_id", "user_name",
+        "publish_time", F.coalesce(text.inner_text("body"), F.lit("")).alias("content"),
+        F.when(F.size(images) > 0, images).alias("images"), quoted["quoted_post_id"].alias("commented_id"),
+        quoted["quoted_user_name"].alias("commented_user_names"), reaction_count("reactions").alias("thumbs_up"),
+        urls.origin("url").alias("domain"), "crawl_time")
+
+
+def post_table(topics: DataFrame, msgs: DataFrame, site: Site = FORUM) -> DataFrame:
+    """Current posts from topic-list rows and :func:`run_messages`, one row per post.
+
+    The thread's latest list row gives a topic its title, url, label, counts
+    and times, and all posts their topic id.  Thread, content, author, images
+    and quote come from the post's first capture, even when NULL; reactions,
+    a comment's publish time and the crawl time from the last capture that has them.
+    Messages of threads without a list row are left out.  Rows are joined first
+    and folded by post afterwards, so a hot thread can be split by the join
+    and shrinks in partial aggregation.
+    """
+    facts = stored_topic_facts(topics).select("thread_key", F.struct(
+        "post_id", "topic_id", "title", "url", F.struct("board", "tags").alias("label"), "commented_count",
+        "clicks_times", "publish_time", "update_time").alias("t"))
+    topic = F.col("message_no").eqNullSafe("#1")
+    seq = F.struct("capture_seq", "position")
+    first = ["t", "topic", "topic_type", "content", "user_id", "user_name", "images", "commented_id",
+             "commented_user_names", "domain"]
+    last = ["thumbs_up", "publish_time", "crawl_time"]
+    posts = msgs.join(facts, "thread_key").withColumn("topic", topic) \
+        .withColumn("post_id", F.when(topic, F.col("t.post_id")).otherwise(F.col("post_id"))) \
+        .where("post_id is not null").groupBy("post_id") \
+        .agg(F.min_by(F.struct(*first), seq).alias("f"),
+             *[F.max_by(c, F.when(F.col(c).isNotNull(), seq)).alias(c) for c in last])
+    listed = lambda c: F.when(F.col("f.topic"), F.col(f"f.t.{c}"))
+    p = F.lit(site.platform)
+    return posts.select(
+        ids.entity_uuid(p, F.col("post_id")).alias("uuid"), p.alias("platform"), "post_id", "f.topic_type",
+        F.when(F.col("f.topic"), F.col("f.t.topic_id")).otherwise(F.col("f.t.post_id")).alias("topic_id"),
+        ids.entity_uuid(p, F.col("f.user_id")).alias("user_id"), "f.user_name", listed("url").alias("url"),
+        listed("title").alias("title"), "f.content", listed("label").alias("label"), "f.images", "f.commented_id",
+        "f.commented_user_names", listed("commented_count").alias("commented_count"),
+        listed("clicks_times").alias("clicks_times"), "thumbs_up",
+        F.when(F.col("f.topic"), F.col("f.t.publish_time")).otherwise(F.col("publish_time")).alias("publish_time"),
+        listed("update_time").alias("update_time"), "f.domain", F.lit(site.lang).alias("lang"),
+        F.lit(site.net_type).alias("net_type"), "crawl_time")
+
+
 # -- profiles and the site record -------------------------------------------
 
 def user_profiles(raw: DataFrame, site: Site = FORUM, carry=()) -> DataFrame:
@@ -386,10 +464,9 @@ def user_profiles(raw: DataFrame, site: Site = FORUM, carry=()) -> DataFrame:
         unless_restricted(text.after_last(avatar_src, "?")).alias("avatar_name"), *carry)
 
 
-def profile_join(links: DataFrame, profiles: DataFrame, raw: DataFrame) -> DataFrame:
-    """Attach the member id found on thread pages to the profile capture of that link."""
-    prof = ok_captures(raw, "profile").select("capture_seq", "url") \
-        .join(profiles.select("capture_seq", "user_id"), "capture_seq")
+def profile_join(links: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Attach the member id found on thread pages to the profile capture (with its ``url``) of that link."""
+    prof = profiles.select("capture_seq", "url", "user_id")
     key = F.concat(urls.origin(urls.without_fragment("url")),
                    F.regexp_replace(urls.without_fragment("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", ""))
     prof = prof.withColumn("link_key", key)

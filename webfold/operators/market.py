@@ -42,14 +42,22 @@ def site_goods_total(raw: DataFrame, carry=()) -> DataFrame:
                         F.transform(cats, lambda c: c["label"]).alias("goods_label"), *carry)
 
 
-def market_pages(url_col, html_col) -> F.Column:
-    """Requests for every listing page as array<struct<page_no, url, bypass_seen>>:
-    n is the second-last page-link's number (1 when missing)."""
+def last_listing_page(html_col) -> F.Column:
+    """Number of listing pages: the second-last page-link's number (1 when missing)."""
     links = H.find_all(html_col, r'(?s)<a class="page-link"[^>]*>(.*?)</a>', 1)
     second_last = F.when(F.size(links) >= 2, text.strip_ws(text.strip_tags(F.get(links, F.size(links) - 2))))
     n = F.coalesce(second_last.try_cast("int"), F.lit(1))
-    n = F.when(n < 1, F.lit(1)).otherwise(n)
-    base = F.regexp_replace(url_col, r"\?.*$", "")
+    return F.when(n < 1, F.lit(1)).otherwise(n)
+
+
+def listing_base(url_col) -> F.Column:
+    """Listing url without its query; '?page=i' after it names page i."""
+    return F.regexp_replace(url_col, r"\?.*$", "")
+
+
+def market_pages(url_col, html_col) -> F.Column:
+    """Requests for every listing page as array<struct<page_no, url, bypass_seen>>."""
+    n, base = last_listing_page(html_col), listing_base(url_col)
     return F.transform(F.sequence(n, F.lit(1), F.lit(-1)), lambda i: F.named_struct(
         F.lit("page_no"), i.cast("int"), F.lit("url"), F.concat(base, F.lit("?page="), i.cast("string")),
         F.lit("bypass_seen"), i == 1))
@@ -125,15 +133,17 @@ def _detail_value(rows: F.Column, label: str) -> F.Column:
     return F.get(F.filter(rows, lambda r: r["label"] == label), 0)["value"]
 
 
-def goods_detail(raw: DataFrame, site: Site = MARKET) -> DataFrame:
-    """Item attributes, title, description and refund policy from item pages."""
-    pages = ok_captures(raw, "goods").select("capture_seq", "url", "html")
+def goods_detail(raw: DataFrame, site: Site = MARKET, carry=()) -> DataFrame:
+    """Item attributes, title, description and refund policy from item pages
+    (capture columns named in ``carry`` are passed through)."""
+    extra = [c for c in carry if c != "url"]
+    pages = ok_captures(raw, "goods").select("capture_seq", "url", *extra, "html")
     # The attribute rows and panes are built once per page in their own
     # projection (Catalyst keeps a projection whose expensive column is used
     # several times instead of inlining it into each use).
     gid = ids.url_md5("url")
     staged = pages.select(
-        "capture_seq", gid.alias("goods_id"), _detail_rows("html").alias("_rows"),
+        "capture_seq", *carry, gid.alias("goods_id"), _detail_rows("html").alias("_rows"),
         # a capture cut off inside a pane still yields the pane's text up to the cut
         H.find_all("html", r'(?s)<div class="tab-pane[^"]*"[^>]*>(.*?)(?:</div>|$)', 1).alias("_panes"),
         H.find("html", r'(?s)<div class="titleHeader">\s*<h3\b[^>]*>(.*?)</h3>').alias("_title"))
@@ -146,7 +156,7 @@ def goods_detail(raw: DataFrame, site: Site = MARKET) -> DataFrame:
         text.stock_quantity(_detail_value(rows, "Items Available")).alias("sku_quantify"),
         text.comma_int(_detail_value(rows, "Item views")).alias("goods_browse_count"),
         _detail_value(rows, "Product Type").alias("product_type"),
-        text.strip_ws(text.visible_text(F.get(panes, 1), full_entities=True)).alias("policy"))
+        text.strip_ws(text.visible_text(F.get(panes, 1), full_entities=True)).alias("policy"), *carry)
 
 
 def stock_texts(raw: DataFrame) -> DataFrame:
@@ -224,6 +234,30 @@ def goods_assemble(listing: DataFrame, detail: DataFrame, feedback: DataFrame) -
         F.col("f.reviews").alias("reviews"))
 
 
+def goods_table(listing: DataFrame, detail: DataFrame, feedback: DataFrame, site: Site = MARKET) -> DataFrame:
+    """Current goods with all declared columns, one row per assembled item.
+
+    ``detail`` carries ``url`` and ``crawl_time`` of its captures.  The category
+    is the item page's product type, else the listing's category path.
+    """
+    assembled = goods_assemble(listing, detail, feedback)
+    listed = _latest(listing.select("goods_id", "capture_seq", "position", "goods_url",
+                                    F.col("crawl_category").alias("category_path")), "goods_id", ["capture_seq", "position"])
+    page = _latest(detail.select("goods_id", "capture_seq", urls.origin("url").alias("domain"), "crawl_time"),
+                   "goods_id", ["capture_seq"])
+    image = F.concat(F.md5("image_url"), F.lit(".jpg"))
+    j = assembled.drop("crawl_category").join(listed, "goods_id").join(page.drop("capture_seq"), "goods_id")
+    return j.select(
+        "uuid", F.lit(site.platform).alias("platform"), "goods_id", F.col("goods_url").alias("url"), "goods_name",
+        "goods_info", "user_name", "vendor_rank", F.coalesce("product_type", "category_path").alias("crawl_category"),
+        "category_path", "product_type", "price", F.col("ship_from").alias("goods_area"),
+        F.col("ship_to").alias("goods_ship_to"),
+        F.when(F.col("image_url").isNotNull(), F.create_map(image, F.col("image_url"))).alias("images"),
+        "sku_quantify", "goods_browse_count", "policy", "goods_feedback_count", "goods_buyer",
+        F.col("reviews").alias("comment_content"), "domain", F.lit(site.lang).alias("lang"),
+        F.lit(site.net_type).alias("net_type"), "crawl_time")
+
+
 def vendor_feedback(assembled: DataFrame) -> DataFrame:
     """Per vendor: items, reviews, distinct buyers and the share of 'Negative' reviews."""
     per_review = assembled.select("user_name", "goods_id", F.explode_outer("reviews").alias("r"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfold.functions import ids, text, urls
+from webfold.operators.tables import write_table
+from webfold.session import scratch_path
 
 
 def hot_topics(posts: DataFrame, k: int = 20) -> DataFrame:
@@ -149,8 +151,10 @@ def keywords(docs: DataFrame, id_cols, text_col: str, top_n: int = 5) -> DataFra
     words = docs.select(*id_cols, F.explode(F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))),
                                                                 F.lit(r"\p{L}{3,}"), 0)).alias("term"))
     words = words.where(~F.col("term").isin(STOPWORDS))
-    tf = words.groupBy(*id_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # both written first: counted once, and the join can split a term that most documents hold
+    spark = docs.sparkSession
+    tf = write_table(words.groupBy(*id_cols, "term").agg(F.count(F.lit(1)).alias("tf")), scratch_path(spark, "term_counts"))
+    df = write_table(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), scratch_path(spark, "term_documents"))
     scored = tf.join(df, "term").withColumn("score", F.col("tf") * F.log((n_docs + 1) / (F.col("df") + 1)) + F.col("tf") * 1e-9)
     w = Window.partitionBy(*id_cols).orderBy(F.desc("score"), F.asc("term"))
     top = scored.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top_n)

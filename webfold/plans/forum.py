@@ -64,7 +64,7 @@ def topic_thread_join(spark: SparkSession, base: str) -> DataFrame:
 def profile_join(spark: SparkSession, base: str) -> DataFrame:
     raw = S.raw_pages(spark, base)
     links = FR.user_links(FR.thread_messages_full(raw))
-    return FR.profile_join(links, FR.user_profiles(raw), raw)
+    return FR.profile_join(links, FR.user_profiles(raw, carry=("url",)))
 
 
 def record_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -88,5 +88,4 @@ def thread_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 def reply_graph(spark: SparkSession, base: str) -> DataFrame:
     msgs = FR.thread_messages_full(S.raw_pages(spark, base))
-    edges = FR.quote_edges(msgs).join(msgs.select("capture_seq", "post_id", "user_id"), ["capture_seq", "post_id"])
-    return R.reply_graph(edges)
+    return R.reply_graph(FR.quote_edges(msgs, carry=("user_id",)))

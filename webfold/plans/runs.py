@@ -1,9 +1,9 @@
 """Whole runs: captured pages to current entity tables (forum and market), and
 the plan of the next crawl.
 
-A run turns extracted rows into *observations* (one per extracted record,
-ordered by ``obs_seq`` = capture_seq * 1,000,000 + position on the page) and
-folds them with the same mergeable state as the observation-log jobs.  With
+A run turns members, sites and pages into *observations* (one per extracted record)
+and folds them with the same mergeable state as the observation-log jobs; posts and
+goods are joined from the rows of several page kinds.  With
 ``state_dir`` set, the run is incremental: it stores its observations as the
 next delta of a base-plus-deltas state table (see
 :mod:`webfold.operators.merge_table`) and reads the merged result; without
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webfold.functions import text, urls
+from webfold.functions import urls
 from webfold.operators import crawl as C
 from webfold.operators import fold as FO
 from webfold.operators import forum as FR
@@ -29,10 +29,6 @@ from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
 from webfold.streaming import upsert as U
 
-def _seq(position_col="position") -> F.Column:
-    return F.col("capture_seq") * F.lit(1_000_000) + F.col(position_col)
-
-
 def _apply(spark: SparkSession, obs: DataFrame, spec: FO.EntitySpec, state_dir: str | None, out: str) -> DataFrame:
     """Fold ``obs`` (batch) or store it as the next delta of the state under
     ``state_dir`` (incremental), and write the current table."""
@@ -92,24 +88,12 @@ def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -
     raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == FORUM.platform)
     out = scratch_path(spark, "forum_run")
 
-    # one pass over the thread pages: message fields, reaction count and crawl time together
-    full = FR.thread_messages_full(raw, carry=("crawl_time",))
-    msgs = full.select("capture_seq", "position", "thread_key", "message_no", "topic_type", "post_id", "user_id",
-                       F.col("user_name").alias("author_name"), "publish_time",
-                       F.coalesce(text.inner_text("body"), F.lit("")).alias("content"), "url",
-                       FR.reaction_count("reactions").alias("thumbs_up"), "crawl_time")
-    topics = FR.topic_list_rows(raw)
+    # one pass over the thread pages
+    msgs, topics = FR.run_messages(raw), FR.topic_list_rows(raw)
     if state_dir is not None:
         msgs = _stored_rows(spark, f"{state_dir}/messages", msgs, ("capture_seq", "position"))
         topics = _stored_rows(spark, f"{state_dir}/topic_rows", topics, ("capture_seq", "position"))
-    posts = FR.topic_thread_join(topics, msgs, carry=("position", "author_name", "thumbs_up", "crawl_time"))
-    post_obs = posts.select(
-        _seq().alias("obs_seq"), F.lit(FORUM.platform).alias("platform"), "post_id", "topic_type",
-        "topic_id", "user_id", F.col("author_name").alias("user_name"), F.lit(None).cast("string").alias("url"),
-        "title", "content", F.lit(None).cast("string").alias("label"), "commented_count", "clicks_times",
-        "thumbs_up", F.lit(None).cast("bigint").alias("thumbs_down"),
-        "publish_time", "update_time", "crawl_time")
-    current_posts = _apply(spark, post_obs, FO.POST, None, out)
+    current_posts = TB.write_table(FR.post_table(topics, msgs), f"{out}/post")
 
     _apply(spark, OB.member_observations(raw), FO.USER, state_dir, out)
     _apply(spark, OB.forum_site_observations(raw), FO.SITE, state_dir, out)
@@ -127,20 +111,13 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None)
     and folded from all of them, which equals one batch run."""
     raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == MARKET.platform)
     out = scratch_path(spark, "market_run")
-    listing, detail = M.market_listing_rows(raw), M.goods_detail(raw)
-    fb = M.feedback_summary(raw).join(raw.select("capture_seq", "crawl_time"), "capture_seq")
+    listing, detail = M.market_listing_rows(raw), M.goods_detail(raw, carry=("url", "crawl_time"))
+    fb = M.feedback_summary(raw)
     if state_dir is not None:
         listing = _stored_rows(spark, f"{state_dir}/listing_rows", listing, ("capture_seq", "position"))
         detail = _stored_rows(spark, f"{state_dir}/detail_rows", detail, ("capture_seq",))
         fb = _stored_rows(spark, f"{state_dir}/feedback_rows", fb, ("capture_seq",))
-    goods = M.goods_assemble(listing, detail, fb)
-    last_fb = fb.groupBy("goods_id").agg(F.max_by(F.struct("capture_seq", "crawl_time"), "capture_seq").alias("c"))
-    g = goods.join(last_fb.select("goods_id", "c.capture_seq", "c.crawl_time"), "goods_id")
-    goods_obs = g.select(F.col("capture_seq").alias("obs_seq"), F.lit(MARKET.platform).alias("platform"), "goods_id",
-                         "goods_name", "user_name", "crawl_category", F.col("ship_to").alias("goods_ship_to"),
-                         "price", "sku_quantify", "goods_browse_count", "goods_feedback_count", "goods_buyer",
-                         "crawl_time")
-    current = _apply(spark, goods_obs, FO.GOODS, None, out)
+    current = TB.write_table(M.goods_table(listing, detail, fb), f"{out}/goods")
     _apply(spark, OB.market_site_observations(raw), FO.SITE, state_dir, out)
     _apply(spark, _page_obs(raw, MARKET.platform), FO.PAGE, state_dir, out)
     return current
@@ -151,7 +128,7 @@ def window_requests(spark: SparkSession, base: str) -> DataFrame:
     market plates are category labels (listing urls carry the category index)."""
     raw = S.raw_pages(spark, base)
     win = C.crawl_window(C.checkpoint_upsert(S.crawl_checkpoints(spark, base), S.progress_updates(spark, base)))
-    boards = FR.board_directory(raw, exclude=()).select(
+    boards = FR.board_directory(raw).select(
         F.regexp_extract("board_url", r"/forums/([^/.]*)\.", 1).alias("plate_name"),
         F.col("board_url").alias("list_base")).distinct()
     cats = M.market_categories(raw).select(F.col("label").alias("plate_name"),
