@@ -75,6 +75,13 @@ def board_links(html_col, site: Site = FORUM) -> F.Column:
         F.lit("board_url"), urls.absolute(F.regexp_extract(a, r'href="([^"]*)"', 1), site.host)))
 
 
+def board_directory_entries(html_col, exclude=("Trash",), site: Site = FORUM) -> F.Column:
+    """:func:`board_links` without excluded names, the first link of a repeated url kept."""
+    links = board_links(html_col, site)
+    kept = F.filter(links, lambda x: ~x["board_name"].isin(list(exclude))) if exclude else links
+    return H.first_wins(kept, "board_url", "pos")
+
+
 def board_directory(raw: DataFrame, exclude=("Trash",), site: Site = FORUM) -> DataFrame:
     """Board links (h3.node-title a inside block--category blocks) of home pages.
 
@@ -82,9 +89,7 @@ def board_directory(raw: DataFrame, exclude=("Trash",), site: Site = FORUM) -> D
     excluded names (exact match) are dropped.  Row-local, no shuffle.
     """
     pages = ok_captures(raw, "home").select("capture_seq", "html")
-    kept = F.filter(board_links("html", site), lambda x: ~x["board_name"].isin(list(exclude))) if exclude \
-        else board_links("html", site)
-    rows = pages.select("capture_seq", F.explode(H.first_wins(kept, "board_url", "pos")).alias("b"))
+    rows = pages.select("capture_seq", F.explode(board_directory_entries("html", exclude, site)).alias("b"))
     return rows.select("capture_seq", "b.board_name", "b.board_url")
 
 

@@ -186,37 +186,47 @@ def entity_tags(docs: DataFrame, id_cols, text_col: str) -> DataFrame:
     return rows.groupBy(*id_cols, "label", "entity").agg(F.count(F.lit(1)).alias("mentions"))
 
 
-# Words in item names and categories that raise an item's hazard rating, by weight.
-HAZARD_TERMS = [("fraud", 3), ("carding", 3), ("exploit", 3), ("malware", 3), ("ransomware", 3),
-                ("database", 2), ("dump", 2), ("leak", 2), ("cracked", 2), ("accounts", 2), ("logs", 2),
-                ("tutorial", 1), ("guide", 1), ("software", 1), ("services", 1), ("custom", 1)]
+# Words that raise a hazard rating, by level; matched as whole words.
+HAZARD_WORDS = {
+    3: ["fraud", "carding", "exploit", "exploits", "malware", "ransomware", "counterfeit"],
+    2: ["accounts", "database", "databases", "dump", "dumps", "leak", "leaks", "cracked", "logs"],
+    1: ["tutorial", "tutorials", "scripts", "lists", "hosting", "software", "custom"],
+}
 
 
-def _hazard_score(col: F.Column) -> F.Column:
-    low = F.lower(F.coalesce(col, F.lit("")))
-    score = F.lit(0)
-    for term, w in HAZARD_TERMS:
-        score = score + F.when(low.contains(term), F.lit(w)).otherwise(F.lit(0))
-    return score
+def hazard_level(*cols) -> F.Column:
+    """Level of the worst hazard word in the texts; 0 without one."""
+    words = F.split(F.lower(F.concat_ws(" ", *cols)), r"[^\p{L}\p{N}]+")
+    level = F.lit(0)
+    for n in sorted(HAZARD_WORDS):
+        level = F.when(F.arrays_overlap(words, F.lit(HAZARD_WORDS[n])), n).otherwise(level)
+    return level
 
 
 def threat_levels(goods: DataFrame, users: DataFrame) -> DataFrame:
-    """Hazard rating (0 none .. 3 high) of items, vendors and members.
+    """Hazard rating (0 none .. 3 high) of items, vendors, members and sites.
 
-    Items score by hazard words in name and category; a vendor takes the
-    highest item score, raised by one when it sells five or more items;
-    members score by activity (posts and recency are no hazard by
-    themselves, so members stay at most 1 unless they also sell).
+    An item has the level of its worst hazard word in name or category.  A
+    vendor has the highest level that at least half of its items reach, so one odd item
+    does not mark it.  A member has the level of the own description or, if a
+    vendor of that site bears the name, of that vendor, whichever is higher.  A site has the
+    highest level that at least a tenth of its items and members reach.
     """
-    item = goods.select("platform", F.col("goods_id").alias("id"), "user_name",
-                        (_hazard_score(F.col("goods_name")) + _hazard_score(F.col("crawl_category"))).alias("s"))
-    lvl = lambda s: F.when(s >= 5, 3).when(s >= 3, 2).when(s >= 1, 1).otherwise(0)
-    items = item.select(F.lit("goods").alias("kind"), "platform", "id", lvl(F.col("s")).alias("threat_level"))
-    vend = item.where(F.col("user_name").isNotNull()).groupBy("platform", "user_name").agg(
-        F.max("s").alias("s"), F.count(F.lit(1)).alias("n"))
-    vendors = vend.select(F.lit("vendor").alias("kind"), "platform", F.col("user_name").alias("id"),
-                          F.least(F.lit(3), lvl(F.col("s")) + F.when(F.col("n") >= 5, 1).otherwise(0)).alias("threat_level"))
-    members = users.select(F.lit("user").alias("kind"), "platform", F.col("user_id").alias("id"),
-                           F.when(F.coalesce(F.col("post_counts"), F.lit(0)) >= 100, 1).otherwise(0).alias("threat_level"))
-    return items.unionByName(vendors).unionByName(members).select(
-        "kind", "platform", "id", F.col("threat_level").cast("int").alias("threat_level"))
+    rated = goods.select("platform", F.col("goods_id").alias("id"), "user_name",
+                         hazard_level("goods_name", "crawl_category").alias("level"))
+
+    def reached(share):
+        reach = lambda n: F.avg((F.col("level") >= n).cast("int")) >= share
+        return F.when(reach(3), 3).when(reach(2), 2).when(reach(1), 1).otherwise(0)
+
+    vendors = rated.where(F.col("user_name").isNotNull()).groupBy("platform", "user_name").agg(reached(0.5).alias("sells"))
+    members = users.join(vendors, ["platform", "user_name"], "left").select(
+        "platform", F.col("user_id").alias("id"),
+        F.greatest(hazard_level("user_description"), F.coalesce("sells", F.lit(0))).alias("level"))
+    sites = rated.select("platform", "level").unionByName(members.select("platform", "level")) \
+        .groupBy("platform").agg(reached(0.1).alias("level"))
+    parts = [("goods", rated), ("vendor", vendors.select("platform", F.col("user_name").alias("id"), F.col("sells").alias("level"))),
+             ("user", members), ("site", sites.withColumn("id", F.col("platform")))]
+    rows = [df.select(F.lit(kind).alias("kind"), "platform", "id", F.col("level").cast("int").alias("threat_level"))
+            for kind, df in parts]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])

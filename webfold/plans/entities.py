@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from webfold.operators import dedup as D
 from webfold.operators import fold as FO
+from webfold.operators import history as HI
+from webfold.operators import influence as IN
 from webfold.operators import reports as R
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
@@ -115,3 +117,13 @@ def entity_tagging(spark: SparkSession, base: str) -> DataFrame:
 
 def threat_level(spark: SparkSession, base: str) -> DataFrame:
     return R.threat_levels(current_goods(spark, base), current_users(spark, base))
+
+
+def category_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Items, new items, vendors and median price of each market category, month by month."""
+    return HI.category_trends(S.goods_obs(spark, base), current_goods(spark, base))
+
+
+def member_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Members scored by who replies to whose topics across all current posts."""
+    return IN.member_influence(current_posts(spark, base))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webfold.operators import history as HI
 from webfold.operators import fold as FO
 from webfold.operators import pages as P
 from webfold.operators import tables as TB
@@ -94,3 +95,13 @@ def entity_decode(spark: SparkSession, base: str) -> DataFrame:
     titles = S.raw_pages(spark, base).where(F.col("html").isNotNull()) \
         .select(P.page_title("html").alias("raw")).where(F.col("raw").isNotNull()).distinct()
     return titles.select("raw", text.decode_entities("raw", full=True).alias("value"))
+
+
+def page_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every page's visible text, with when it was first and last seen."""
+    return HI.page_versions(S.raw_pages(spark, base))
+
+
+def site_records(spark: SparkSession, base: str) -> DataFrame:
+    """One complete record per crawled site, written as the current site table."""
+    return TB.write_table(HI.site_records(S.raw_pages(spark, base)), scratch_path(spark, "site_records"))

@@ -6,10 +6,11 @@ declared capture schema.  Members (profile pages), site records (home pages)
 and page records (any page) are each read from a single capture, so every
 micro-batch extracts its own accepted captures without looking at other
 pages and stores the observations as the next delta of each entity's
-base-plus-deltas table (see :mod:`webfold.operators.merge_table`).  Posts
-need topic-list facts and thread pages together, which may arrive in
-different micro-batches; they are built by the forum run, batch or
-incremental.
+base-plus-deltas table (see :mod:`webfold.operators.merge_table`).  A post or
+an item needs pages of several kinds, which may arrive in different
+micro-batches, any time apart.  Their streams store the rows extracted from
+each page as deltas, keyed by capture and position; the current table is the
+join of everything stored, so a later page updates what earlier ones gave.
 
 The accepted captures of a micro-batch are cached while the three entities
 read them and released afterwards; a lost cache block is recomputed from the
@@ -21,11 +22,16 @@ idempotent, so a file delivered twice changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from webfold.operators import forum as FR
+from webfold.operators import market as M
 from webfold.operators import fold as FO
 from webfold.operators import observations as OB
 from webfold.operators import pages as P
+from webfold.operators.merge_table import MergeTable
+from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
 from webfold.streaming import upsert as U
 
@@ -36,6 +42,43 @@ ENTITIES = {
     "original_page": (FO.PAGE, OB.page_observations),
 }
 
+# What the joined tables are made of: platform, rows extracted from captures (name -> builder), and the join.
+JOINED = {
+    "post": (FORUM.platform, {"topic_rows": FR.topic_list_rows, "messages": FR.run_messages}, FR.post_table),
+    "goods": (MARKET.platform, {"listing_rows": M.market_listing_rows,
+                                "item_rows": lambda raw: M.goods_detail(raw, carry=("url", "crawl_time")),
+                                "feedback": M.feedback_summary}, M.goods_table),
+}
+
+
+def extracted_rows(spark: SparkSession, root: str) -> MergeTable:
+    """Stored rows of one kind; a capture delivered twice counts once."""
+    return MergeTable(spark, root, ["capture_seq", "row_no"], lambda rows: rows.dropDuplicates(["capture_seq", "row_no"]))
+
+
+def run_joined_stream(spark: SparkSession, name: str, source_dir: str, table_dir: str, checkpoint_dir: str,
+                      max_files_per_trigger: int = 32) -> DataFrame:
+    """Take all available capture files into the stored rows of ``name`` ('post' or 'goods') and return its current table."""
+    platform, kinds, join = JOINED[name]
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        accepted = P.accepted_captures(batch).where(F.col("platform") == platform)
+        for kind, build in kinds.items():
+            rows = build(accepted)
+            number = F.col("position") if "position" in rows.columns else F.lit(1)
+            extracted_rows(batch.sparkSession, f"{table_dir}/{kind}").apply(rows.withColumn("row_no", number), epoch + 1)
+
+    src = spark.readStream.schema(S.RAW_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    query = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir) \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    stored = [extracted_rows(spark, f"{table_dir}/{kind}").read() for kind in kinds]
+    if any(rows is None for rows in stored):  # no file has come yet
+        stored = [build(spark.createDataFrame([], S.RAW_PAGES)) for build in kinds.values()]
+    return join(*stored)
+
 
 def start_capture_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                          max_files_per_trigger: int = 32, available_now: bool = True) -> StreamingQuery:
