@@ -32,8 +32,10 @@ def group_ids(ids: np.ndarray, begins: np.ndarray, seed: int = 7, rounds: int =
     rng, size = np.random.default_rng(seed), len(begins)
     sign = rng.normal(size=(2, size, 24)).astype(np.float32)
     sums = np.zeros((size, 48), np.float32)
-    np.add.at(sums[:, :24], ids[1:], sign[0][ids[:-1]])
-    np.add.at(sums[:, 24:], ids[:-1], sign[1][ids[1:]])
+    for k in range(0, len(ids) - 1, 1 << 16):  # in parts, to need little memory
+        left, right = ids[k:min(k + (1 << 16), len(ids) - 1)], ids[k + 1:k + 1 + (1 << 16)]
+        np.add.at(sums[:, :24], right, sign[0][left])
+        np.add.at(sums[:, 24:], left, sign[1][right])
     seen = np.bincount(ids, minlength=size)
     sums /= np.sqrt(np.maximum(seen, 1))[:, None]
     sums /= np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6
