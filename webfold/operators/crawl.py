@@ -240,9 +240,9 @@ def link_edges(raw: DataFrame) -> DataFrame:
 def reachable_pages(raw: DataFrame, seeds: DataFrame, max_hops: int | None = None) -> DataFrame:
     """Captured pages reachable from the seeds by following links, with the
     shortest hop count.  Breadth-first: each round joins the new frontier to
-    the edge table and anti-joins the visited set; every round's visited set
-    is checkpointed to the shared folder, so lineage stays short and a lost
-    executor only repeats one round."""
+    the edge table and anti-joins the visited set, which is the union of all
+    frontiers; each frontier is checkpointed to the shared folder once, so
+    lineage stays short and a lost executor only repeats one round."""
     spark = raw.sparkSession
     ensure_checkpoint_dir(spark)
     edges = link_edges(raw).checkpoint()
@@ -259,7 +259,7 @@ def reachable_pages(raw: DataFrame, seeds: DataFrame, max_hops: int | None = Non
                .select("url", F.lit(hops).alias("hops"))).checkpoint()
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = visited.unionByName(nxt)
         frontier = nxt
     captured = raw.select(urls.canonical("url").alias("url")).distinct()
     return visited.join(captured, "url").select("url", F.col("hops").cast("int").alias("hops"))

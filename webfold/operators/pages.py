@@ -169,6 +169,17 @@ def last_wins_map(pairs: DataFrame, group: str = "capture_seq") -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("links"))
 
 
+def link_maps(raw: DataFrame) -> DataFrame:
+    """Per capture with links, the map from each link's visible text to its href, a later
+    link replacing an earlier one; built inside the row, without a shuffle."""
+    anchors = F.transform(H.find_all("html", r"(?is)(<a\b[^>]*>.*?</a>)", 1), lambda a, i: F.struct(
+        text.inner_text(F.regexp_extract(a, r"(?is)^<a\b[^>]*>(.*)</a>$", 1)).alias("key"),
+        H.attr(F.regexp_extract(a, r"(?is)^(<a\b[^>]*>)", 1), "href").alias("value"), i.alias("i")))
+    pages = raw.where(F.col("html").isNotNull()).select("capture_seq", H.last_wins(anchors, "key", "i").alias("kept"))
+    return pages.where(F.size("kept") > 0).select("capture_seq", F.map_from_entries(
+        F.transform("kept", lambda x: F.struct(x["key"], x["value"]))).alias("links"))
+
+
 def link_targets(raw: DataFrame) -> DataFrame:
     """Every a href and img src of each capture with markup, in page order."""
     pages = raw.where(F.col("html").isNotNull()).select("capture_seq", "platform", "url", "html")

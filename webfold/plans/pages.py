@@ -66,7 +66,7 @@ def page_meta_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def last_wins_map(spark: SparkSession, base: str) -> DataFrame:
-    return P.last_wins_map(P.link_pairs(S.raw_pages(spark, base)))
+    return P.link_maps(S.raw_pages(spark, base))
 
 
 def absolute_urls(spark: SparkSession, base: str) -> DataFrame:
