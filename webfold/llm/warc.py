@@ -130,8 +130,10 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"),
                         F.octet_length(html).alias("size"))
-    shared = rows.where(F.col("size") >= REVISIT).groupBy("digest") \
-        .agg(F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and first_id is not null")
+    # written first: joined straight from its aggregation, a payload that many pages share could not be split
+    shared = write_table(rows.where(F.col("size") >= REVISIT).groupBy("digest").agg(
+        F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and first_id is not null"),
+        scratch_path(pages.sparkSession, "warc-shared"))
     again = F.col("first_id").isNotNull() & (F.col("size") >= REVISIT) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     planned = rows.join(shared.drop("n"), "digest", "left").select(
         "page_id", "url", F.when(~again, F.col("html")).alias("html"), "size", "digest",
