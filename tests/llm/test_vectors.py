@@ -64,3 +64,15 @@ def test_few_and_no_vectors(spark):
         == {(0, 3, 0), (1, 3, 0), (None, 3, 0)}
     assert near_duplicate_vectors(few.where("false")).count() == 0
     assert nearest_vectors(few.where("false"), F.col("vec_id") == 0).count() == 0
+
+
+def test_isolated_pairs_are_found_when_the_window_is_small_against_the_table(spark):
+    rng, pairs = np.random.default_rng(5), 2000
+    x, y = rng.normal(size=(2, pairs, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    both = np.concatenate([x, 0.901 * x + (1 - 0.901 ** 2) ** 0.5 * y])
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(both.tolist())], TABLE)
+    linked = near_duplicate_vectors(table, window=8).where("n_links > 0").count()
+    assert linked >= 0.995 * len(both)

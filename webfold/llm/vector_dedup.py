@@ -3,7 +3,8 @@
 In every pass each vector gets a string of random hash bits (on which side of
 random planes it lies) and vectors are sorted by it, so that similar ones come
 close to each other.  Vectors within a bounded window are compared exactly,
-and what links in any pass is united.  Links are then counted inside
+and what links in any pass is united.  The number of passes grows with the table, so that
+the chance to find an isolated pair stays the same.  Links are then counted inside
 each united component, in tiles of bounded size, so that groups of any size
 lose no link although no pass looks beyond its window.
 """
@@ -24,6 +25,20 @@ from webfold.session import scratch_path
 
 #: Vectors of a component compared at a time.
 TILE = 2048
+#: Chance that the passes find a pair at the least cosine that no other vector links, and passes at least.
+RECALL, PASSES = 0.999, 12
+#: Windows that a partition of a sorted pass holds, about; a pair across its border is left to the other passes.
+WINDOWS = 16
+
+
+def passes_for(rows: int, least: float, window: int) -> int:
+    """Passes after which a pair of cosine ``least`` among ``rows`` vectors is found with chance :data:`RECALL`.
+
+    A pass finds it if both vectors share the first bits, as many as cut the table down to one window.
+    """
+    same = 1 - np.arccos(np.clip(least, -1, 1)) / np.pi
+    found = same ** max(0.0, np.log2(max(1, rows) / window)) * (1 - 1 / WINDOWS)
+    return max(PASSES, int(np.ceil(np.log(1 - RECALL) / np.log1p(-found))))
 
 
 def projection_bits(unit: np.ndarray, turn: int, seed: int) -> np.ndarray:
@@ -47,7 +62,7 @@ def window_roots(unit: np.ndarray, fresh: int, least: float) -> np.ndarray:
     return roots
 
 
-def _pass_links(nodes: DataFrame, least: float, passes: int, window: int, seed: int) -> DataFrame:
+def _pass_links(nodes: DataFrame, rows: int, least: float, passes: int, window: int, seed: int) -> DataFrame:
     """Links ``(a, b)`` that connect what the windows of all passes found."""
     @F.pandas_udf("array<long>")
     def bits(column: pd.Series) -> pd.Series:
@@ -72,7 +87,7 @@ def _pass_links(nodes: DataFrame, least: float, passes: int, window: int, seed:
                         yield pd.DataFrame({"a": ids[linked], "b": ids[roots[linked]]})
 
     return nodes.select("node", "embedding", F.posexplode(bits("embedding")).alias("turn", "bits")) \
-        .repartitionByRange("turn", "bits", "node").sortWithinPartitions("turn", "bits", "node") \
+        .repartitionByRange(rows * passes // (WINDOWS * window) + 1, "turn", "bits", "node").sortWithinPartitions("turn", "bits", "node") \
         .select("turn", "node", "embedding").mapInPandas(compare, "a long, b long").distinct()
 
 
@@ -105,10 +120,11 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
         .groupBy("node").agg(F.sum("near").alias("near"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, passes: int = 12, window: int = 1024,
-                           seed: int = 7) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, passes: int | None = None,
+                           window: int = 1024, seed: int = 7) -> DataFrame:
     """Link vectors whose cosine is at least ``least``: ``(vec_id, n_links, component_id, kept)``, one row per input row.
 
+    Without ``passes`` their number follows from the number of vectors (see :func:`passes_for`).
     Equal vectors are searched for once and weigh in with their number.  Rows
     without a usable vector (see :func:`webfold.llm.vectors.is_usable`)
     link with nothing.  Repeated rows are vectors of their own and link with
@@ -122,7 +138,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, passes: int =
         sound.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("node"), "embedding", "first_id", "copies"),
         scratch_path(spark, "vectors"))
-    parts = write_table(connected_components(_pass_links(nodes, least, passes, window, seed)),
+    rows = nodes.count()
+    links = _pass_links(nodes, rows, least, passes or passes_for(rows, least, window), window, seed)
+    parts = write_table(connected_components(links),
                         scratch_path(spark, "vector-parts"))
     near = _count_links(nodes.join(parts, "node"), least)
     rooted = nodes.join(parts, "node", "left").join(near, "node", "left") \
