@@ -16,6 +16,8 @@ BEGIN, INSIDE = 40, 24
 #: Vector size, hidden size, ids in a window, and how many of them repeat the window before.
 SIZE, HIDDEN, WINDOW, OVERLAP = 16, 32, 32, 8
 CLASSES = BEGIN + INSIDE
+#: Length of the vectors that describe an id's neighbours.
+NEAR = 48
 #: Largest exponent; keeps sums finite.
 LIMIT = np.float32(60)
 #: Sums over the classes of word beginnings and over all classes.
@@ -27,17 +29,26 @@ def windows(length: int) -> np.ndarray:
     return np.arange(0, max(1, length - OVERLAP), WINDOW - OVERLAP)
 
 
-def group_ids(ids: np.ndarray, begins: np.ndarray, seed: int = 7, rounds: int = 12) -> np.ndarray:
-    """Class of every id of the vocabulary, by k-means on random projections of its neighbours."""
-    rng, size = np.random.default_rng(seed), len(begins)
-    sign = rng.normal(size=(2, size, 24)).astype(np.float32)
-    sums = np.zeros((size, 48), np.float32)
+def projections(size: int, seed: int = 7) -> np.ndarray:
+    """Random vectors of every id as a left and as a right neighbour; whole numbers, so that sums do not depend on order."""
+    return np.rint(np.random.default_rng(seed).normal(size=(2, size, NEAR // 2)) * 64).astype(np.int32)
+
+
+def add_neighbours(sums: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+    """Add to each id's row of ``sums`` the vectors of its left and right neighbours in ``ids``."""
     for k in range(0, len(ids) - 1, 1 << 16):  # in parts, to need little memory
-        left, right = ids[k:min(k + (1 << 16), len(ids) - 1)], ids[k + 1:k + 1 + (1 << 16)]
-        np.add.at(sums[:, :24], right, sign[0][left])
-        np.add.at(sums[:, 24:], left, sign[1][right])
-    seen = np.bincount(ids, minlength=size)
-    sums /= np.sqrt(np.maximum(seen, 1))[:, None]
+        part = ids[k:k + (1 << 16) + 1]
+        for side, own, other in ((0, part[1:], part[:-1]), (1, part[:-1], part[1:])):
+            order = np.argsort(own, kind="stable")
+            keys = own[order]
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            half = slice(side * NEAR // 2, (side + 1) * NEAR // 2)
+            sums[keys[first], half] += np.add.reduceat(vectors[side][other[order]], first)
+
+
+def group_ids(sums: np.ndarray, seen: np.ndarray, begins: np.ndarray, rounds: int = 12) -> np.ndarray:
+    """Class of every id of the vocabulary, by k-means on its neighbours' summed vectors; ``seen`` counts each id."""
+    sums = (sums / np.sqrt(np.maximum(seen, 1))[:, None]).astype(np.float32)
     sums /= np.linalg.norm(sums, axis=1, keepdims=True) + 1e-6
     classes = np.where(begins, 0, BEGIN)
     for kind, first, n in ((begins, 0, BEGIN), (~begins, BEGIN, INSIDE)):
