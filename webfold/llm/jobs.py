@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webfold.llm import (language_model, licenses, mixture, neighbours, quality, simhash, tokens, toxicity,
+from webfold.llm import (language_model, licenses, mixture, neighbours, packing, quality, simhash, tokens, toxicity,
                          vector_dedup, warc)
 from webfold.session import scratch_path
 
@@ -67,3 +67,9 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base: str) -> DataFrame:
     """Licence notices found in every document."""
     return licenses.license_scan(_table(spark, base, "documents"))
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens: where each piece stands, and its ids as a checksum."""
+    pieces = packing.token_pieces(_table(spark, base, "documents"), packing.default_rank_file(), capacity=1024, end=2)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
