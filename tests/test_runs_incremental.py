@@ -44,9 +44,9 @@ def test_incremental_runs_equal_batch(spark, sf001, split):
     cond = F.coalesce(SPLITS[split](raw, days), F.lit(False))
     parts = _split(raw, cond, root)
     state = f"{root}/state"
-    for base in parts:
-        posts = runs.forum_ingest(spark, base, state_dir=state)
-        goods = runs.market_ingest(spark, base, state_dir=state)
+    for run, base in [(1, parts[0]), (2, parts[1]), (2, parts[1])]:  # the second one twice
+        posts = runs.forum_ingest(spark, base, state_dir=state, run=run)
+        goods = runs.market_ingest(spark, base, state_dir=state, run=run)
     _same(posts, runs.forum_ingest(spark, sf001))
     _same(goods, runs.market_ingest(spark, sf001))
     assert posts.count() > 0 and goods.count() > 0

@@ -90,3 +90,55 @@ def test_capture_stream_restart_equals_batch(spark, sf001):
         want = _comparable(FO.fold(build(accepted), spec), spec.columns)
         cur = _comparable(got[name], spec.columns)
         assert cur.exceptAll(want).count() == 0 and want.exceptAll(cur).count() == 0, name
+
+
+def _as_json(df):
+    """Rows as text, since set operations reject maps."""
+    return sorted(r[0] for r in df.select(F.to_json(F.struct("*"))).collect())
+
+
+@pytest.mark.parametrize("lists_first,name", [(True, "post"), (False, "post"), (False, "goods")])
+def test_table_is_current_after_every_delivery(spark, sf001, lists_first, name):
+    """The table equals a batch run over what has arrived, whichever kind of page comes first."""
+    from webfold.plans import runs
+    from webfold.streaming import captures as SC
+    stream, batch = {"post": (SC.run_post_stream, runs.forum_ingest), "goods": (SC.run_goods_stream, runs.market_ingest)}[name]
+    raw = S.raw_pages(spark, sf001)
+    lists = F.col("page_kind").isin("topic_list", "market_list")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw.where(lists if lists_first else ~lists).write.parquet(f"{run}/files")
+    assert stream(spark, f"{run}/files", f"{run}/table", f"{run}/checkpoint").count() == 0  # all wait for the other pages
+    raw.write.mode("append").parquet(f"{run}/files")                                      # the first ones come again
+    now = _as_json(stream(spark, f"{run}/files", f"{run}/table", f"{run}/checkpoint"))
+    assert now and now == _as_json(batch(spark, sf001))
+
+
+def test_only_changed_messages_are_passed_on(spark):
+    """A comment is written again only when its topic's id changes; counts reach the opening post alone."""
+    from webfold.streaming.waiting import WaitForFacts
+    import pandas as pd
+
+    class Value:  # state of one key, in memory
+        now = None
+        exists = lambda self: self.now is not None
+        get = lambda self: self.now
+        def update(self, v): self.now = v
+
+    class Map(dict):
+        containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+        iterator = lambda self: iter(list(self.items()))
+
+    wait = WaitForFacts()
+    wait.facts, wait.held = Value(), {True: Map(), False: Map()}
+    columns = ["thread_key", "capture_seq", "position", "listed", "opening", "topic_id", "body"]
+    send = lambda *rows: [tuple(r[1:]) for part in wait.handleInputRows((7,), iter([pd.DataFrame(rows, columns=columns)]), None)
+                          for r in part.itertuples(index=False)]
+    message = lambda seq, body, opening=False: (7, seq, 1, False, opening, None, body)
+    facts = lambda seq, topic, body: (7, seq, 1, True, False, topic, body)
+    assert send(message(1, "a", True), message(2, "b")) == []
+    assert send(facts(5, "t", "1 view")) == [(1, 1, "a", "1 view"), (2, 1, "b", "1 view")]
+    assert send(message(2, "b")) == []                                      # delivered twice
+    assert send(facts(4, "old", "0 views")) == []                           # older list row
+    assert send(facts(6, "t", "2 views")) == [(1, 1, "a", "2 views")]       # new count
+    assert send(message(8, "c")) == [(8, 1, "c", "2 views")]
+    assert len(send(facts(9, "u", "2 views"))) == 3                         # new id

@@ -405,15 +405,25 @@ def post_table(topics: DataFrame, msgs: DataFrame, site: Site = FORUM) -> DataFr
     and folded by post afterwards, so a hot thread can be split by the join
     and shrinks in partial aggregation.
     """
-    facts = stored_topic_facts(topics).select("thread_key", F.struct(
+    facts = write_table(list_facts(latest_topic_facts(topics)), scratch_path(topics.sparkSession, "topic_facts"))
+    return posts_with_facts(msgs.join(facts, "thread_key"), site)
+
+
+def list_facts(topics: DataFrame, *carry: str) -> DataFrame:
+    """``(thread_key, t)``: what posts take from a topic-list row, as one struct; columns named in ``carry`` follow."""
+    return topics.select("thread_key", *carry, F.struct(
         "post_id", "topic_id", "title", "url", F.struct("board", "tags").alias("label"), "commented_count",
         "clicks_times", "publish_time", "update_time").alias("t"))
+
+
+def posts_with_facts(msgs: DataFrame, site: Site = FORUM) -> DataFrame:
+    """Fold :func:`run_messages` rows that have their thread's list facts ``t`` into current posts (see :func:`post_table`)."""
     topic = F.col("message_no").eqNullSafe("#1")
     seq = F.struct("capture_seq", "position")
     first = ["t", "topic", "topic_type", "content", "user_id", "user_name", "images", "commented_id",
              "commented_user_names", "domain"]
     last = ["thumbs_up", "publish_time", "crawl_time"]
-    posts = msgs.join(facts, "thread_key").withColumn("topic", topic) \
+    posts = msgs.withColumn("topic", topic) \
         .withColumn("post_id", F.when(topic, F.col("t.post_id")).otherwise(F.col("post_id"))) \
         .where("post_id is not null").groupBy("post_id") \
         .agg(F.min_by(F.struct(*first), seq).alias("f"),

@@ -1,34 +1,18 @@
-"""Table writes and folder listings under the shared folder.
+"""Table writes under the shared folder: single tables, and tables that grow batch by batch.
 
-Tables are written once to fresh paths (``write_table``), and stored tables
-that change (see :mod:`webfold.operators.merge_table`) add numbered folders
-that count once their ``_SUCCESS`` marker exists.  Listing uses Hadoop's
-FileSystem API, which works the same on HDFS, object stores and local disks.
+A table that batches change is kept as whole numbered versions.  Batch n reads
+version n-1, merges its rows and writes version n, so readers of the version
+before are not disturbed, and a batch that runs again writes the same version
+again.  Every batch rewrites the table: many small deliveries are better taken
+together.  Old versions stay until the owner of the folder deletes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
+from collections.abc import Callable
 
-def committed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """Sorted numbers k of the committed ``<name>=<k>`` sub-folders of ``folder``
-    (one glob for all ``_SUCCESS`` markers, however many folders there are)."""
-    fs, root, jvm = _fs(spark, folder)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, name + "=*/_SUCCESS"))
-    prefix = name + "="
-    out = []
-    for st in found or []:
-        sub = st.getPath().getParent().getName()
-        if sub.startswith(prefix) and sub[len(prefix):].isdigit():
-            out.append(int(sub[len(prefix):]))
-    return sorted(out)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
@@ -38,3 +22,31 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_version(rows: DataFrame, root: str, n: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Version ``n`` (from 1) of the table under ``root``: version n-1 and ``rows``, merged.
+
+    ``merge`` reduces any number of rows per key to one with the same columns.
+    """
+    spark, path = rows.sparkSession, f"{root}/version={n}"
+    if n > 1:
+        rows = spark.read.parquet(f"{root}/version={n - 1}").unionByName(rows)
+    merge(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def newest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The version with the largest number under ``root``."""
+    versions = spark.read.parquet(root)
+    last = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/version={last}") if last else versions.drop("version")
+
+
+def add_rows(rows: DataFrame, root: str, n: int, key: list[str]) -> DataFrame:
+    """Store ``rows`` as batch ``n`` and return the rows of all batches, one per ``key``.
+
+    Nothing stored earlier is rewritten; a batch that runs again replaces its own rows.
+    """
+    rows.write.mode("overwrite").parquet(f"{root}/batch={n}")
+    return rows.sparkSession.read.parquet(root).drop("batch").dropDuplicates(key)

@@ -4,10 +4,10 @@ the plan of the next crawl.
 A run turns members, sites and pages into *observations* (one per extracted record)
 and folds them with the same mergeable state as the observation-log jobs; posts and
 goods are joined from the rows of several page kinds.  With
-``state_dir`` set, the run is incremental: it stores its observations as the
-next delta of a base-plus-deltas state table (see
-:mod:`webfold.operators.merge_table`) and reads the merged result; without
-it, the run is a full batch.
+``state_dir`` set, the run is incremental: it merges its observations into the tables that
+the run before left there; without it, the run is a full batch.  Runs are numbered from 1,
+and a run that is repeated under its number writes the same tables again.  Captures that
+can't be used are written aside with the reason.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from webfold.operators import fold as FO
 from webfold.operators import forum as FR
 from webfold.operators import market as M
 from webfold.operators import observations as OB
-from webfold.operators.merge_table import MergeTable
 from webfold.operators import pages as P
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
@@ -29,15 +28,19 @@ from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
 from webfold.streaming import upsert as U
 
-def _apply(spark: SparkSession, obs: DataFrame, spec: FO.EntitySpec, state_dir: str | None, out: str) -> DataFrame:
-    """Fold ``obs`` (batch) or store it as the next delta of the state under
-    ``state_dir`` (incremental), and write the current table."""
-    if state_dir is None:
-        return TB.write_table(FO.fold(obs, spec), f"{out}/{spec.name}")
-    table = U.state_table(spark, f"{state_dir}/{spec.name}", spec)
-    n = (table.latest() or 0) + 1
-    U.upsert_batch(table, obs, n, spec)
-    return TB.write_table(FO.state_to_current(table.read(n), spec), f"{out}/{spec.name}")
+
+def _apply(obs: DataFrame, spec: FO.EntitySpec, state_dir: str | None, run: int, out: str) -> DataFrame:
+    """Fold ``obs`` (batch) or merge it into the state of the run before, and write the current table."""
+    current = FO.fold(obs, spec) if state_dir is None else \
+        FO.state_to_current(U.upsert_batch(obs, f"{state_dir}/{spec.name}", run, spec), spec)
+    return TB.write_table(current, f"{out}/{spec.name}")
+
+
+def _accepted(spark: SparkSession, base: str, platform: str, out: str) -> DataFrame:
+    """The run's usable captures of one platform; the others are written to ``out``/rejected with a reason."""
+    raw = S.raw_pages(spark, base).where(F.col("platform") == platform)
+    TB.write_table(P.split_ingest(raw)[1], f"{out}/rejected")
+    return P.accepted_captures(raw)
 
 
 def _page_obs(raw: DataFrame, platform: str) -> DataFrame:
@@ -60,48 +63,35 @@ def page_state_fold(spark: SparkSession, base: str) -> DataFrame:
     return TB.write_table(FO.fold(OB.page_observations(raw), FO.PAGE), scratch_path(spark, "cur_page"))
 
 
-def _stored_rows(spark: SparkSession, root: str, rows: DataFrame, key) -> DataFrame:
-    """All extracted rows stored under ``root`` so far plus ``rows``, one per ``key``.
-
-    The rows of each run are added as a delta (a re-run adds nothing new), so
-    captures are parsed once, in the run that brought them."""
-    key = list(key)
-    table = MergeTable(spark, root, key, lambda df: df.dropDuplicates(key))
-    n = (table.latest() or 0) + 1
-    table.apply(rows, n)
-    return table.read(n)
-
-
-def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+def forum_ingest(spark: SparkSession, base: str, state_dir: str | None = None, run: int = 1) -> DataFrame:
     """Forum run: posts (topic-list facts joined to thread messages, with
     reactions), members (profiles), the site record and page records, each
     folded into its current table.  Returns the current post table.
 
-    Incremental runs (``state_dir``) parse only their own captures.  Members,
-    sites and pages are stored as deltas of their folds.  A post joins its
+    Incremental runs (``state_dir``) parse only their own captures.  A post joins its
     thread's latest list facts, which a later run may bring (a list page
     captured again, or after its thread pages), so the extracted topic rows
     and messages (no markup) are stored and the posts are joined and folded
     from all of them: after any sequence of runs the post table equals one
     batch run over the same captures.
     """
-    raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == FORUM.platform)
-    out = scratch_path(spark, "forum_run")
+    out, state_dir = scratch_path(spark, "forum_run"), state_dir and f"{state_dir}/forum"
+    raw = _accepted(spark, base, FORUM.platform, out)
 
     # one pass over the thread pages
     msgs, topics = FR.run_messages(raw), FR.topic_list_rows(raw)
     if state_dir is not None:
-        msgs = _stored_rows(spark, f"{state_dir}/messages", msgs, ("capture_seq", "position"))
-        topics = _stored_rows(spark, f"{state_dir}/topic_rows", topics, ("capture_seq", "position"))
+        msgs = TB.add_rows(msgs, f"{state_dir}/messages", run, ["capture_seq", "position"])
+        topics = TB.add_rows(topics, f"{state_dir}/topic_rows", run, ["capture_seq", "position"])
     current_posts = TB.write_table(FR.post_table(topics, msgs), f"{out}/post")
 
-    _apply(spark, OB.member_observations(raw), FO.USER, state_dir, out)
-    _apply(spark, OB.forum_site_observations(raw), FO.SITE, state_dir, out)
-    _apply(spark, _page_obs(raw, FORUM.platform), FO.PAGE, state_dir, out)
+    _apply(OB.member_observations(raw), FO.USER, state_dir, run, out)
+    _apply(OB.forum_site_observations(raw), FO.SITE, state_dir, run, out)
+    _apply(_page_obs(raw, FORUM.platform), FO.PAGE, state_dir, run, out)
     return current_posts
 
 
-def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None, run: int = 1) -> DataFrame:
     """Market run: goods (listing + detail + feedback), the site record with its
     category totals, and page records.  Returns the current goods table.
 
@@ -109,17 +99,17 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None)
     listing, detail and feedback pages may arrive in different runs, so the
     extracted rows of the three kinds are stored and the goods are assembled
     and folded from all of them, which equals one batch run."""
-    raw = P.accepted_captures(S.raw_pages(spark, base)).where(F.col("platform") == MARKET.platform)
-    out = scratch_path(spark, "market_run")
+    out, state_dir = scratch_path(spark, "market_run"), state_dir and f"{state_dir}/market"
+    raw = _accepted(spark, base, MARKET.platform, out)
     listing, detail = M.market_listing_rows(raw), M.goods_detail(raw, carry=("url", "crawl_time"))
     fb = M.feedback_summary(raw)
     if state_dir is not None:
-        listing = _stored_rows(spark, f"{state_dir}/listing_rows", listing, ("capture_seq", "position"))
-        detail = _stored_rows(spark, f"{state_dir}/detail_rows", detail, ("capture_seq",))
-        fb = _stored_rows(spark, f"{state_dir}/feedback_rows", fb, ("capture_seq",))
+        listing = TB.add_rows(listing, f"{state_dir}/listing_rows", run, ["capture_seq", "position"])
+        detail = TB.add_rows(detail, f"{state_dir}/detail_rows", run, ["capture_seq"])
+        fb = TB.add_rows(fb, f"{state_dir}/feedback_rows", run, ["capture_seq"])
     current = TB.write_table(M.goods_table(listing, detail, fb), f"{out}/goods")
-    _apply(spark, OB.market_site_observations(raw), FO.SITE, state_dir, out)
-    _apply(spark, _page_obs(raw, MARKET.platform), FO.PAGE, state_dir, out)
+    _apply(OB.market_site_observations(raw), FO.SITE, state_dir, run, out)
+    _apply(_page_obs(raw, MARKET.platform), FO.PAGE, state_dir, run, out)
     return current
 
 

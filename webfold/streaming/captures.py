@@ -1,39 +1,38 @@
-"""Continuous ingest of captured pages into the current member, site and page
-tables.
+"""Continuous ingest of captured pages into the current tables.
 
 Raw captures arrive as files and are read with ``readStream`` and the
 declared capture schema.  Members (profile pages), site records (home pages)
 and page records (any page) are each read from a single capture, so every
-micro-batch extracts its own accepted captures without looking at other
-pages and stores the observations as the next delta of each entity's
-base-plus-deltas table (see :mod:`webfold.operators.merge_table`).  A post or
-an item needs pages of several kinds, which may arrive in different
-micro-batches, any time apart.  Their streams store the rows extracted from
-each page as deltas, keyed by capture and position; the current table is the
-join of everything stored, so a later page updates what earlier ones gave.
-
-The accepted captures of a micro-batch are cached while the three entities
+micro-batch extracts its own accepted captures without looking at other pages and
+merges the observations into the next version of each table.
+
+A post or an item needs pages of several kinds, which may arrive in different
+micro-batches, any time apart.  Messages wait in streaming state for their
+thread's list facts (see :mod:`webfold.streaming.waiting`); listing, item and
+feedback rows are stored until an item has all three.  Either way the current table is
+written after every micro-batch.
+
+The accepted captures of a micro-batch are cached while several tables
 read them and released afterwards; a lost cache block is recomputed from the
-batch's files.  Restart safety is that of the state tables: a re-run
-micro-batch finds its deltas committed and skips them, and the merge is
-idempotent, so a file delivered twice changes nothing.
+batch's files.  After a stop, the micro-batch under way runs again and writes the same versions
+again; every merge is idempotent, so a file delivered twice changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from webfold.operators import fold as FO
 from webfold.operators import forum as FR
 from webfold.operators import market as M
-from webfold.operators import fold as FO
 from webfold.operators import observations as OB
 from webfold.operators import pages as P
-from webfold.operators.merge_table import MergeTable
+from webfold.operators import tables as TB
 from webfold.sites import FORUM, MARKET
 from webfold.sources import tables as S
-from webfold.streaming import upsert as U
+from webfold.streaming import upsert as SU
+from webfold.streaming import waiting as W
 
 # Entity table name -> (fold rules, observation builder over accepted captures).
 ENTITIES = {
@@ -42,74 +41,92 @@ ENTITIES = {
     "original_page": (FO.PAGE, OB.page_observations),
 }
 
-# What the joined tables are made of: platform, rows extracted from captures (name -> builder), and the join.
-JOINED = {
-    "post": (FORUM.platform, {"topic_rows": FR.topic_list_rows, "messages": FR.run_messages}, FR.post_table),
-    "goods": (MARKET.platform, {"listing_rows": M.market_listing_rows,
-                                "item_rows": lambda raw: M.goods_detail(raw, carry=("url", "crawl_time")),
-                                "feedback": M.feedback_summary}, M.goods_table),
+# Rows that goods are made of: name -> (builder over accepted captures, key).
+GOODS_ROWS = {
+    "listing_rows": (M.market_listing_rows, ["capture_seq", "position"]),
+    "item_rows": (lambda raw: M.goods_detail(raw, carry=("url", "crawl_time")), ["capture_seq"]),
+    "feedback": (M.feedback_summary, ["capture_seq"]),
 }
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def extracted_rows(spark: SparkSession, root: str) -> MergeTable:
-    """Stored rows of one kind; a capture delivered twice counts once."""
-    return MergeTable(spark, root, ["capture_seq", "row_no"], lambda rows: rows.dropDuplicates(["capture_seq", "row_no"]))
-
-
-def run_joined_stream(spark: SparkSession, name: str, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 32) -> DataFrame:
-    """Take all available capture files into the stored rows of ``name`` ('post' or 'goods') and return its current table."""
-    platform, kinds, join = JOINED[name]
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        accepted = P.accepted_captures(batch).where(F.col("platform") == platform)
-        for kind, build in kinds.items():
-            rows = build(accepted)
-            number = F.col("position") if "position" in rows.columns else F.lit(1)
-            extracted_rows(batch.sparkSession, f"{table_dir}/{kind}").apply(rows.withColumn("row_no", number), epoch + 1)
 
-    src = spark.readStream.schema(S.RAW_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    query = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir) \
-        .trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    stored = [extracted_rows(spark, f"{table_dir}/{kind}").read() for kind in kinds]
-    if any(rows is None for rows in stored):  # no file has come yet
-        stored = [build(spark.createDataFrame([], S.RAW_PAGES)) for build in kinds.values()]
-    return join(*stored)
+def _no_captures(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], S.RAW_PAGES)
 
 
-def start_capture_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 32, available_now: bool = True) -> StreamingQuery:
-    """Start the stream: capture files under ``source_dir`` -> entity tables under ``table_dir``."""
-    src = (spark.readStream.schema(S.RAW_PAGES).option("maxFilesPerTrigger", max_files_per_trigger)
-           .parquet(source_dir))
+def run_capture_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int = 32) -> dict[str, DataFrame]:
+    """Process every available capture file, then return the current member, site and page tables."""
+    for name, (spec, build) in ENTITIES.items():
+        nothing = FO.observations_as_state(build(_no_captures(spark)), spec)
+        FO.merge_states(nothing, spec).write.mode("ignore").parquet(f"{table_dir}/{name}/version=0")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def apply(batch: DataFrame, n: int) -> None:
         accepted = P.accepted_captures(batch).persist()
         try:
             for name, (spec, build) in ENTITIES.items():
-                table = U.state_table(batch.sparkSession, f"{table_dir}/{name}", spec)
-                U.upsert_batch(table, build(accepted), epoch + 1, spec)
+                SU.upsert_batch(build(accepted), f"{table_dir}/{name}", n, spec)
         finally:
             accepted.unpersist()
 
-    w = src.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
-
-
-def current_tables(spark: SparkSession, table_dir: str) -> dict[str, DataFrame | None]:
-    """Current rows of each entity table (None before its first batch)."""
-    return {name: U.read_current(spark, f"{table_dir}/{name}", spec) for name, (spec, _) in ENTITIES.items()}
-
-
-def run_capture_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int = 32) -> dict[str, DataFrame | None]:
-    """Process every available capture file (Trigger.AvailableNow), then return the current tables."""
-    q = start_capture_stream(spark, source_dir, table_dir, checkpoint_dir, max_files_per_trigger)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return current_tables(spark, table_dir)
+    SU.finish(SU.start_batches(SU.file_stream(spark, source_dir, S.RAW_PAGES, max_files_per_trigger), apply, checkpoint_dir))
+    return {name: SU.read_current(spark, f"{table_dir}/{name}", spec) for name, (spec, _) in ENTITIES.items()}
+
+
+def run_post_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                    max_files_per_trigger: int = 32) -> DataFrame:
+    """Process every available capture file, then return the current posts.
+
+    A micro-batch writes the messages that it made ready or changed, and the post table
+    as the next version under ``table_dir``/post.
+    """
+    def extracted(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        accepted = P.accepted_captures(raw).where(F.col("platform") == FORUM.platform)
+        return FR.list_facts(FR.topic_list_rows(accepted), "capture_seq", "position"), FR.run_messages(accepted)
+
+    listed, messages = extracted(_no_captures(spark))
+    shapes = {"body": messages.schema, "facts": listed.schema["t"].dataType}
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    place = ["capture_seq", "position"]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*place).agg(F.max_by(F.struct("body", "facts"), "batch").alias("r"), F.max("batch").alias("batch")) \
+            .select(*place, "r.*", "batch")
+
+    def posts(rows: DataFrame) -> DataFrame:
+        read = rows.select(*[F.from_json(c, shape, exact).alias(c) for c, shape in shapes.items()])
+        return FR.posts_with_facts(read.select("body.*", F.col("facts").alias("t")))
+
+    def apply(batch: DataFrame, n: int) -> None:
+        rows = batch.select(*place, "body", "facts", F.lit(n).alias("batch"))
+        posts(TB.write_version(rows, f"{table_dir}/messages", n, latest)).write.mode("overwrite") \
+            .parquet(f"{table_dir}/post/version={n}")
+
+    posts(spark.createDataFrame([], "body string, facts string")).write.mode("ignore").parquet(f"{table_dir}/post/version=0")
+    source = extracted(SU.file_stream(spark, source_dir, S.RAW_PAGES, max_files_per_trigger))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        SU.finish(SU.start_batches(W.ready_messages(*source), apply, checkpoint_dir, output_mode="update"))
+    finally:
+        spark.conf.set(setting, before)
+    return TB.newest_version(spark, f"{table_dir}/post")
+
+
+def run_goods_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int = 32) -> DataFrame:
+    """Process every available capture file, then return the current goods.
+
+    A micro-batch stores the rows it extracted and writes the goods table as the next version under ``table_dir``/goods.
+    """
+    def apply(batch: DataFrame, n: int) -> None:
+        accepted = P.accepted_captures(batch).where(F.col("platform") == MARKET.platform)
+        stored = [TB.add_rows(build(accepted), f"{table_dir}/{name}", n, key) for name, (build, key) in GOODS_ROWS.items()]
+        M.goods_table(*stored).write.mode("overwrite").parquet(f"{table_dir}/goods/version={n}")
+
+    nothing = M.goods_table(*[build(_no_captures(spark)) for build, _ in GOODS_ROWS.values()])
+    nothing.write.mode("ignore").parquet(f"{table_dir}/goods/version=0")
+    SU.finish(SU.start_batches(SU.file_stream(spark, source_dir, S.RAW_PAGES, max_files_per_trigger), apply, checkpoint_dir))
+    return TB.newest_version(spark, f"{table_dir}/goods")

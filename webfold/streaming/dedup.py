@@ -5,10 +5,8 @@ smallest sequence number, the day being the date of the crawl time as the batch
 A watermark ten days behind the newest crawl time lets Spark drop the state of
 closed days, so files must arrive in delivery order: rows of one micro-batch may stand in any
 order, but a row that comes in a later one may be at most ten days old.  Each micro-batch's updated groups
-are stored as one delta of a base-plus-deltas result table (see
-:mod:`webfold.operators.merge_table`), merged by the smallest sequence per
-key, which is idempotent, so a restart or a re-delivered file leaves the same
-rows and a micro-batch writes only its own groups.
+are merged into the next version of the result table by the smallest sequence per
+key, which is idempotent, so a restart or a re-delivered file leaves the same rows.
 """
 
 from __future__ import annotations
@@ -17,43 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webfold.operators.merge_table import MergeTable
-
-
-def _result_table(spark: SparkSession, table: str, id_col: str, seq: str) -> MergeTable:
-    key = ["platform", id_col, "day"]
-    return MergeTable(spark, table, key, lambda df: df.groupBy(*key).agg(F.min(seq).alias(seq)))
-
-
-def start_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType, id_col: str,
-                             table: str, checkpoint_dir: str, lateness: str = "10 days",
-                             max_files_per_trigger: int | None = None, seq: str = "obs_seq"):
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    src = reader.parquet(source_dir)
-    ev = src.withColumn("_ts", F.col("crawl_time").cast("timestamp")).withWatermark("_ts", lateness)
-    # the window only bounds the state; a day that spans two windows is merged in the result table
-    g = ev.groupBy("platform", F.col(id_col).alias(id_col), F.to_date("crawl_time").alias("day"),
-                   F.window("_ts", "1 day").alias("w")).agg(F.min(seq).alias(seq))
-    out = g.select("platform", id_col, "day", seq)
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _result_table(batch.sparkSession, table, id_col, seq).apply(batch, epoch + 1)
-
-    return (out.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+from webfold.operators import tables as TB
+from webfold.streaming import upsert as SU
 
 
 def run_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.StructType, id_col: str,
-                           table: str, checkpoint_dir: str, **kw) -> DataFrame:
-    q = start_daily_dedup_stream(spark, source_dir, schema, id_col, table, checkpoint_dir, **kw)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    cur = _result_table(spark, table, id_col, kw.get("seq", "obs_seq")).read()
-    if cur is None:
-        return spark.createDataFrame([], T.StructType([
-            T.StructField("platform", T.StringType()), T.StructField(id_col, T.StringType()),
-            T.StructField("day", T.DateType()), T.StructField("obs_seq", T.LongType())]))
-    return cur
+                           table: str, checkpoint_dir: str, lateness: str = "10 days",
+                           max_files_per_trigger: int = 1000, seq: str = "obs_seq") -> DataFrame:
+    """Process every available file and return ``(platform, <id_col>, day, <seq>)``."""
+    def daily(obs: DataFrame) -> DataFrame:
+        # the window only bounds the state; a day that spans two windows is merged in the result table
+        return obs.withColumn("_ts", F.col("crawl_time").cast("timestamp")).withWatermark("_ts", lateness) \
+            .groupBy("platform", id_col, F.to_date("crawl_time").alias("day"), F.window("_ts", "1 day").alias("w")) \
+            .agg(F.min(seq).alias(seq)).select("platform", id_col, "day", seq)
+
+    def smallest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("platform", id_col, "day").agg(F.min(seq).alias(seq))
+
+    daily(spark.createDataFrame([], schema)).write.mode("ignore").parquet(f"{table}/version=0")
+    stream = daily(SU.file_stream(spark, source_dir, schema, max_files_per_trigger))
+    SU.finish(SU.start_batches(stream, lambda batch, n: TB.write_version(batch, table, n, smallest), checkpoint_dir,
+                               output_mode="update"))
+    return TB.newest_version(spark, table)
