@@ -75,6 +75,46 @@ def canonical(url) -> Column:
     return let(strip_ws(_c(url)), stripped)
 
 
+def unified_escapes(url) -> Column:
+    """The url with one spelling for every character, so that equal addresses compare equal.
+
+    Escaped letters, digits and ``-._~`` are decoded, other escapes get upper-case digits,
+    blanks and characters beyond ASCII are escaped as UTF-8, and a '%' that
+    escapes nothing becomes '%25'.  Applying it twice changes nothing.
+    """
+    def unified(part):
+        char = F.char(F.conv(F.substring(part, 2, 2), 16, 10).cast("int"))
+        escape = F.when(char.rlike(r"^[A-Za-z0-9._~-]$"), char).otherwise(F.upper(part))
+        return F.when(part.rlike(r"^%[0-9A-Fa-f]{2}$"), escape).when(part == "%", F.lit("%25")) \
+            .when(part.rlike(r"^[!-~]"), part) \
+            .otherwise(F.regexp_replace(F.hex(F.encode(part, "UTF-8")), "(..)", "%$1"))
+
+    parts = F.regexp_extract_all(_c(url), F.lit(r"%[0-9A-Fa-f]{2}|%|[!-$&-~]+|[^!-~]+"), F.lit(0))
+    return F.array_join(F.transform(parts, unified), "")
+
+
+def resolved(href, base) -> Column:
+    """Address of a link on the page ``base``: '?page=2' replaces the query, other relative links the last path segment."""
+    def without_dots(path):
+        steps = F.split(path, "/")
+        kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, s: F.when(s == ".", done)
+                           .when(s == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+                           .otherwise(F.concat(done, F.array(s))))
+        end = F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise("")
+        return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.array_join(kept, "/"), end)).otherwise(path)
+
+    link, page = strip_ws(without_fragment(href)), without_fragment(base)
+    site, file = origin(page), F.regexp_replace(page, r"\?.*$", "")
+    path = F.regexp_replace(file, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")
+    folder = F.when(path == "", F.lit("/")).otherwise(F.regexp_replace(path, r"[^/]*$", ""))
+    whole = F.when(link.startswith("/"), link).otherwise(F.concat(folder, link))
+    query = F.regexp_extract(whole, r"(\?.*)$", 1)
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link).when(link == "", page)
+            .when(link.startswith("//"), F.concat(F.substring_index(site, "//", 1), link))
+            .when(link.startswith("?"), F.concat(file, link))
+            .otherwise(F.concat(site, let(F.regexp_replace(whole, r"\?.*$", ""), without_dots), query)))
+
+
 def request_fingerprint(method, url) -> Column:
     """sha1 of '{"body": "", "method": "M", "url": "C"}' with C the canonical url."""
     return F.sha1(F.concat(F.lit('{"body": "", "method": "'), _c(method),

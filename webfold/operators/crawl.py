@@ -142,6 +142,17 @@ def unseen_requests(frontier: DataFrame, seen_fps: DataFrame) -> DataFrame:
     return marked.where(F.col("bypass_seen") | F.col("_seen").isNull()).drop("_seen")
 
 
+def store_seen(fingerprints: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Add fetched fingerprints to the stored seen set ``table``, bucketed by fingerprint, and return it.
+
+    Each run appends its own.  The table is already dealt by fingerprint, so a join with it
+    (see :func:`unseen_requests`) shuffles the frontier only, however many requests were ever made.
+    """
+    fingerprints.select("fingerprint").write.mode("append").format("parquet") \
+        .bucketBy(buckets, "fingerprint").sortBy("fingerprint").saveAsTable(table)
+    return fingerprints.sparkSession.table(table)
+
+
 def run_mode_plan(frontier: DataFrame, seen: DataFrame, raw: DataFrame, full_refresh: bool) -> DataFrame:
     """Full refresh: the whole frontier.  Incremental: what the seen set (minus failures) lacks."""
     if full_refresh:

@@ -94,7 +94,8 @@ def board_directory(raw: DataFrame, exclude=("Trash",), site: Site = FORUM) -> D
 
 
 def strip_page_suffix(url_col) -> F.Column:
-    return F.regexp_replace(url_col, r"page-[0-9]+$", "")
+    """The url without its fragment and a trailing 'page-N'."""
+    return F.regexp_replace(urls.without_fragment(url_col), r"page-[0-9]+$", "")
 
 
 def last_page(html_col) -> F.Column:
@@ -137,10 +138,11 @@ def topic_urls(html_col, site: Site = FORUM) -> F.Column:
 
 # -- topic lists -------------------------------------------------------------
 
-def topic_list_rows(raw: DataFrame, site: Site = FORUM) -> DataFrame:
-    """One partial topic record per ``div.structItem`` on topic-list pages."""
-    pages = ok_captures(raw, "topic_list").select("capture_seq", "url", "html")
-    df = pages.select("capture_seq", "url", F.posexplode(H.blocks("html", _STRUCT_ITEM)).alias("pos", "b"))
+def topic_list_rows(raw: DataFrame, site: Site = FORUM, carry=()) -> DataFrame:
+    """One partial topic record per ``div.structItem`` on topic-list pages
+    (capture columns named in ``carry`` are passed through)."""
+    pages = ok_captures(raw, "topic_list").select("capture_seq", "url", *carry, "html")
+    df = pages.select("capture_seq", "url", *carry, F.posexplode(H.blocks("html", _STRUCT_ITEM)).alias("pos", "b"))
     title_div = H.find("b", r'(?s)<div class="structItem-title">(.*?)</div>')
     title_a = H.find(title_div, r'(?s)(<a [^>]*>.*?</a>)')
     href = H.attr(H.find(title_a, r"^(<a [^>]*>)"), "href")
@@ -167,7 +169,7 @@ def topic_list_rows(raw: DataFrame, site: Site = FORUM) -> DataFrame:
         text.count_text(replies).alias("commented_count"),
         text.count_text(views).alias("clicks_times"),
         tags.alias("tags"),
-        F.regexp_extract("url", r"/forums/([^/?#]*)", 1).alias("board"))
+        F.regexp_extract("url", r"/forums/([^/?#]*)", 1).alias("board"), *carry)
 
 
 REQUIRED_TOPIC_FIELDS = ["post_id", "title", "user_id", "publish_time"]

@@ -4,7 +4,7 @@ record."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from webfold.functions import html as H
@@ -82,17 +82,18 @@ def listing_goods_urls(html_col, site: Site = MARKET) -> F.Column:
         H.find(F.get(H.find_all(tr, r"(?s)<td\b[^>]*>(.*?)</td>", 1), 0), r"(<a\b[^>]*>)"), "href")))
 
 
-def _listing_cells(raw: DataFrame) -> DataFrame:
-    pages = ok_captures(raw, "market_list", complete=True).select("capture_seq", "html")
-    df = pages.select("capture_seq", F.posexplode(_listing_rows(F.col("html"))).alias("p", "tr"))
+def _listing_cells(raw: DataFrame, carry=()) -> DataFrame:
+    pages = ok_captures(raw, "market_list", complete=True).select("capture_seq", *carry, "html")
+    df = pages.select("capture_seq", *carry, F.posexplode(_listing_rows(F.col("html"))).alias("p", "tr"))
     cells = H.find_all("tr", r"(?s)<td\b[^>]*>(.*?)</td>", 1)
-    return df.select("capture_seq", (F.col("p") + 1).cast("int").alias("position"),
+    return df.select("capture_seq", *carry, (F.col("p") + 1).cast("int").alias("position"),
                      *[F.get(cells, i).alias(f"c{i + 1}") for i in range(5)])
 
 
-def market_listing_rows(raw: DataFrame, site: Site = MARKET) -> DataFrame:
-    """Partial goods records from the rows of the second tbody of listing pages."""
-    df = _listing_cells(raw)
+def market_listing_rows(raw: DataFrame, site: Site = MARKET, carry=()) -> DataFrame:
+    """Partial goods records from the rows of the second tbody of listing pages
+    (capture columns named in ``carry`` are passed through)."""
+    df = _listing_cells(raw, carry)
     link = H.find("c1", r'(?s)(<a\b[^>]*>.*?</a>)')
     href = H.attr(H.find(link, r"^(<a\b[^>]*>)"), "href")
     img = H.attr(H.find("c1", r"(<img\b[^>]*>)"), "src")
@@ -113,7 +114,7 @@ def market_listing_rows(raw: DataFrame, site: Site = MARKET) -> DataFrame:
         F.when(ship.contains(" / "), text.strip_ws(H.after(ship, " / "))).alias("ship_to"),
         text.squash_spaces(text.inner_text("c4")).alias("price"),
         text.inner_text(H.find(vendor_link, r"(?s)^<a\b[^>]*>(.*)</a>$")).alias("user_name"),
-        text.strip_ws(text.inner_text(vendor_rest)).alias("vendor_rank"))
+        text.strip_ws(text.inner_text(vendor_rest)).alias("vendor_rank"), *carry)
 
 
 def listing_price_texts(raw: DataFrame) -> DataFrame:
@@ -224,8 +225,8 @@ def goods_assemble(listing: DataFrame, detail: DataFrame, feedback: DataFrame) -
         F.col("d.uuid").alias("uuid"), "goods_id",
         F.coalesce("d.goods_name", "l.goods_name").alias("goods_name"),
         F.coalesce("d.user_name", "l.user_name").alias("user_name"),
-        F.col("l.crawl_category").alias("crawl_category"),
-        F.col("l.price").alias("price"), F.col("l.ship_from").alias("ship_from"),
+        F.coalesce("d.product_type", "l.crawl_category").alias("crawl_category"),
+        F.col("l.crawl_category").alias("category_path"), F.col("l.price").alias("price"), F.col("l.ship_from").alias("ship_from"),
         F.col("l.ship_to").alias("ship_to"), F.col("l.vendor_rank").alias("vendor_rank"),
         F.col("l.image_url").alias("image_url"), F.col("d.goods_info").alias("goods_info"),
         F.col("d.sku_quantify").alias("sku_quantify"), F.col("d.goods_browse_count").alias("goods_browse_count"),
@@ -241,15 +242,14 @@ def goods_table(listing: DataFrame, detail: DataFrame, feedback: DataFrame, site
     is the item page's product type, else the listing's category path.
     """
     assembled = goods_assemble(listing, detail, feedback)
-    listed = _latest(listing.select("goods_id", "capture_seq", "position", "goods_url",
-                                    F.col("crawl_category").alias("category_path")), "goods_id", ["capture_seq", "position"])
+    listed = _latest(listing.select("goods_id", "capture_seq", "position", "goods_url"), "goods_id", ["capture_seq", "position"])
     page = _latest(detail.select("goods_id", "capture_seq", urls.origin("url").alias("domain"), "crawl_time"),
                    "goods_id", ["capture_seq"])
     image = F.concat(F.md5("image_url"), F.lit(".jpg"))
-    j = assembled.drop("crawl_category").join(listed, "goods_id").join(page.drop("capture_seq"), "goods_id")
+    j = assembled.join(listed, "goods_id").join(page.drop("capture_seq"), "goods_id")
     return j.select(
         "uuid", F.lit(site.platform).alias("platform"), "goods_id", F.col("goods_url").alias("url"), "goods_name",
-        "goods_info", "user_name", "vendor_rank", F.coalesce("product_type", "category_path").alias("crawl_category"),
+        "goods_info", "user_name", "vendor_rank", "crawl_category",
         "category_path", "product_type", "price", F.col("ship_from").alias("goods_area"),
         F.col("ship_to").alias("goods_ship_to"),
         F.when(F.col("image_url").isNotNull(), F.create_map(image, F.col("image_url"))).alias("images"),
@@ -268,3 +268,36 @@ def vendor_feedback(assembled: DataFrame) -> DataFrame:
         F.count(F.when(F.col("r.manner") == "Negative", F.lit(1))).alias("neg"))
     return g.select("user_name", "items", "reviews", "buyers",
                     F.when(F.col("reviews") > 0, F.col("neg") / F.col("reviews")).alias("negative_share"))
+
+
+def vendor_standing(raw: DataFrame) -> DataFrame:
+    """Level and feedback score of every vendor on each day that listings show them, with the change of the score.
+
+    Both are read from the day's last listing row, such as '(Level 3) 97.3%'; a value that it lacks stays NULL.
+    """
+    rows = market_listing_rows(raw, carry=("crawl_time",)).where(F.col("user_name").isNotNull())
+    days = rows.groupBy("user_name", F.to_date("crawl_time").alias("day")).agg(
+        F.countDistinct("goods_id").alias("items"), F.max_by("vendor_rank", F.struct("capture_seq", "position")).alias("rank"))
+    score = H.find("rank", r"([0-9]+(?:\.[0-9]+)?)\s*%").try_cast("decimal(7,4)")
+    before = F.lag("feedback_score").over(Window.partitionBy("user_name").orderBy("day"))
+    return days.select("user_name", "day", "items", H.find("rank", r"(?i)level\s*([0-9]+)").try_cast("int").alias("level"),
+                       score.alias("feedback_score")) \
+        .withColumn("score_change", (F.col("feedback_score") - before).cast("decimal(8,4)"))
+
+
+def market_turnover(assembled: DataFrame) -> DataFrame:
+    """What each vendor has sold in each top category, from the US dollar amounts in the reviews of their items.
+
+    Every review is one sale; those without a dollar amount are counted as ``unpriced``.
+    """
+    amount, currency = text.price_parts(F.regexp_replace("r.consumption", r"\s", ""))
+    category = F.coalesce(text.strip_ws(F.substring_index("category_path", ">>", 1)), F.lit(""))
+    usd = F.when(currency == "USD", amount)
+    sold = assembled.where(F.col("user_name").isNotNull()) \
+        .select(category.alias("category"), "user_name", "goods_id", F.explode_outer("reviews").alias("r"))
+    vendors = sold.groupBy("category", "user_name").agg(
+        F.countDistinct("goods_id").alias("items"), F.count("r").alias("sales"),
+        F.count(F.when(F.col("r").isNotNull() & usd.isNull(), 1)).alias("unpriced"),
+        F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(28,8)").alias("turnover_usd"))
+    total = F.sum("turnover_usd").over(Window.partitionBy("category"))
+    return vendors.withColumn("category_share", F.when(total > 0, F.col("turnover_usd").cast("double") / total.cast("double")))

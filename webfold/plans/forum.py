@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webfold.operators import forum as FR
+from webfold.operators import members as MB
 from webfold.operators import reports as R
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
@@ -89,3 +90,13 @@ def thread_sizes(spark: SparkSession, base: str) -> DataFrame:
 def reply_graph(spark: SparkSession, base: str) -> DataFrame:
     msgs = FR.thread_messages_full(S.raw_pages(spark, base))
     return R.reply_graph(FR.quote_edges(msgs, carry=("user_id",)))
+
+
+def member_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Every forum member seen anywhere in the captures."""
+    return MB.member_directory(S.raw_pages(spark, base))
+
+
+def posting_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Hours of the week in which the forum is busy."""
+    return MB.posting_hours(S.raw_pages(spark, base))

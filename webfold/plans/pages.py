@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webfold.functions import text
 from webfold.operators import history as HI
 from webfold.operators import fold as FO
+from webfold.operators import links as LK
 from webfold.operators import pages as P
 from webfold.operators import tables as TB
 from webfold.session import scratch_path
+from webfold.sources import files as SF
 from webfold.sources import tables as S
 
 
@@ -91,7 +94,6 @@ def retry_eligible(spark: SparkSession, base: str) -> DataFrame:
 
 def entity_decode(spark: SparkSession, base: str) -> DataFrame:
     """Distinct raw page titles with their character references decoded."""
-    from webfold.functions import text
     titles = S.raw_pages(spark, base).where(F.col("html").isNotNull()) \
         .select(P.page_title("html").alias("raw")).where(F.col("raw").isNotNull()).distinct()
     return titles.select("raw", text.decode_entities("raw", full=True).alias("value"))
@@ -105,3 +107,16 @@ def page_versions(spark: SparkSession, base: str) -> DataFrame:
 def site_records(spark: SparkSession, base: str) -> DataFrame:
     """One complete record per crawled site, written as the current site table."""
     return TB.write_table(HI.site_records(S.raw_pages(spark, base)), scratch_path(spark, "site_records"))
+
+
+def link_index(spark: SparkSession, base: str) -> DataFrame:
+    """Who links to each address of the crawl, and whether it was captured."""
+    return LK.link_index(S.raw_pages(spark, base))
+
+
+def page_dump_ingest(spark: SparkSession, folder: str, listed: DataFrame) -> DataFrame:
+    """Page records of raw HTML files, each in its own character set, written as a table."""
+    pages = SF.page_files(spark, folder, listed)
+    return TB.write_table(pages.select("*", P.page_title("html").alias("title"),
+                                       text.visible_text("html", full_entities=False).alias("text")),
+                          scratch_path(spark, "page-dump"))
