@@ -45,6 +45,14 @@ def test_bundles_are_plain_zstandard_files(spark):
     assert text.count(b"WARC/1.1\r\n") == len(rows)
 
 
+def test_large_ids_survive(spark):
+    for others in ([], [(None, "u", "y" * 2000)]):
+        rows = [(2 ** 60 + 1, "u", "x" * 2000), (2 ** 60 + 3, "u", "x" * 2000), (2 ** 60 + 5, "u", "small"), *others]
+        index = warc.write_archive(spark.createDataFrame(rows, PAGES).coalesce(1), scratch_path(spark, "warc-test"))
+        got = {(r["page_id"], r["refers_to"]) for r in warc.read_archive(index).collect()}
+        assert got == {(2 ** 60 + 1, 2 ** 60 + 3), (2 ** 60 + 3, None), (2 ** 60 + 5, None), *[(None, None) for _ in others]}
+
+
 def test_no_pages(spark):
     _, table = pages(spark)
     assert warc.read_archive(warc.write_archive(table.where("false"), scratch_path(spark, "warc-test"))).count() == 0

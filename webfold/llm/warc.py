@@ -33,11 +33,11 @@ READ = 1 << 26
 #: Numbers that mark the seek table's frame and its end.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-INDEX = "page_id long, bundle string, frame int, start long, length long"
+INDEX = "page_id string, bundle string, frame int, start long, length long"
 
 
 def record_name(page_id) -> str:
-    return f"<urn:x-page:{'' if page_id is None else int(page_id)}>"
+    return f"<urn:x-page:{'' if page_id is None else page_id}>"
 
 
 def warc_record(page_id, url: str | None, payload: bytes, size: int, digest: str, refers_to, date: str) -> bytes:
@@ -135,28 +135,28 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:0
         F.max("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and first_id is not null"),
         scratch_path(pages.sparkSession, "warc-shared"))
     again = F.col("first_id").isNotNull() & (F.col("size") >= REVISIT) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
+    # ids travel as text: pandas would turn whole numbers beside nulls into floats and round large ones
     planned = rows.join(shared.drop("n"), "digest", "left").select(
-        "page_id", "url", F.when(~again, F.col("html")).alias("html"), "size", "digest",
-        F.when(again, F.col("first_id")).alias("refers_to"))
+        F.col("page_id").cast("string"), "url", F.when(~again, F.col("html")).alias("html"), "size", "digest",
+        F.when(again, F.col("first_id")).cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundle = None
         for batch in batches:
             places = []
-            known = lambda v: None if pd.isna(v) else int(v)
             for page, url, text, size, digest, refers in batch.itertuples(index=False):
                 if bundle is None or bundle.written > BUNDLE:
                     if bundle:
                         bundle.close()
                     bundle = BundleWriter(folder)
-                record = warc_record(known(page), url, (text or "").encode(), size, digest, known(refers), date)
-                places.append((known(page), bundle.name, *bundle.add(record)))
-            out = pd.DataFrame(places, columns=["page_id", "bundle", "frame", "start", "length"])
-            yield out.astype({"page_id": "Int64"})
+                record = warc_record(page, url, (text or "").encode(), size, digest, refers, date)
+                places.append((page, bundle.name, *bundle.add(record)))
+            yield pd.DataFrame(places, columns=["page_id", "bundle", "frame", "start", "length"])
         if bundle:
             bundle.close()
 
-    return write_table(planned.mapInPandas(write, INDEX), scratch_path(pages.sparkSession, "warc-index"))
+    index = planned.mapInPandas(write, INDEX).withColumn("page_id", F.col("page_id").cast("long"))
+    return write_table(index, scratch_path(pages.sparkSession, "warc-index"))
 
 
 def read_archive(index: DataFrame) -> DataFrame:
@@ -176,20 +176,20 @@ def read_archive(index: DataFrame) -> DataFrame:
                 if k != number:
                     number, frame = k, bundle.frame(k)
                 warc, http, payload = parse_record(frame[start:start + length])
-                page = lambda key: int(warc[key][12:-1]) if warc.get(key, "<urn:x-page:>")[12:-1] else None
+                page = lambda key: warc.get(key, "")[12:-1] or None
                 if warc["WARC-Type"] == "response":
                     size, digest = len(payload), hashlib.sha1(payload).hexdigest()
                 else:
                     size, payload = int(http["Content-Length"]), None
                     digest = base64.b32decode(warc["WARC-Payload-Digest"][5:]).hex()
                 found.append((page("WARC-Record-ID"), size, digest, warc["WARC-Type"], page("WARC-Refers-To"), payload))
-            out = pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+            yield pd.DataFrame(found, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                                                "payload"])
-            yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     # the index is small beside the records, so tasks are dealt by the records' bytes
     tasks = (index.agg(F.sum("length")).first()[0] or 0) // READ + 1
     return index.select("bundle", "frame", "start", "length").repartition(tasks, "bundle", "frame") \
         .sortWithinPartitions("bundle", "frame", "start") \
-        .mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
-                           "refers_to long, payload binary")
+        .mapInPandas(read, "page_id string, payload_bytes long, payload_digest string, record_type string, "
+                           "refers_to string, payload binary") \
+        .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
