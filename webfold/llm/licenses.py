@@ -9,7 +9,7 @@ up one licence notice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _GNU = "is free software you can redistribute it and or modify it under the terms of the gnu {} license "
@@ -118,26 +118,21 @@ def _pattern(sentences: list[str]) -> str:
 
 
 def license_sentences(docs: DataFrame, known: list[tuple[str, str]]) -> DataFrame:
-    """``(doc_id, found)``: the known sentences of each text that has any, in order, as ``(at, sentence_id)``.
+    """``(row, doc_id, nth, sentence_id, at)``: the known sentences of each text, one row each, numbered in order.
 
     ``at`` counts sentences from 0; a known sentence is one, however many lines it takes.
     """
     pattern = _pattern([s for _, s in known])
     names = F.create_map(*[F.lit(x) for name, s in dict((s, n) for n, s in known).items() for x in (name, s)])
-    hits = docs.select("doc_id", F.lower("text").alias("_text")) \
+    hits = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.lower("text").alias("_text")) \
         .withColumn("_hits", F.regexp_extract_all("_text", F.lit(pattern), F.lit(0))).where(F.size("_hits") > 0)
-    # sentence ends in the text before each hit
+    # sentence ends in the text before each hit and after the one before it
     ends = F.transform(F.split("_text", pattern), lambda part: F.size(F.split(part, SENTENCE_END)) - 1)
-    at = lambda i: F.aggregate(F.slice("_ends", 1, i + 1), F.lit(0), lambda total, n: total + n)
-    return hits.withColumn("_ends", ends).select("doc_id", F.transform("_hits", lambda hit, i: F.struct(
-        at(i).alias("at"), names[normalised(hit)].alias("sentence_id"))).alias("found"))
-
-
-def _matches(name: str, ids: list[str]) -> Column:
-    """Every place in ``found`` where the identifiers of one rule follow each other."""
-    here = lambda i: F.slice(F.col("found.sentence_id"), i, F.lit(len(ids))) == F.lit(ids)
-    return F.transform(F.filter(F.sequence(F.lit(1), F.size("found")), here), lambda i: F.struct(
-        F.lit(name).alias("license"), F.element_at(F.col("found"), i)["at"].alias("at")))
+    each = hits.select("row", "doc_id", F.posexplode(F.arrays_zip(F.col("_hits").alias("hit"), ends.alias("ends"))).alias("nth", "h")) \
+        .where("h.hit is not null")
+    so_far = Window.partitionBy("row").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    return each.select("row", "doc_id", "nth", names[normalised(F.col("h.hit"))].alias("sentence_id"),
+                       F.sum("h.ends").over(so_far).alias("at"))
 
 
 def license_scan(docs: DataFrame, known: DataFrame | None = None, rules: list | None = None) -> DataFrame:
@@ -151,8 +146,9 @@ def license_scan(docs: DataFrame, known: DataFrame | None = None, rules: list |
     own and their matches add up by id; other columns are ignored.
     """
     table = SENTENCES if known is None else [tuple(r) for r in known.select("sentence_id", "sentence").collect()]
-    listed = license_sentences(docs, table)
-    hits = [_matches(name, ids) for name, ids in rules or RULES]
-    return listed.select("doc_id", F.explode(F.concat(*hits)).alias("hit")) \
-        .groupBy("doc_id", "hit.license") \
-        .agg(F.count("*").alias("n_matches"), F.min("hit.at").cast("long").alias("first_sentence"))
+    rules = rules or RULES
+    order = Window.partitionBy("row").orderBy("nth")
+    following = F.array(*[F.lead("sentence_id", k).over(order) for k in range(max(len(ids) for _, ids in rules))])
+    matched = F.array_compact(F.array(*[F.when(F.slice("ids", 1, len(ids)) == F.lit(ids), F.lit(name)) for name, ids in rules]))
+    return license_sentences(docs, table).withColumn("ids", following).select("doc_id", "at", F.explode(matched).alias("license")) \
+        .groupBy("doc_id", "license").agg(F.count("*").alias("n_matches"), F.min("at").cast("long").alias("first_sentence"))
