@@ -62,6 +62,20 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert sum(words.values()) == sum(taken.values())
 
 
+def test_the_mix_does_not_depend_on_storage(spark):
+    _, _, docs = corpus(spark)
+    taken = [sorted((r["doc_id"], r["taken"]) for r in mix_sources(docs.repartition(n)).collect()) for n in (2, 7)]
+    assert taken[0] == taken[1]
+
+
+def test_very_many_small_sources_reach_their_targets(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("s%04d", "id").alias("source"),
+                                    F.repeat(F.lit("word "), 50).alias("text"))
+    rows = mix_sources(docs).collect()
+    assert len(rows) == 3000 and all(abs(r["taken"] - r["target"]) <= 1 for r in rows)
+    assert {round(r["target"], 2) for r in rows} == {93.75, 37.5, 18.75}
+
+
 def test_permutation_is_one_for_any_length(spark):
     for n in (1, 2, 7, 128, 1000):
         got = spark.range(n).select(permuted(F.col("id"), F.lit(n).cast("long"), F.lit(1)).alias("x")).collect()
