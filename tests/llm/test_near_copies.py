@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 
 from tests.llm.rows import documents, odd_texts, sentence
@@ -40,13 +41,17 @@ def test_groups_equal_brute_force(spark, extra):
     assert len(set(want.values())) < len(texts) - 10
 
 
-def test_one_of_each_group_stays_and_rows_without_id_all_stay(spark):
+def test_one_row_of_each_group_stays(spark):
+    """Repeated ids and missing ones are rows like any other: only copies go, whatever their id."""
     docs = documents(spark, ["a b c d", "a b c d", "something else here", None, ""])
-    docs = docs.unionByName(docs.where("doc_id = 0")).unionByName(docs.where("doc_id = 1").selectExpr(
-        "cast(null as long) doc_id", "text", "lang", "source", "n_chars"))
+    row = lambda where, doc_id, text: docs.where(where).selectExpr(f"{doc_id} doc_id", f"{text} text", "lang", "source", "n_chars")
+    docs = docs.unionByName(docs.where("doc_id = 0")).unionByName(row("doc_id = 1", "cast(null as long)", "text")) \
+        .unionByName(row("doc_id = 2", "doc_id", "'words of a text of its own'")) \
+        .unionByName(row("doc_id = 2", "cast(null as long)", "'no id and no copy anywhere'")) \
+        .withColumns({"_kept": F.lit(1), "row": F.lit("x"), "component_id": F.lit(2)})
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [0, 2, 3, None]
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [0, 2, 2, 3, None]
 
 
 def test_empty_table_and_odd_distance(spark):

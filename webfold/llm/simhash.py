@@ -102,13 +102,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id; columns stay as they are.
+    """Keep one row of each near-duplicate group, the one with the smallest id (null last); columns stay as they are.
 
-    Documents without an id can't be told apart and all stay.  Of several rows with
-    the kept id one stays.
+    Rows are numbered in a written table and decided on by that number, so rows that
+    share an id or have none count as documents of their own.
     """
-    keep = simhash_groups(docs, shingle_words, max_bits).where("doc_id = component_id") \
-        .select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id is not null")
-    return named.join(keep, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"]) \
-        .unionByName(docs.where("doc_id is null"))
+    spark = docs.sparkSession
+    rows = write_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                       scratch_path(spark, "numbered"))
+    texts = rows.select("row", F.col("doc.text").alias("text"))
+    groups = simhash_groups(texts, shingle_words, max_bits, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), F.col("row"))
+    kept = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id") \
+        .agg(F.min_by("row", "order").alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
