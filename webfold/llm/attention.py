@@ -34,16 +34,19 @@ def projections(size: int, seed: int = 7) -> np.ndarray:
     return np.rint(np.random.default_rng(seed).normal(size=(2, size, NEAR // 2)) * 64).astype(np.int32)
 
 
-def add_neighbours(sums: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-    """Add to each id's row of ``sums`` the vectors of its left and right neighbours in ``ids``."""
-    for k in range(0, len(ids) - 1, 1 << 16):  # in parts, to need little memory
-        part = ids[k:k + (1 << 16) + 1]
-        for side, own, other in ((0, part[1:], part[:-1]), (1, part[:-1], part[1:])):
+def add_neighbours(sums: np.ndarray, left: np.ndarray, right: np.ndarray, times: np.ndarray, vectors: np.ndarray) -> None:
+    """Add to each id's row of ``sums`` the vectors of its left and right neighbours; pair k occurs ``times[k]`` times."""
+    pairs, place = np.unique(left * len(sums) + right, return_inverse=True)
+    times = np.bincount(place, times).astype(np.int64)
+    left, right = np.divmod(pairs, len(sums))
+    for k in range(0, len(pairs), 1 << 16):  # in parts, to need little memory
+        part = slice(k, k + (1 << 16))
+        for side, own, other in ((0, right[part], left[part]), (1, left[part], right[part])):
             order = np.argsort(own, kind="stable")
             keys = own[order]
             first = np.flatnonzero(np.diff(keys, prepend=-1))
             half = slice(side * NEAR // 2, (side + 1) * NEAR // 2)
-            sums[keys[first], half] += np.add.reduceat(vectors[side][other[order]], first)
+            sums[keys[first], half] += np.add.reduceat(vectors[side][other[order]] * times[part][order, None], first)
 
 
 def group_ids(sums: np.ndarray, seen: np.ndarray, begins: np.ndarray, rounds: int = 12) -> np.ndarray:
