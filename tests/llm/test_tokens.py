@@ -38,3 +38,15 @@ def test_round_trip_of_odd_rows(spark):
         assert sums[i]["decoded_sha256"] == hashlib.sha256(raw).hexdigest()
         assert sums[i]["ids_sha256"] == hashlib.sha256(ids.tobytes()).hexdigest()
     assert tokens.round_trip(docs.where("false"), file).count() == 0
+
+
+def test_words_encoded_together_have_the_ids_they_have_alone():
+    # made-up words with every kind of white space that is no word boundary, signs, digits and long runs
+    rng = random.Random(5)
+    parts = ["ab", "Zug", "\u00a0", "\u2003", "\x85", "'s", "'", "12", "\u00e9\u00e8", "\u4e2d\u6587", "\x1c", "--", "\u0301", "\x00"]
+    words = ["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(3000)] + ["long" * 30_000, "x"]
+    own = tokens.codec(tokens.default_rank_file())
+    ids, sizes = own.encode_words(words)
+    alone = [own.encode(" " + w).tolist() for w in words]
+    assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == [i for a in alone for i in a]
+    assert [len(x) for x in own.encode_words([])] == [0, 0]

@@ -1,10 +1,10 @@
 """A small causal self-attention model over subword ids, trained with numpy.
 
-One attention layer and one hidden layer read the last ids and predict the
-class of the next id; within its class an id has its share of the corpus.
-Classes are groups of ids with similar neighbours.  Ids that begin a word and
-ids that continue one are in separate classes, so the chance that a word ends
-is the sum over the first kind.
+One attention layer and one hidden layer read the last ids and predict the next
+id in steps: whether it begins a word, its class among those of that kind, and
+within the class its share of the corpus.  Classes are groups of ids with
+similar neighbours.  The first step is also the chance that a word ends, and
+only the classes of one kind are worked out for each id.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ CLASSES = BEGIN + INSIDE
 NEAR = 48
 #: Largest exponent; keeps sums finite.
 LIMIT = np.float32(60)
-#: Sums over the classes of word beginnings and over all classes.
-SUMS = np.stack([np.arange(CLASSES) < BEGIN, np.ones(CLASSES)], 1).astype(np.float32)
+#: Classes of each kind: continuations, and word beginnings.
+KINDS = (slice(BEGIN, CLASSES), slice(0, BEGIN))
 
 
 def windows(length: int) -> np.ndarray:
@@ -71,22 +71,24 @@ def group_ids(sums: np.ndarray, seen: np.ndarray, begins: np.ndarray, rounds: in
 
 
 class Attention:
-    """Weights of the model; :meth:`forward` gives class chances for batches of windows."""
+    """Weights of the model: :meth:`read` reads windows of ids, :meth:`chances` tells how likely the next ones were.
+
+    The last column of the output weights tells whether the next id begins a word.
+    """
 
     def __init__(self, vocabulary: int, seed: int = 7):
         rng = np.random.default_rng(seed)
         make = lambda *shape: (rng.normal(size=shape) * (0.5 / np.sqrt(shape[0]))).astype(np.float32)
         self.w = {"ids": (rng.normal(size=(vocabulary, SIZE)) * 0.3).astype(np.float32),
                   "places": make(WINDOW, SIZE), "query": make(SIZE, SIZE), "key": make(SIZE, SIZE),
-                  "value": make(SIZE, SIZE), "up": make(2 * SIZE, HIDDEN), "out": make(HIDDEN, CLASSES),
-                  "bias": np.zeros(CLASSES, np.float32)}
+                  "value": make(SIZE, SIZE), "up": make(2 * SIZE, HIDDEN), "out": make(HIDDEN, CLASSES + 1),
+                  "bias": np.zeros(CLASSES + 1, np.float32)}
         self.seen = np.tri(WINDOW, dtype=np.float32)
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """Weight of each class after every id of windows ``ids``, and the sums of the weights.
+    def read(self, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """What the model knows after every id of windows ``ids``, and the steps to it for :meth:`backward`.
 
-        An id sees itself and those before it.  The sums are those over the classes
-        of word beginnings and over all.  Sums run as products with ones, which is much
+        An id sees itself and those before it.  Sums run as products with ones, which is much
         faster than summing short rows.
         """
         w = self.w
@@ -99,22 +101,43 @@ class Attention:
         seen = a @ np.ones((ids.shape[1], 1), np.float32)
         both = np.concatenate([x, (a @ v) / seen], 2)
         h = np.maximum(both @ w["up"], 0)
-        p = h @ w["out"]
-        p += w["bias"]
-        np.minimum(p, LIMIT, out=p)
-        np.exp(p, out=p)
-        return p, p @ SUMS, (x, q, k, v, a, seen, both, h)
-
-    def backward(self, ids: np.ndarray, p: np.ndarray, kept: tuple, target: np.ndarray) -> dict:
-        """Gradients of the mean log loss of the true classes; overwrites ``p``."""
+        return h, (x, q, k, v, a, seen, both, h)
+
+    def chances(self, h: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For rows ``h`` of :meth:`read`, the chance of each one's next class, and of a word beginning there."""
+        out, bias = self.w["out"], self.w["bias"]
+        begins = 1 / (1 + np.exp(-np.clip(h @ out[:, -1] + bias[-1], -LIMIT, LIMIT)))
+        chance = np.empty_like(begins)
+        for own, kind, share in ((target >= BEGIN, KINDS[0], 1 - begins), (target < BEGIN, KINDS[1], begins)):
+            rows = np.flatnonzero(own)
+            p = h[rows] @ np.ascontiguousarray(out[:, kind])
+            p += bias[kind]
+            np.minimum(p, LIMIT, out=p)
+            np.exp(p, out=p)
+            chance[rows] = share[rows] * p[np.arange(len(rows)), target[rows] - kind.start] / (p @ np.ones(p.shape[1], p.dtype))
+        return chance, begins
+
+    def loss(self, h: np.ndarray, target: np.ndarray) -> tuple[float, np.ndarray]:
+        """Mean log loss of the true classes, and its gradient by the outputs."""
+        h, target = h.reshape(-1, HIDDEN), target.ravel()
+        rows, begins = np.arange(len(target)), target < BEGIN
+        p = np.exp(np.clip(h @ self.w["out"] + self.w["bias"], -LIMIT, LIMIT))
+        p[:, -1] /= 1 + p[:, -1]
+        for own, other in ((~begins, KINDS[1]), (begins, KINDS[0])):
+            p[own, other] = 0
+        p[:, :-1] /= p[:, :-1].sum(1, keepdims=True)
+        losses = np.log(p[rows, target] + 1e-9) + np.log(np.where(begins, p[:, -1], 1 - p[:, -1]) + 1e-9)
+        p[rows, target] -= 1
+        p[:, -1] -= begins
+        return -losses.mean(), p / len(target)
+
+    def backward(self, ids: np.ndarray, p: np.ndarray, kept: tuple) -> dict:
+        """Gradients of all weights, from the gradient ``p`` by the outputs."""
         w, (x, q, k, v, a, seen, both, h) = self.w, kept
         a = a / seen
-        n = target.size
-        flat = p.reshape(n, -1)
-        flat[np.arange(n), target.ravel()] -= 1
-        p /= n
-        g = {"out": h.reshape(n, -1).T @ flat, "bias": flat.sum(0)}
-        dh = (p @ w["out"].T) * (h > 0)
+        n = len(p)
+        g = {"out": h.reshape(n, -1).T @ p, "bias": p.sum(0)}
+        dh = (p @ w["out"].T).reshape(h.shape) * (h > 0)
         g["up"] = both.reshape(n, -1).T @ dh.reshape(n, -1)
         dboth = dh @ w["up"].T
         dx, dread = dboth[..., :SIZE].copy(), dboth[..., SIZE:]
@@ -140,11 +163,10 @@ class Attention:
         for step in range(1, steps + 1):
             at = rng.integers(0, max(1, len(stream) - WINDOW), batch)[:, None] + np.arange(WINDOW + 1)
             ids = stream[np.minimum(at, len(stream) - 1)]
-            target = classes[ids[:, 1:]]
-            p, sums, kept = self.forward(ids[:, :-1])
-            p /= sums[..., 1:]
-            losses.append(-np.log(np.take_along_axis(p, target[..., None], 2) + 1e-9).mean())
-            g = self.backward(ids[:, :-1], p, kept, target)
+            h, kept = self.read(ids[:, :-1])
+            loss, p = self.loss(h, classes[ids[:, 1:]])
+            losses.append(loss)
+            g = self.backward(ids[:, :-1], p, kept)
             rows, now = g.pop("rows"), rate * min(1, 2 * (1 - step / (steps + 1)))
             for name, d in g.items():
                 at = rows if name == "ids" else slice(None)

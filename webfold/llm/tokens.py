@@ -27,6 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LONG = 1 << 16
 _RUN = re.compile(f"[{SPACE}]{{4096,}}")
+_ODD = re.compile(f"[{SPACE}]")
 _CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 
@@ -38,6 +39,8 @@ class Codec:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.size = max(ranks.values()) + 1
         self._spaced = [rank for token, rank in ranks.items() if token[:1] == b" "]
+        self._is_spaced = np.zeros(self.size, bool)
+        self._is_spaced[self._spaced] = True
         self._by_pattern = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._whole = tiktoken.Encoding("piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
@@ -57,6 +60,26 @@ class Codec:
             parts.append(np.array(self._whole.encode_ordinary(text[run.start():at]), "<u4"))
         return np.concatenate(parts + self._cut(text[at:]))
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each with a space before it, one after another, and the number of ids of each word.
+
+        Words hold no plain space.  The split pattern never joins two words, so all are encoded as one text, and ids
+        whose bytes begin with a space tell the words apart.  Words with other white space, which the pattern may
+        join to the space after them, are encoded one by one.
+        """
+        apart = [i for i, w in enumerate(words) if not w.isascii() and _ODD.search(w)]
+        whole = words.copy()
+        for i in apart:
+            whole[i] = "x"
+        ids = self.encode("".join(f" {w}" for w in whole))
+        first = np.flatnonzero(self._is_spaced[ids])
+        if apart:
+            parts = np.split(ids, first[1:])
+            for i in apart:
+                parts[i] = self.encode(" " + words[i])
+            return np.concatenate(parts), np.array([len(p) for p in parts])
+        return ids, np.diff(first, append=len(ids))
+
     def _cut(self, text: str) -> list[np.ndarray]:
         parts, at = [np.array([], "<u4")], 0
         while at < len(text):
