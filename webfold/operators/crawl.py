@@ -66,17 +66,13 @@ def frontier_union(sources: list[DataFrame]) -> DataFrame:
                     .alias("platform"), (F.col("b") == 1).alias("bypass_seen"), "depth")
 
 
-def page_requests(raw: DataFrame, exclude=("Trash",)) -> DataFrame:
-    """Requests found in captured pages, from one scan of ``raw``.
-
-    Boards named in ``exclude`` are left out.  Pagers are first reduced to the largest page
-    number of each list, so a list captured n times still gives each of its pages once.
+def requests_on_page(exclude=("Trash",)) -> F.Column:
+    """Requests found in one capture: array<struct<url, kind, bypass_seen, last>>, NULL where there are none.
 
     Each successful capture contributes by kind: home pages their board
-    links; board and thread pages every page of their pager; topic lists
-    their thread links; listing pages every listing page and, when complete,
-    each item and its feedback page.  Rows of each kind only evaluate their
-    own branch.
+    links, without boards named in ``exclude``; board and thread pages their list with the largest page number
+    of its pager; topic lists their thread links; listing pages their listing in the same way and, when complete,
+    each item and its feedback page.  Rows of each kind only evaluate their own branch.
     """
     from webfold.operators import forum, market
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
@@ -91,17 +87,23 @@ def page_requests(raw: DataFrame, exclude=("Trash",)) -> DataFrame:
         req(g, "goods", False), req(F.concat(g, F.lit("/feedback")), "feedback", False))))) \
         .otherwise(F.array().cast("array<struct<url:string,kind:string,bypass_seen:boolean,last:int>>"))
     boards = F.filter(forum.board_links(html), lambda b: ~b["board_name"].isin(list(exclude)))
-    reqs = (F.when(kind == "home", F.transform(boards, lambda b: req(b["board_url"], "board", False)))
-            .when(kind.isin("board", "thread"), F.array(
+    return (F.when(ok & (kind == "home"), F.transform(boards, lambda b: req(b["board_url"], "board", False)))
+            .when(ok & kind.isin("board", "thread"), F.array(
                 req(forum.strip_page_suffix(url), F.when(kind == "thread", F.lit("thread")).otherwise(F.lit("topic_list")),
                     False, forum.last_page(html))))
-            .when(kind == "topic_list", F.transform(forum.topic_urls(html), lambda u: req(u, "thread", False)))
-            .when(kind == "market_list", F.concat(
+            .when(ok & (kind == "topic_list"), F.transform(forum.topic_urls(html), lambda u: req(u, "thread", False)))
+            .when(ok & (kind == "market_list"), F.concat(
                 F.array(req(market.listing_base(url), "market_list", False, market.last_listing_page(html))),
                 items)))
-    pages = raw.where(ok & kind.isin("home", "board", "thread", "topic_list", "market_list")) \
-        .select("url", "page_kind", "html")
-    found = pages.select(F.explode(reqs).alias("r")).groupBy("r.url", "r.kind").agg(F.max("r.last").alias("last"))
+
+
+def each_request(pages: DataFrame) -> DataFrame:
+    """All requests of captures with their ``requests`` (see :func:`requests_on_page`).
+
+    Pagers are first reduced to the largest page number of each list, so a list captured n times still gives each
+    of its pages once.
+    """
+    found = pages.select(F.explode("requests").alias("r")).groupBy("r.url", "r.kind").agg(F.max("r.last").alias("last"))
     paged = F.col("last").isNotNull()
     each = found.select("url", "kind", "last", F.explode(F.sequence(F.lit(1), F.coalesce("last", F.lit(1)))).alias("page"))
     number = F.col("page").cast("string")
@@ -111,6 +113,12 @@ def page_requests(raw: DataFrame, exclude=("Trash",)) -> DataFrame:
                        .alias("bypass_seen"))
 
 
+def page_requests(raw: DataFrame, exclude=("Trash",)) -> DataFrame:
+    """Requests found in captured pages, from one scan of ``raw``."""
+    pages = raw.where(F.col("page_kind").isin("home", "board", "thread", "topic_list", "market_list"))
+    return each_request(pages.select(requests_on_page(exclude).alias("requests")))
+
+
 def discovered_sources(raw: DataFrame, seeds: DataFrame) -> list[DataFrame]:
     """Every request source: seeds, links found in pages (one scan) and member
     profile links (the latest link per member)."""
@@ -119,12 +127,34 @@ def discovered_sources(raw: DataFrame, seeds: DataFrame) -> list[DataFrame]:
     return [requests(seeds, "seed"), page_requests(raw), requests(profiles, "profile")]
 
 
+def crawl_log(raw: DataFrame) -> DataFrame:
+    """All that crawl planning and failure reports need of each capture, without its markup.
+
+    One row per capture: its columns but ``html``, whether and why it ``failed``, the ``requests`` found on it, the
+    ``authors`` of a thread page (user id and profile link, in page order), and the ``categories`` of a market home.
+    Written once when captures arrive, it spares later jobs the markup, which is nearly all of a capture's size.
+    """
+    from webfold.operators import forum, market
+    return P.with_outcome(raw).select(
+        *[c for c in raw.columns if c != "html"], "failed", "reason", requests_on_page().alias("requests"),
+        forum.page_authors().alias("authors"), market.page_categories().alias("categories"))
+
+
+def logged_sources(log: DataFrame, seeds: DataFrame) -> list[DataFrame]:
+    """The request sources of :func:`discovered_sources`, from a :func:`crawl_log`."""
+    from webfold.operators import forum
+    authors = log.select("capture_seq", F.posexplode("authors").alias("position", "a")) \
+        .select("capture_seq", "position", "a.user_id", F.col("a.href").alias("member_href"))
+    profiles = forum.user_links(authors).select(F.col("profile_url").alias("url"))
+    return [requests(seeds, "seed"), each_request(log), requests(profiles, "profile")]
+
+
 def seen_fingerprints(seen: DataFrame) -> DataFrame:
     return seen.select(urls.request_fingerprint(F.col("method"), F.col("url")).alias("fingerprint")).distinct()
 
 
-def failed_fingerprints(raw: DataFrame) -> DataFrame:
-    return raw.where(P.failed()).select(urls.get_fingerprint("url").alias("fingerprint")).distinct()
+def failed_fingerprints(captures: DataFrame) -> DataFrame:
+    return P.with_outcome(captures).where("failed").select(urls.get_fingerprint("url").alias("fingerprint")).distinct()
 
 
 def seen_minus_failed(seen: DataFrame, raw: DataFrame) -> DataFrame:

@@ -275,6 +275,16 @@ def reaction_counts(msgs: DataFrame) -> DataFrame:
     return msgs.select("capture_seq", "post_id", reaction_count("reactions").alias("thumbs_up"))
 
 
+def page_authors() -> F.Column:
+    """Members who wrote the messages of a complete thread page: array<struct<user_id, href>> in page order, no guests."""
+    page = (F.col("page_kind") == "thread") & (F.col("http_status") == 200) & H.ends_with_html_close("html")
+
+    def author(message):
+        user_id, _, href = _author(H.find(message, r'(?s)<h4 class="message-name">(.*?)</h4>'))
+        return F.struct(user_id.alias("user_id"), href.alias("href"))
+    return F.when(page, F.filter(F.transform(H.blocks("html", _ARTICLE), author), lambda a: a["href"].isNotNull()))
+
+
 def user_links(msgs: DataFrame, site: Site = FORUM) -> DataFrame:
     """One profile link per member seen as a message author, for the profile crawl.
 

@@ -31,6 +31,12 @@ def _category_items(html_col) -> F.Column:
         text.paren_count(H.find(li, r"(?s)(?:</a>)?[^(]*\(([^)]*)\)")).alias("goods_count")))
 
 
+def page_categories() -> F.Column:
+    """Category labels of a market home page, in page order."""
+    page = (F.col("page_kind") == "market_home") & (F.col("http_status") == 200) & F.col("html").isNotNull()
+    return F.when(page, F.transform(_category_items("html"), lambda c: c["label"]))
+
+
 def site_goods_total(raw: DataFrame, carry=()) -> DataFrame:
     """Per market home capture: total of the category counts and the labels in page order (in-row);
     capture columns named in ``carry`` are passed through."""

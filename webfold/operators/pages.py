@@ -25,6 +25,13 @@ def failure_reason() -> F.Column:
             .when(F.col("html").isNull(), F.lit("empty")))
 
 
+def with_outcome(captures: DataFrame) -> DataFrame:
+    """Captures with ``failed`` and ``reason``.  A crawl log has both stored, so its markup is not read again."""
+    if "html" not in captures.columns:
+        return captures
+    return captures.withColumns({"failed": failed(), "reason": failure_reason()})
+
+
 def _known_pairs(sites: dict[str, Site]) -> F.Column:
     cond = F.lit(False)
     for s in sites.values():
@@ -211,18 +218,18 @@ def failure_summary(failed_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("failures"), F.countDistinct("url").alias("failed_urls"))
 
 
-def daily_capture_counts(raw: DataFrame) -> DataFrame:
-    """Captures, failures and distinct urls per (platform, page kind, day)."""
-    return raw.groupBy("platform", "page_kind", F.to_date("crawl_time").alias("day")).agg(
+def daily_capture_counts(captures: DataFrame) -> DataFrame:
+    """Captures, failures and distinct urls per (platform, page kind, day), of raw captures or a crawl log."""
+    return with_outcome(captures).groupBy("platform", "page_kind", F.to_date("crawl_time").alias("day")).agg(
         F.count(F.lit(1)).alias("captures"),
-        F.count(F.when(failed(), F.lit(1))).alias("failed"),
+        F.count(F.when(F.col("failed"), F.lit(1))).alias("failed"),
         F.countDistinct("url").alias("urls"))
 
 
-def retry_eligible(raw: DataFrame) -> DataFrame:
-    """Pages (by canonical url) whose latest capture failed, with the attempt count."""
-    tagged = raw.select(urls.canonical("url").alias("curl"), "capture_seq",
-                        F.when(failed(), failure_reason()).alias("err"), failed().alias("bad"))
+def retry_eligible(captures: DataFrame) -> DataFrame:
+    """Pages (by canonical url) whose latest capture failed, with the attempt count; from raw captures or a crawl log."""
+    tagged = with_outcome(captures).select(urls.canonical("url").alias("curl"), "capture_seq",
+                                           F.col("reason").alias("err"), F.col("failed").alias("bad"))
     g = tagged.groupBy("curl").agg(
         F.max_by(F.struct("capture_seq", "bad", "err"), "capture_seq").alias("last"),
         F.count(F.lit(1)).alias("attempts"))

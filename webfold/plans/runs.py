@@ -113,16 +113,20 @@ def market_ingest(spark: SparkSession, base: str, state_dir: str | None = None,
     return current
 
 
-def window_requests(spark: SparkSession, base: str) -> DataFrame:
+def crawl_log(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome, requests, authors and categories of every capture, written without markup for planning and reports."""
+    return TB.write_table(C.crawl_log(S.raw_pages(spark, base)), scratch_path(spark, "crawl_log"))
+
+
+def window_requests(spark: SparkSession, base: str, log: DataFrame) -> DataFrame:
     """List-page urls of this run's crawl windows: forum plates are board slugs,
-    market plates are category labels (listing urls carry the category index)."""
-    raw = S.raw_pages(spark, base)
+    market plates are category labels (listing urls carry the category index).
+    Boards and categories are those of the crawl log."""
     win = C.crawl_window(C.checkpoint_upsert(S.crawl_checkpoints(spark, base), S.progress_updates(spark, base)))
-    boards = FR.board_directory(raw).select(
-        F.regexp_extract("board_url", r"/forums/([^/.]*)\.", 1).alias("plate_name"),
-        F.col("board_url").alias("list_base")).distinct()
-    cats = M.market_categories(raw).select(F.col("label").alias("plate_name"),
-                                           (F.col("position") - 1).alias("cat")).distinct()
+    boards = log.where(F.col("page_kind") == "home").select(F.explode("requests").alias("r")).select(
+        F.regexp_extract("r.url", r"/forums/([^/.]*)\.", 1).alias("plate_name"),
+        F.col("r.url").alias("list_base")).distinct()
+    cats = log.select(F.posexplode("categories").alias("cat", "plate_name")).distinct()
     forum_pages = win.join(boards, "plate_name").select(
         F.when(F.col("page") == 1, F.col("list_base"))
         .otherwise(F.concat("list_base", F.lit("page-"), F.col("page").cast("string"))).alias("url"))
@@ -135,14 +139,16 @@ def window_requests(spark: SparkSession, base: str) -> DataFrame:
 def crawl_plan_next(spark: SparkSession, base: str) -> DataFrame:
     """Next run's requests: the incremental frontier (seen set minus failures),
     pages whose latest capture failed, and the list pages of each crawl window,
-    one row per fingerprint with every reason that put it there."""
-    raw = S.raw_pages(spark, base)
-    frontier = C.frontier_union(C.discovered_sources(raw, S.seed_urls(spark, base)))
-    plan = C.run_mode_plan(frontier, S.seen_requests(spark, base), raw, full_refresh=False)
+    one row per fingerprint with every reason that put it there.
+
+    The markup is read once, to write the crawl log that all parts are planned from."""
+    log = crawl_log(spark, base)
+    frontier = C.frontier_union(C.logged_sources(log, S.seed_urls(spark, base)))
+    plan = C.run_mode_plan(frontier, S.seen_requests(spark, base), log, full_refresh=False)
     parts = [
         plan.select("url", F.lit("frontier").alias("reason")),
-        P.retry_eligible(raw).select("url", F.lit("retry").alias("reason")),
-        window_requests(spark, base).select("url", F.lit("window").alias("reason")),
+        P.retry_eligible(log).select("url", F.lit("retry").alias("reason")),
+        window_requests(spark, base, log).select("url", F.lit("window").alias("reason")),
     ]
     allr = parts[0].unionByName(parts[1]).unionByName(parts[2]).select(urls.canonical("url").alias("url"), "reason")
     g = allr.groupBy("url").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
