@@ -85,19 +85,22 @@ class Attention:
                   "bias": np.zeros(CLASSES + 1, np.float32)}
         self.seen = np.tri(WINDOW, dtype=np.float32)
 
-    def read(self, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def read(self, ids: np.ndarray, skip: int = 0) -> tuple[np.ndarray, tuple]:
         """What the model knows after every id of windows ``ids``, and the steps to it for :meth:`backward`.
 
+        The first ``skip`` ids of each window are seen by the others only.
         An id sees itself and those before it.  Sums run as products with ones, which is much
         faster than summing short rows.
         """
         w = self.w
         x = w["ids"][ids] + w["places"][: ids.shape[1]]
-        q, k, v = x @ (w["query"] * np.float32(SIZE ** -0.5)), x @ w["key"], x @ w["value"]
+        k, v = x @ w["key"], x @ w["value"]
+        x = x[:, skip:]
+        q = x @ (w["query"] * np.float32(SIZE ** -0.5))
         a = q @ k.transpose(0, 2, 1)
         np.minimum(a, LIMIT, out=a)
         np.exp(a, out=a)
-        a *= self.seen[: ids.shape[1], : ids.shape[1]]
+        a *= self.seen[skip: ids.shape[1], : ids.shape[1]]
         seen = a @ np.ones((ids.shape[1], 1), np.float32)
         both = np.concatenate([x, (a @ v) / seen], 2)
         h = np.maximum(both @ w["up"], 0)
