@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import documents, odd_texts
 from webfold.llm import tokens
@@ -40,6 +41,15 @@ def test_round_trip_of_odd_rows(spark):
     assert tokens.round_trip(docs.where("false"), file).count() == 0
 
 
+def test_ids_of_a_large_batch_are_never_held_together():
+    file, texts = tokens.default_rank_file(), [None, "", *(f"text number {i}" for i in range(1000))]
+    batch = pa.record_batch({"doc_id": [f"d{i}" for i in range(len(texts))], "text": texts})
+    parts = list(tokens.encoded_batches([batch], file))
+    assert max(p.num_rows for p in parts) <= tokens.ROWS
+    got = [r for p in parts for r in p.to_pylist()]
+    assert got == [{"doc_id": f"d{i}", "ids": tokens.codec(file).encode(t).tolist()} for i, t in enumerate(texts)]
+
+
 def test_words_encoded_together_have_the_ids_they_have_alone():
     # made-up words with every kind of white space that is no word boundary, signs, digits and long runs
     rng = random.Random(5)
