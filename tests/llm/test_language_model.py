@@ -89,15 +89,32 @@ def test_gradients_match_differences():
 
 
 def test_the_model_learns_from_all_parts_of_an_ordered_table(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "STREAM", 6_000)
-    streams = []
-    monkeypatch.setattr(attention.Attention, "train", lambda self, stream, classes: streams.append(stream))
+    monkeypatch.setattr(language_model, "SHARE", 20_000)  # several tasks
+    fits, fit = [], language_model.fit_weights
+    monkeypatch.setattr(language_model, "fit_weights", lambda *a: fits.append(fit(*a)) or fits[-1])
     rng = random.Random(2)
-    docs = documents(spark, [" ".join(rng.choices(VOICES[i >= 100], k=300)) for i in range(200)])
+    texts = [" ".join(rng.choices(VOICES[i >= 100], k=300)) for i in range(200)]
+    docs = documents(spark, texts)
     everything, rank_file = docs["doc_id"].isNotNull(), default_rank_file()
     encoded = language_model.encode_texts(docs, everything, rank_file)
     counts = encoded.where("kind < 2").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    language_model.train_model(encoded, counts, rank_file)
+    net = language_model.train_model(encoded, counts, rank_file).net
     own = language_model.codec(rank_file)
-    late = np.isin(streams[0], np.concatenate([own.encode(" " + w) for w in VOICES[1]]))
-    assert 3_000 < len(streams[0]) < 12_000 and 0.25 < late.mean() < 0.75
+    ids = np.concatenate([np.append(own.encode(" " + t), own.size) for t in texts])
+    seen, learned = np.bincount(ids, minlength=own.size + 2), fits[0][1]
+    # every id of every text, and at most one window's ids again for each batch and round
+    assert (learned >= seen).all() and learned.sum() < seen.sum() + attention.WINDOW * 8 * language_model.ROUNDS
+    late = np.unique(np.concatenate([own.encode(" " + w) for w in VOICES[1]]))
+    assert 0.25 < learned[late].sum() / learned.sum() < 0.75
+    assert fits[0][0] is net and all(np.isfinite(w).all() for w in net.w.values())
+
+
+def test_training_windows_hold_every_id_of_the_training_texts():
+    texts = [None, "one two", "left out", "", "three " * 50]
+    batch, start = language_model.Batch(texts, default_rank_file()), 60_000
+    before, ids = language_model.training_windows(batch, [True, True, False, True, True], start)
+    own = language_model.codec(default_rank_file())
+    stream = [i for t in ("", " one two", "", " three" * 50) for i in [start, *own.encode(t), own.size]]
+    pairs = Counter((a, b) for a, b in zip(stream, stream[1:]) if b != start)
+    found = Counter(zip(before.ravel().tolist(), ids.ravel().tolist()))
+    assert set(found) == set(pairs) and all(found[p] >= n for p, n in pairs.items()) and found.total() < pairs.total() + attention.WINDOW
