@@ -1,5 +1,6 @@
 """Counts of the language model against plain Python, its gradients, and held-out scores."""
 
+import os
 import random
 import re
 import zlib
@@ -118,3 +119,29 @@ def test_training_windows_hold_every_id_of_the_training_texts():
     pairs = Counter((a, b) for a, b in zip(stream, stream[1:]) if b != start)
     found = Counter(zip(before.ravel().tolist(), ids.ravel().tolist()))
     assert set(found) == set(pairs) and all(found[p] >= n for p, n in pairs.items()) and found.total() < pairs.total() + attention.WINDOW
+
+
+def test_encoding_and_training_share_python_workers(spark, tmp_path, monkeypatch):
+    def noted(step, call):
+        def run(*args):
+            (tmp_path / step).mkdir(exist_ok=True)
+            (tmp_path / step / str(os.getppid())).touch()
+            return call(*args)
+        return run
+
+    for step, name in (("encode", "codec"), ("train", "training_windows")):
+        monkeypatch.setattr(language_model, name, noted(step, getattr(language_model, name)))
+    monkeypatch.setattr(language_model, "LEAST", 1)
+    docs, rank_file = documents(spark, ["one two three"] * 50), default_rank_file()
+    encoded = language_model.encode_texts(docs, docs["doc_id"].isNotNull(), rank_file)
+    encoded_by = os.listdir(tmp_path / "encode")
+    language_model.fit_weights(encoded, np.arange(60_000) % attention.CLASSES, 200)
+    # workers of another kind would keep their memory beside those that encoded
+    assert encoded_by == os.listdir(tmp_path / "train")
+
+
+def test_long_texts_are_encoded_in_several_batches(spark):
+    docs = documents(spark, ["one two " * 500_000] * 12).coalesce(1)
+    encoded = language_model.encode_texts(docs, docs["doc_id"].isNotNull(), default_rank_file()).where("kind = 3")
+    sizes = [len(r["row"]) for r in encoded.select("row").collect()]
+    assert sum(sizes) == 12 and max(sizes) <= 5
