@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from webfold.operators import dedup as D
 from webfold.operators import fold as FO
+from webfold.operators import tables as TB
 from webfold.sources import tables as S
 from webfold.streaming import dedup as SD
 from webfold.streaming import upsert as SU
@@ -142,3 +144,26 @@ def test_only_changed_messages_are_passed_on(spark):
     assert send(facts(6, "t", "2 views")) == [(1, 1, "a", "2 views")]       # new count
     assert send(message(8, "c")) == [(8, 1, "c", "2 views")]
     assert len(send(facts(9, "u", "2 views"))) == 3                         # new id
+
+
+def test_newest_version_leaves_older_ones_alone(spark):
+    """The newest version is found by number, also an empty one, without a look into older files."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/version=1")
+    with open(f"{root}/version=1/part-0.parquet", "w") as f:
+        f.write("no parquet file, made up for the test")
+    for n, rows in ((2, 5), (10, 3)):
+        spark.range(rows).write.parquet(f"{root}/version={n}")
+        assert TB.newest_version(spark, root).count() == rows
+    spark.range(0).write.parquet(f"{root}/version=11")
+    assert TB.newest_version(spark, root).columns == ["id"] and TB.newest_version(spark, root).count() == 0
+
+
+def test_waiting_messages_are_parsed_once(spark, sf001):
+    """Stored messages have their fields as columns, so a later version does not parse them again."""
+    from webfold.streaming import captures as SC
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.raw_pages(spark, sf001).limit(40).write.parquet(f"{run}/files")
+    SC.run_post_stream(spark, f"{run}/files", f"{run}/table", f"{run}/checkpoint")
+    kinds = dict(spark.read.parquet(f"{run}/table/messages").dtypes)
+    assert kinds["body"].startswith("struct<") and kinds["facts"].startswith("struct<")

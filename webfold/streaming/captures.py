@@ -94,16 +94,18 @@ def run_post_stream(spark: SparkSession, source_dir: str, table_dir: str, checkp
         return rows.groupBy(*place).agg(F.max_by(F.struct("body", "facts"), "batch").alias("r"), F.max("batch").alias("batch")) \
             .select(*place, "r.*", "batch")
 
+    def parsed(ready: DataFrame) -> DataFrame:
+        return ready.select(*place, *[F.from_json(c, shape, exact).alias(c) for c, shape in shapes.items()])
+
     def posts(rows: DataFrame) -> DataFrame:
-        read = rows.select(*[F.from_json(c, shape, exact).alias(c) for c, shape in shapes.items()])
-        return FR.posts_with_facts(read.select("body.*", F.col("facts").alias("t")))
+        return FR.posts_with_facts(rows.select("body.*", F.col("facts").alias("t")))
 
     def apply(batch: DataFrame, n: int) -> None:
-        rows = batch.select(*place, "body", "facts", F.lit(n).alias("batch"))
+        rows = parsed(batch).withColumn("batch", F.lit(n))  # stored parsed: each later version reads them again
         posts(TB.write_version(rows, f"{table_dir}/messages", n, latest)).write.mode("overwrite") \
             .parquet(f"{table_dir}/post/version={n}")
 
-    posts(spark.createDataFrame([], "body string, facts string")).write.mode("ignore").parquet(f"{table_dir}/post/version=0")
+    posts(parsed(spark.createDataFrame([], W.READY))).write.mode("ignore").parquet(f"{table_dir}/post/version=0")
     source = extracted(SU.file_stream(spark, source_dir, S.RAW_PAGES, max_files_per_trigger))
     setting = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(setting)
