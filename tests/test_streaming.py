@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,24 @@ def test_stream_daily_dedup(spark, zone, coalesce):
             spark.conf.set(k, v)
 
 
+def test_daily_dedup_writes_one_version_a_delivery(spark):
+    """No version is written without new rows; days closed by a later delivery leave the state and keep their result."""
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "platform string, user_id string, crawl_time timestamp_ntz, obs_seq long"
+    day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
+    deliveries = [[("p", "a", day(0), 2), ("p", None, day(0), 3)], [("p", "a", day(0), 1), ("p", "a", day(30), 4)],
+                  [("p", "b", day(31), 5), ("p", "b", day(31), 5)]]
+    for n, rows in enumerate(deliveries, 1):
+        new = spark.createDataFrame(rows, schema)
+        new.coalesce(1).write.mode("append").parquet(f"{run}/files")
+        got = SD.run_daily_dedup_stream(spark, f"{run}/files", new.schema, "user_id", f"{run}/table", f"{run}/checkpoint")
+        assert sorted(os.listdir(f"{run}/table")) == [f"version={v}" for v in range(n + 1)]
+    assert {tuple(r) for r in got.collect()} == {("p", "a", day(0).date(), 1), ("p", None, day(0).date(), 3),
+                                                 ("p", "a", day(30).date(), 4), ("p", "b", day(31).date(), 5)}
+    states = spark.read.format("statestore").load(f"{run}/checkpoint")
+    assert {r[0] for r in states.select(F.to_date("key.window.start")).collect()} == {day(30).date(), day(31).date()}
+
+
 def _comparable(df, cols):
     """Map columns as JSON of their sorted entries, since set operations reject maps."""
     kinds = dict(df.dtypes)

stream_daily_dedup: run no micro-batches without new rows

Symptom: Every delivery ran two micro-batches and wrote the whole result table twice; the second one had no new rows.
Evidence: After a batch moves the watermark, Spark starts another one without rows to drop closed days from the state. It read and rewrote the table, and loaded and saved all state again.
Fix: These extra micro-batches are off for this stream. Closed days leave the state with the next batch that has rows, so the state stays bounded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 633 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1072 -> 850 s, shuffle 0.31 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.93 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1016 -> 668 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.16 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -7,6 +7,9 @@ closed days, so files must arrive in delivery order: rows of one micro-batch may
 order, but a row that comes in a later one may be at most ten days old.  Each micro-batch's updated groups
 are merged into the next version of the result table by the smallest sequence per
 key, which is idempotent, so a restart or a re-delivered file leaves the same rows.
+
+Closed days leave the state with the next micro-batch that has rows.  Spark's extra micro-batches without
+rows, which only do that sooner, are off: each would write the whole table again.
 """
 
 from __future__ import annotations
@@ -34,6 +37,12 @@ def run_daily_dedup_stream(spark: SparkSession, source_dir: str, schema: T.Struc
 
     daily(spark.createDataFrame([], schema)).write.mode("ignore").parquet(f"{table}/version=0")
     stream = daily(SU.file_stream(spark, source_dir, schema, max_files_per_trigger))
-    SU.finish(SU.start_batches(stream, lambda batch, n: TB.write_version(batch, table, n, smallest), checkpoint_dir,
-                               output_mode="update"))
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        SU.finish(SU.start_batches(stream, lambda batch, n: TB.write_version(batch, table, n, smallest), checkpoint_dir,
+                                   output_mode="update"))
+    finally:
+        spark.conf.set(setting, before)
     return TB.newest_version(spark, table)
