@@ -66,5 +66,24 @@ def test_deep_tree_finds_the_best(monkeypatch):
                 assert best[w] == sorted(fits)[:5]
 
 
+def test_neighbouring_leaves_are_scored_together():
+    """A search that has to read every leaf takes one product for each box of leaves."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(-9, 9, (3 * negatives.FAN * negatives.LEAF - 7, 4))
+    tree, read = Tree(np.arange(len(x)), np.zeros(len(x), int), x), []
+    vectors = tree.vectors
+
+    class Rows:
+        def __getitem__(self, at):
+            read.append(at)
+            return vectors[at]
+
+    tree.vectors = Rows()
+    everything = np.array([-np.inf]), np.array([np.inf])
+    best, = tree.nearest(x[0], 0, 0, True, [(l[0], m[0]) for l, m in tree.bounds(x[:1])], *everything, len(x))
+    assert best == sorted((-s, i) for i, s in enumerate((x @ x[0]).tolist()) if i)
+    assert len(read) == 3
+
+
 def test_no_rows(spark):
     assert hard_negatives(spark.createDataFrame([], ROWS), F.lit(True)).count() == 0

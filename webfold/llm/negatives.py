op12_hard_negatives: score neighbouring leaves with one product

Symptom: The search for negatives took most of the query's CPU, nearly all of it in Python.
Evidence: A profile shows that each anchor reads about a hundred leaves of 128 vectors, since boxes rule out little in 64 dimensions, and handles five score windows in each. The calls cost far more than the arithmetic.
Fix: The leaves to read in one box lie side by side, so they are scored and searched together. The tree, its bounds and the results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 186 -> 198 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3199 -> 1630 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 216 -> 88 s, peak JVM execution memory of a task 261 -> 261 MB; with hot keys, at 0.6 GB of input CPU 198 -> 177 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,7 +6,8 @@ below the positive's.  Rows are dealt into blocks, each with a tree of
 bounding boxes.  A box bounds each coordinate, so it gives an interval that holds the inner
 products of an anchor with everything inside.  Boxes wait in a queue, the
 highest possible score first; those outside all score windows or strictly
-below the k-th best found so far are never opened.
+below the k-th best found so far are never opened.  The leaves to read in one box are scored with
+one product, together with those between them.
 """
 
 from __future__ import annotations
@@ -74,16 +75,20 @@ class Tree:
             reach, level, box = heapq.heappop(queue)
             if -reach < floor.min():
                 break
+            first_leaf = last_leaf = box
             if level:
                 inside = slice(box * FAN, (box + 1) * FAN)
                 least, most = bounds[level - 1][0][inside], bounds[level - 1][1][inside]
                 first, last = (edge[inside, 0] for edge in self.levels[level - 1])
                 fits = (first <= label) & (label <= last) if same else (first != label) | (last != label)
                 fits &= ((most[:, None] >= floor) & (least[:, None] <= high)).any(1)
-                for i in np.flatnonzero(fits).tolist():
-                    heapq.heappush(queue, (-most[i], level - 1, box * FAN + i))
-                continue
-            inside = slice(box * LEAF, (box + 1) * LEAF)
+                opened = np.flatnonzero(fits).tolist()
+                if level > 1 or not opened:
+                    for i in opened:
+                        heapq.heappush(queue, (-most[i], level - 1, box * FAN + i))
+                    continue
+                first_leaf, last_leaf = box * FAN + opened[0], box * FAN + opened[-1]
+            inside = slice(first_leaf * LEAF, (last_leaf + 1) * LEAF)
             scores, ids = self.vectors[inside] @ anchor, self.ids[inside]
             fits = ((self.labels[inside] == label) == same) & (ids != own)
             for w, found in enumerate(best):
